@@ -1,0 +1,44 @@
+"""The split plan for hot clients gives exactly the plain one-window result."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.support import assert_rows_equal
+from txfeatures.jobs.common import transactions
+from txfeatures.operators.history import SkewPolicy, with_history_position, with_trailing_mean
+from txfeatures.plans.daily_features import client_daily_features
+
+PLAIN = SkewPolicy(enabled=False)
+# Tiny chunks so that the largest clients of the small tables are split many times.
+SPLIT = SkewPolicy(rows_per_chunk=40, max_hot_keys=8, max_chunks=64)
+
+
+def _rows(df, cols):
+    return [tuple(r) for r in df.select(*cols).collect()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_trailing_mean_equals_plain(spark, folder):
+    tx = transactions(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    cols = ["client_id", "seq", "tx_id", "amount", "mean_amount_30d"]
+    for min_samples in (1, 5):
+        plain = with_trailing_mean(tx, min_samples=min_samples, skew=PLAIN)
+        split = with_trailing_mean(tx, min_samples=min_samples, skew=SPLIT)
+        assert_rows_equal(_rows(split, cols), _rows(plain, cols))
+
+
+def test_split_positions_equal_plain(spark, medium_dir):
+    tx = transactions(spark, medium_dir)
+    cols = ["client_id", "seq", "tx_id"]
+    assert_rows_equal(_rows(with_history_position(tx, skew=SPLIT), cols),
+                      _rows(with_history_position(tx, skew=PLAIN), cols))
+
+
+def test_split_daily_features_equal_plain(spark, medium_dir):
+    tx = transactions(spark, medium_dir)
+    plain = client_daily_features(tx, "2023-06-01", "2024-06-30", skew=PLAIN)
+    split = client_daily_features(tx, "2023-06-01", "2024-06-30", skew=SPLIT)
+    assert_rows_equal([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()])

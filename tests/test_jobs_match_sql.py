@@ -6,6 +6,10 @@ import pytest
 
 from tests.support import assert_matches_sql
 from txfeatures.jobs import features as jf
+from txfeatures.jobs import profiles as jp
+from txfeatures.jobs import runs as jr
+from txfeatures.jobs import feeds as jd
+from txfeatures.jobs import reports as jq
 
 CASES = [
     ("load_transactions", jf.load_transactions, jf.LOAD_TRANSACTIONS_SQL),
@@ -31,6 +35,37 @@ CASES = [
     ("rolling_mean_days", jf.rolling_mean_days, jf.ROLLING_MEAN_DAYS_SQL),
     ("calendar_daily_features", jf.calendar_daily_features, jf.CALENDAR_DAILY_FEATURES_SQL),
     ("point_in_time_daily_features", jf.point_in_time_daily_features, jf.POINT_IN_TIME_DAILY_FEATURES_SQL),
+    ("client_day_profile", jp.client_day_profile, jp.CLIENT_DAY_PROFILE_SQL),
+    ("client_day_profile_range", jp.client_day_profile_range, jp.CLIENT_DAY_PROFILE_RANGE_SQL),
+    ("order_by_date", jp.order_by_date, jp.ORDER_BY_DATE_SQL),
+    ("union_days", jp.union_days, jp.UNION_DAYS_SQL),
+    ("client_history_profile", jp.client_history_profile, jp.CLIENT_HISTORY_PROFILE_SQL),
+    ("rolling_mean_list", jp.rolling_mean_list, jp.ROLLING_MEAN_LIST_SQL),
+    ("event_type_mean_list", jp.event_type_mean_list, jp.EVENT_TYPE_MEAN_LIST_SQL),
+    ("union_buckets", jp.union_buckets, jf.CLIENT_DAILY_FEATURES_SQL),
+    ("daily_run", jr.daily_run, jr.DAILY_RUN_SQL),
+    ("backfill_run", jr.backfill_run, jr.BACKFILL_RUN_SQL),
+    ("bucketed_backfill", jr.bucketed_backfill, jr.BUCKETED_BACKFILL_SQL),
+    ("incremental_refresh", jr.incremental_refresh, jr.INCREMENTAL_REFRESH_SQL),
+    ("refresh_plan", jr.refresh_plan, jr.REFRESH_PLAN_SQL),
+    ("stale_days", jr.stale_days, jr.STALE_DAYS_SQL),
+    ("missing_partitions", jr.missing_partitions, jr.MISSING_PARTITIONS_SQL),
+    ("latest_partition_state", jr.latest_partition_state, jr.LATEST_PARTITION_STATE_SQL),
+    ("ingest_partner_text_feed", jd.ingest_partner_text_feed, jd.INGEST_PARTNER_TEXT_FEED_SQL),
+    ("partner_feed_quarantine", jd.partner_feed_quarantine, jd.PARTNER_FEED_QUARANTINE_SQL),
+    ("parse_timestamp", jd.parse_timestamp, jd.PARSE_TIMESTAMP_SQL),
+    ("combined_daily_features", jd.combined_daily_features, jd.COMBINED_DAILY_FEATURES_SQL),
+    ("late_arrival_report", jq.late_arrival_report, jq.LATE_ARRIVAL_REPORT_SQL),
+    ("duplicate_deliveries", jq.duplicate_deliveries, jq.DUPLICATE_DELIVERIES_SQL),
+    ("dedup_transactions", jq.dedup_transactions, jq.DEDUP_TRANSACTIONS_SQL),
+    ("data_quality_report", jq.data_quality_report, jq.DATA_QUALITY_REPORT_SQL),
+    ("event_type_variants", jq.event_type_variants, jq.EVENT_TYPE_VARIANTS_SQL),
+    ("client_activity_span", jq.client_activity_span, jq.CLIENT_ACTIVITY_SPAN_SQL),
+    ("daily_totals", jq.daily_totals, jq.DAILY_TOTALS_SQL),
+    ("event_type_mix", jq.event_type_mix, jq.EVENT_TYPE_MIX_SQL),
+    ("daily_feature_summary", jq.daily_feature_summary, jq.DAILY_FEATURE_SUMMARY_SQL),
+    ("top_clients_by_volume", jq.top_clients_by_volume, jq.TOP_CLIENTS_BY_VOLUME_SQL),
+    ("clients_split_across_folds", jq.clients_split_across_folds, jq.CLIENTS_SPLIT_ACROSS_FOLDS_SQL),
 ]
 
 

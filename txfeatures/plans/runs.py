@@ -108,7 +108,8 @@ def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str
     write_daily_partitions(features, table)
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rid = run_id if run_id is not None else int(finished.timestamp() * 1000)
-    written = read_feature_table(spark, table, DAILY_FEATURES).join(targets, "date", "left_semi")
+    stored = read_feature_table(spark, table, DAILY_FEATURES)
+    written = stored.join(targets, "date", "left_semi").select(*stored.columns)
     log_rows = success_rows(targets, rid, "backfill", started, finished)
     log_rows.select(*[f.name for f in RUN_LOG.fields]).write.mode("append").parquet(run_log)
     return written

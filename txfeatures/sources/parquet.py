@@ -28,6 +28,11 @@ def scan_parquet_folds(spark: SparkSession, root: str, schema: T.StructType | No
     return reader.parquet(f"{root.rstrip('/')}/fold=*")
 
 
+def normalize_event_times(df: DataFrame, column: str = "event_time") -> DataFrame:
+    """``df`` with ``column`` as a zoneless timestamp, whatever its stored type."""
+    return df.withColumn(column, normalize_event_time(F.col(column), df.schema[column].dataType))
+
+
 def prepare_transactions(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     """Validate the raw columns, normalise ``event_time`` and add the calendar ``date``.
 
@@ -37,8 +42,7 @@ def prepare_transactions(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     ``date`` is replaced.
     """
     require_columns(df, required)
-    ts = normalize_event_time(F.col("event_time"), df.schema["event_time"].dataType)
-    out = df.withColumn("event_time", ts)
+    out = normalize_event_times(df)
     return out.withColumn("date", event_date(F.col("event_time")))
 
 

@@ -17,7 +17,7 @@ ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 def epoch() -> Column:
     """1970-01-01 00:00 as a zoneless timestamp literal."""
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(1970, 1, 1))
 
 
 def parse_event_time_text(text: Column) -> Column:
@@ -70,6 +70,11 @@ def as_date(day) -> dt.date:
     return dt.date.fromisoformat(str(day))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal built from ISO text, so no time zone ever applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(day) -> Column:
     """Midnight starting ``day`` as a zoneless timestamp literal."""
-    return F.lit(dt.datetime.combine(as_date(day), dt.time())).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime.combine(as_date(day), dt.time()))

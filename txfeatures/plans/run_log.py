@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txfeatures.functions.time import as_date, day_start
+from txfeatures.functions.time import as_date, day_start, ntz_literal
 from txfeatures.operators.filters import date_spine
 
 SUCCESS = "SUCCESS"
@@ -93,5 +93,4 @@ def success_rows(days: DataFrame, run_id: int, run_kind: str, started_at: dt.dat
     return days.select(
         F.lit(run_id).cast("long").alias("run_id"), F.col("date").alias("partition_date"),
         F.lit(SUCCESS).alias("status"), F.lit(run_kind).alias("run_kind"),
-        F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
-        F.lit(finished_at).cast("timestamp_ntz").alias("finished_at"))
+        ntz_literal(started_at).alias("started_at"), ntz_literal(finished_at).alias("finished_at"))

@@ -43,12 +43,17 @@ class SkewPolicy:
     max_hot_keys:   at most this many clients are split (the largest first).
     max_chunks:     at most this many chunks per split client.
     enabled:        False always takes the plain one-window plan.
+    known_hot:      hot keys found earlier on the same input (``find_hot_keys``),
+                    reused instead of running the detection again. The hot
+                    list only decides how work is split, never the result, so
+                    a stale list costs speed, not correctness.
     """
 
     rows_per_chunk: int = 2_000_000
     max_hot_keys: int = 256
     max_chunks: int = 512
     enabled: bool = True
+    known_hot: tuple[tuple, ...] | None = None
 
 
 DEFAULT_SKEW = SkewPolicy()
@@ -71,10 +76,16 @@ def find_hot_keys(df: DataFrame, key: str = DEFAULT_KEY, time: str = DEFAULT_TIM
     Returns at most ``skew.max_hot_keys`` tuples ``(key, n_rows, t_min, t_max)``,
     largest first; times are microseconds. This runs one aggregation over the
     key and time columns, which partial aggregation keeps cheap even for a hot
-    key. The result is bounded, so collecting it is safe.
+    key. The result is bounded, so collecting it is safe. When the whole input
+    has no more than ``rows_per_chunk`` rows no key can be hot; a limited
+    count finds that out without reading past that many rows.
     """
     if not skew.enabled:
         return []
+    if skew.known_hot is not None:
+        return list(skew.known_hot)
+    if df.select(key).limit(skew.rows_per_chunk + 1).count() <= skew.rows_per_chunk:
+        return []
     stats = (df.groupBy(key)
              .agg(F.count(F.lit(1)).alias("n"), F.min(_micros(time)).alias("tmin"),
                   F.max(_micros(time)).alias("tmax"))

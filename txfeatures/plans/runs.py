@@ -11,6 +11,7 @@ table.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 from typing import Iterable
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from txfeatures.functions.time import as_date
 from txfeatures.operators.checks import require_columns
 from txfeatures.operators.filters import filter_client_bucket
-from txfeatures.operators.history import DEFAULT_SKEW, SkewPolicy
+from txfeatures.operators.history import DEFAULT_SKEW, SkewPolicy, find_hot_keys
 from txfeatures.plans.daily_features import client_daily_features
 from txfeatures.plans.run_log import refresh_plan, success_rows
 from txfeatures.schema import DAILY_FEATURES, RUN_LOG
@@ -64,7 +65,9 @@ def bucketed_features(tx: DataFrame, first_day, last_day, n_buckets: int = 10, *
     already splits work by client; the buckets exist for callers that must
     bound each job's input.
     """
-    parts = [client_daily_features(filter_client_bucket(tx, b, n_buckets), first_day, last_day, skew=skew)
+    # Hot clients are found once on the whole input and reused by every bucket.
+    shared = replace(skew, known_hot=tuple(find_hot_keys(tx, skew=skew)))
+    parts = [client_daily_features(filter_client_bucket(tx, b, n_buckets), first_day, last_day, skew=shared)
              for b in range(n_buckets)]
     return union_buckets(parts)
 

@@ -12,7 +12,8 @@ the window is partitioned by ``(client, chunk)`` and no task holds more than
 about ``rows_per_chunk`` rows of one client. Positions continue across chunks
 through a per-chunk offset table. A trailing frame that reaches back past a
 chunk's start is completed from the previous chunks' last rows in a small
-side computation. The hot-key table is bounded by ``max_hot_keys`` and
+side computation; those edge rows are computed in one pass over the hot rows
+and checkpointed. The hot-key table is bounded by ``max_hot_keys`` and
 ``max_chunks``, which is what allows it to be collected and broadcast.
 Clients below the threshold, or beyond the bound, take the plain window. That
 is still exact, only not split.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txfeatures.functions.time import epoch
+from txfeatures.session import ensure_checkpoint_dir
 
 DEFAULT_KEY = "client_id"
 DEFAULT_TIME = "event_time"
@@ -149,11 +151,13 @@ def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAUL
               .drop("_h_key", "_h_tmin", "_h_width"))
 
     # Rows per hot (client, chunk) and the number of the client's rows before each chunk.
+    # At most max_hot_keys * (max_chunks + 1) rows: fetched once, then broadcast to every branch.
     counts = (marked.where(F.col("_h_chunk") > 0)
               .groupBy(F.col(key).alias("_c_key"), F.col("_h_chunk").alias("_c_chunk"))
               .agg(F.count(F.lit(1)).alias("_h_n")))
     before = Window.partitionBy("_c_key").orderBy("_c_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = F.broadcast(counts.withColumn("_h_off", F.coalesce(F.sum("_h_n").over(before), F.lit(0))))
+    counts = counts.withColumn("_h_off", F.coalesce(F.sum("_h_n").over(before), F.lit(0)))
+    counts = F.broadcast(df.sparkSession.createDataFrame(counts.collect(), counts.schema))
     placed = (marked.join(counts, marked[key].eqNullSafe(counts["_c_key"])
                           & (marked["_h_chunk"] == counts["_c_chunk"]), "left")
               .drop("_c_key", "_c_chunk"))
@@ -177,10 +181,17 @@ def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAUL
     if rows == 1:
         return body
 
-    # Hot chunks only: the first rows - 1 rows (heads) need the previous chunks' last rows (tails).
-    hot_rows = windowed.where(F.col("_h_chunk") > 0)
-    heads = hot_rows.where(is_head)
-    tails = (hot_rows.where(F.col("_h_rn") > F.col("_h_n") - (rows - 1))
+    # Hot chunks only: the first rows - 1 rows (heads) need the previous chunks' last rows
+    # (tails). Both come from one pass over the hot rows, kept in the checkpoint folder
+    # (at most 2 * (rows - 1) rows per hot chunk), so the hot window is not recomputed.
+    is_tail = F.col("_h_rn") > F.col("_h_n") - (rows - 1)
+    ensure_checkpoint_dir(df.sparkSession)
+    edges = (windowed.where(F.col("_h_chunk") > 0)
+             .withColumn("_h_is_head", is_head).withColumn("_h_is_tail", is_tail)
+             .where(F.col("_h_is_head") | F.col("_h_is_tail"))
+             .checkpoint(eager=True))
+    heads = edges.where(F.col("_h_is_head")).drop("_h_is_head", "_h_is_tail")
+    tails = (edges.where(F.col("_h_is_tail"))
              .select(F.col(key).alias("_t_key"), F.col(seq).alias("_t_seq"), F.col(value).alias("_t_val"))
              .withColumn("_t_target", F.explode(F.sequence(F.col("_t_seq") + 1,
                                                            F.col("_t_seq") + (rows - 1)))))

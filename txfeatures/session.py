@@ -55,10 +55,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir``; a machine-local folder would be lost with its
     executor, so its absence is an error there.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if current:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(

@@ -1,7 +1,9 @@
-"""Every configured job equals its SQL statement on the sf0.01 tables."""
+"""Every configured job equals its SQL statement on the sf0.01 tables and on the odd-rows tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -69,6 +71,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, medium_dir, name, job, sql):
-    assert_matches_sql(job(spark, medium_dir), sql, medium_dir)
+def test_job_matches_sql(spark, name, job, sql, folder):
+    base_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches_sql(job(spark, base_dir), sql, base_dir)

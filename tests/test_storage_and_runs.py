@@ -88,3 +88,19 @@ def test_fold_scan_reads_every_depth(spark, tmp_path):
     (tmp_path / "fold=1" / "notes.txt").write_text("not data")
     assert scan_parquet_folds(spark, str(tmp_path)).count() == 3
     assert load_transactions(spark, str(tmp_path), folds=True).columns[-1] == "date"
+
+
+def test_success_without_finish_time_is_stored_not_missing(spark):
+    from txfeatures.plans.run_log import latest_partition_state, refresh_plan
+    from txfeatures.schema import RUN_LOG
+    day = dt.date(2024, 1, 5)
+    log = spark.createDataFrame([(1, day, "SUCCESS", "daily", dt.datetime(2024, 1, 6, 1), None),
+                                 (2, day, "FAILURE", "daily", dt.datetime(2024, 1, 6, 0), dt.datetime(2024, 1, 6, 0, 5))],
+                                RUN_LOG)
+    tx = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 5, 9), 1.0, "A", dt.datetime(2024, 3, 1))],
+                               "tx_id long, client_id long, event_time timestamp_ntz, amount double, "
+                               "event_type string, loaded_at timestamp_ntz")
+    from txfeatures.sources.parquet import prepare_transactions
+    assert refresh_plan(prepare_transactions(tx), log, "2024-07-01").count() == 0
+    state = latest_partition_state(log).collect()[0]
+    assert (state["latest_run_id"], state["last_success_run_id"], state["last_success_at"]) == (1, 1, None)

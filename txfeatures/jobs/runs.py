@@ -59,9 +59,9 @@ ok AS (SELECT partition_date AS date, max(finished_at) AS last_success
        FROM partition_runs WHERE status = 'SUCCESS' GROUP BY 1),
 per_day AS (SELECT date, count(*) AS rows, max(loaded_at) AS last_load FROM tx GROUP BY date)
 SELECT p.date,
-       CASE WHEN ok.last_success IS NULL THEN 'missing' ELSE 'stale' END AS reason, p.rows
+       CASE WHEN ok.date IS NULL THEN 'missing' ELSE 'stale' END AS reason, p.rows
 FROM per_day p LEFT JOIN ok ON p.date = ok.date
-WHERE ok.last_success IS NULL OR p.last_load > ok.last_success
+WHERE ok.date IS NULL OR p.last_load > ok.last_success
 """
 
 REFRESH_PLAN_SQL = _TARGET_DAYS_SQL
@@ -119,8 +119,10 @@ LATEST_PARTITION_STATE_SQL = """
 SELECT partition_date,
        arg_max(run_id, (started_at, run_id)) AS latest_run_id,
        arg_max(status, (started_at, run_id)) AS latest_status,
-       arg_max(run_id, (finished_at, run_id)) FILTER (WHERE status = 'SUCCESS') AS last_success_run_id,
-       max(finished_at) FILTER (WHERE status = 'SUCCESS') AS last_success_at,
+       arg_max(run_id, (coalesce(finished_at, TIMESTAMP '0001-01-01'), run_id))
+           FILTER (WHERE status = 'SUCCESS') AS last_success_run_id,
+       arg_max_null(finished_at, (coalesce(finished_at, TIMESTAMP '0001-01-01'), run_id))
+           FILTER (WHERE status = 'SUCCESS') AS last_success_at,
        count(*) AS runs
 FROM partition_runs GROUP BY partition_date
 """

@@ -20,7 +20,12 @@ SUCCESS = "SUCCESS"
 
 
 def last_successes(runs: DataFrame) -> DataFrame:
-    """Per stored day: ``date`` and ``last_success`` (latest SUCCESS finish time)."""
+    """Per stored day (a day with a SUCCESS row): ``date`` and ``last_success``.
+
+    ``last_success`` is the latest SUCCESS finish time; it is null when no
+    successful run of the day recorded a finish time. Such a day is still
+    stored, and no row counts as loaded after its last success.
+    """
     return (runs.where(F.col("status") == SUCCESS)
             .groupBy(F.col("partition_date").alias("date"))
             .agg(F.max("finished_at").alias("last_success")))
@@ -59,7 +64,11 @@ def missing_partitions(runs: DataFrame, first_day, last_day) -> DataFrame:
 
 
 def latest_partition_state(runs: DataFrame) -> DataFrame:
-    """Per feature day: its latest run and status, its last success, and its number of runs."""
+    """Per feature day: its latest run and status, its last success, and its number of runs.
+
+    The last success is the SUCCESS row with the latest finish time (ties to
+    the larger run id); a success without a finish time ranks below any with one.
+    """
     latest = F.max_by(F.struct("run_id", "status"), F.struct("started_at", "run_id"))
     success = F.max_by(F.when(F.col("status") == SUCCESS, F.struct("run_id", "finished_at")),
                        F.when(F.col("status") == SUCCESS, F.struct("finished_at", "run_id")))
@@ -80,8 +89,9 @@ def refresh_plan(tx: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     before = tx.where(F.col("event_time") < day_start(as_date(as_of)))
     per_day = (before.groupBy("date")
                .agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("_last_load")))
-    joined = per_day.join(last_successes(runs), "date", "left")
-    reason = (F.when(F.col("last_success").isNull(), F.lit("missing"))
+    stored = last_successes(runs).withColumn("_stored", F.lit(True))
+    joined = per_day.join(stored, "date", "left")
+    reason = (F.when(F.col("_stored").isNull(), F.lit("missing"))
               .when(F.col("_last_load") > F.col("last_success"), F.lit("stale")))
     return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("date", "reason", "rows"))

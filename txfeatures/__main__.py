@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(master=args.master, shuffle_partitions=200)
+    spark = build_session(master=args.master, shuffle_partitions=None)
     tx = load_transactions(spark, args.input, folds=args.folds)
     if args.command == "daily":
         stored = runs.daily_run(tx, args.table, args.day)

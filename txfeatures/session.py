@@ -30,16 +30,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "txfeatures",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    ``master=None`` and ``shuffle_partitions=None`` leave those to the
+    launcher (``spark-submit``) and the cluster's defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -7,7 +7,8 @@ by tie-break columns (``tx_id`` by default). Row-based features (the trailing
 The plain plan is one window partitioned by client. That puts a client's
 whole history into one task, which fails when one client holds a large share
 of all rows. Such *hot* clients are found first with a cheap aggregation of
-the key column. Their histories are then cut into contiguous time chunks, so
+the key column. Their histories are then cut into contiguous chunks (fine time
+buckets merged by their row counts, so chunks hold similar numbers of rows), so
 the window is partitioned by ``(client, chunk)`` and no task holds more than
 about ``rows_per_chunk`` rows of one client. Positions continue across chunks
 through a per-chunk offset table. A trailing frame that reaches back past a
@@ -36,7 +37,6 @@ DEFAULT_TIME = "event_time"
 DEFAULT_TIE_BREAK: tuple[str, ...] = ("tx_id",)
 
 
-
 @dataclass(frozen=True)
 class SkewPolicy:
     """When and how to split a hot client's history across tasks.
@@ -44,6 +44,9 @@ class SkewPolicy:
     rows_per_chunk: a client with more rows is split into chunks of about this size.
     max_hot_keys:   at most this many clients are split (the largest first).
     max_chunks:     at most this many chunks per split client.
+    fine_per_chunk: time buckets per chunk; consecutive buckets are merged into
+                    chunks by their row counts, so bursty activity still gives
+                    chunks of similar size.
     enabled:        False always takes the plain one-window plan.
     known_hot:      hot keys found earlier on the same input (``find_hot_keys``),
                     reused instead of running the detection again. The hot
@@ -53,7 +56,8 @@ class SkewPolicy:
 
     rows_per_chunk: int = 2_000_000
     max_hot_keys: int = 256
-    max_chunks: int = 512
+    max_chunks: int = 256
+    fine_per_chunk: int = 4
     enabled: bool = True
     known_hot: tuple[tuple, ...] | None = None
 
@@ -101,10 +105,10 @@ def _hot_table(df: DataFrame, key: str, hot: list[tuple], skew: SkewPolicy) -> D
     key_type = df.schema[key].dataType
     rows = []
     for k, n, tmin, tmax in hot:
-        chunks = max(1, min(skew.max_chunks, -(-n // skew.rows_per_chunk)))
+        buckets = max(1, min(skew.max_chunks, -(-n // skew.rows_per_chunk))) * max(1, skew.fine_per_chunk)
         if tmin is None:
             tmin, tmax = 0, 0
-        width = max(1, -(-(tmax - tmin + 1) // chunks))
+        width = max(1, -(-(tmax - tmin + 1) // buckets))
         rows.append((k, tmin, width))
     schema = T.StructType([T.StructField("_h_key", key_type),
                            T.StructField("_h_tmin", T.LongType()),
@@ -142,25 +146,34 @@ def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAUL
         return res
 
     hot_df = F.broadcast(_hot_table(df, key, hot, skew))
-    chunk = (F.when(F.col("_h_key").isNull() & F.col("_h_width").isNull(), F.lit(0))
-             .when(F.col(time).isNull(), F.lit(1))
-             .otherwise(F.lit(2) + F.floor((_micros(time) - F.col("_h_tmin")) / F.col("_h_width")))
-             .cast("int"))
+    bucket = (F.when(F.col("_h_width").isNull(), F.lit(None))
+              .when(F.col(time).isNull(), F.lit(-1))
+              .otherwise(F.floor((_micros(time) - F.col("_h_tmin")) / F.col("_h_width")))
+              .cast("long"))
     marked = (df.join(hot_df, df[key].eqNullSafe(hot_df["_h_key"]), "left")
-              .withColumn("_h_chunk", chunk)
+              .withColumn("_h_bucket", bucket)
               .drop("_h_key", "_h_tmin", "_h_width"))
 
-    # Rows per hot (client, chunk) and the number of the client's rows before each chunk.
-    # At most max_hot_keys * (max_chunks + 1) rows: fetched once, then broadcast to every branch.
-    counts = (marked.where(F.col("_h_chunk") > 0)
-              .groupBy(F.col(key).alias("_c_key"), F.col("_h_chunk").alias("_c_chunk"))
-              .agg(F.count(F.lit(1)).alias("_h_n")))
-    before = Window.partitionBy("_c_key").orderBy("_c_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_h_off", F.coalesce(F.sum("_h_n").over(before), F.lit(0)))
-    counts = F.broadcast(df.sparkSession.createDataFrame(counts.collect(), counts.schema))
-    placed = (marked.join(counts, marked[key].eqNullSafe(counts["_c_key"])
-                          & (marked["_h_chunk"] == counts["_c_chunk"]), "left")
-              .drop("_c_key", "_c_chunk"))
+    # Rows per time bucket of each hot client. Consecutive buckets are merged into chunks
+    # of about rows_per_chunk rows; each chunk knows how many of the client's rows come
+    # before it (_h_off) and how many it holds (_h_n). The table has at most
+    # max_hot_keys * max_chunks * fine_per_chunk rows: fetched once, then broadcast.
+    per_bucket = (marked.where(F.col("_h_bucket").isNotNull())
+                  .groupBy(F.col(key).alias("_c_key"), F.col("_h_bucket").alias("_c_bucket"))
+                  .agg(F.count(F.lit(1)).alias("_c_n")))
+    earlier = Window.partitionBy("_c_key").orderBy("_c_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = Window.partitionBy("_c_key", "_h_chunk")
+    buckets = (per_bucket
+               .withColumn("_c_before", F.coalesce(F.sum("_c_n").over(earlier), F.lit(0)))
+               .withColumn("_h_chunk", (F.lit(1) + F.floor(F.col("_c_before") / skew.rows_per_chunk)).cast("int"))
+               .withColumn("_h_off", F.min("_c_before").over(per_chunk))
+               .withColumn("_h_n", F.sum("_c_n").over(per_chunk))
+               .select("_c_key", "_c_bucket", "_h_chunk", "_h_off", "_h_n"))
+    buckets = F.broadcast(df.sparkSession.createDataFrame(buckets.collect(), buckets.schema))
+    placed = (marked.join(buckets, marked[key].eqNullSafe(buckets["_c_key"])
+                          & (marked["_h_bucket"] == buckets["_c_bucket"]), "left")
+              .withColumn("_h_chunk", F.coalesce(F.col("_h_chunk"), F.lit(0)))
+              .drop("_c_key", "_c_bucket", "_h_bucket"))
 
     w = Window.partitionBy(key, "_h_chunk").orderBy(*order)
     local = F.row_number().over(w)

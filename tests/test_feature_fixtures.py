@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows_equal
-from txfeatures.operators.checks import MissingColumnsError, EmptyInputError, require_columns, require_non_empty
+from txfeatures.operators.checks import EmptyInputError, MissingColumnsError, require_columns, require_non_empty
 from txfeatures.operators.history import SkewPolicy
 from txfeatures.plans.daily_features import (
     calendar_daily_features,
@@ -19,7 +19,7 @@ from txfeatures.plans.daily_features import (
 )
 from txfeatures.plans.profiles import client_day_profile, client_history_profile
 from txfeatures.plans.row_features import rolling_mean_rows
-from txfeatures.sources.parquet import prepare_transactions
+from txfeatures.sources.parquet import normalize_event_times, prepare_transactions
 
 SCHEMA = "tx_id long, client_id long, amount double, event_type string, event_time timestamp_ntz"
 
@@ -180,7 +180,6 @@ def test_event_time_forms(spark):
     for form in (stored, micros, text):
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         try:
-            from txfeatures.sources.parquet import normalize_event_times
             got = normalize_event_times(form).collect()[0]["event_time"]
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -11,9 +11,15 @@ from tests.support import assert_rows_equal
 from txfeatures.jobs.common import raw_table, transactions
 from txfeatures.plans import runs
 from txfeatures.plans.daily_features import client_daily_features
-from txfeatures.schema import DAILY_FEATURES, FEATURE_COLUMNS
+from txfeatures.plans.run_log import latest_partition_state, refresh_plan
+from txfeatures.schema import DAILY_FEATURES, FEATURE_COLUMNS, RUN_LOG
 from txfeatures.sinks.tables import write_daily_partitions, write_feature_table
-from txfeatures.sources.parquet import load_transactions, read_feature_table, scan_parquet_folds
+from txfeatures.sources.parquet import (
+    load_transactions,
+    prepare_transactions,
+    read_feature_table,
+    scan_parquet_folds,
+)
 
 
 def rows(df):
@@ -91,8 +97,6 @@ def test_fold_scan_reads_every_depth(spark, tmp_path):
 
 
 def test_success_without_finish_time_is_stored_not_missing(spark):
-    from txfeatures.plans.run_log import latest_partition_state, refresh_plan
-    from txfeatures.schema import RUN_LOG
     day = dt.date(2024, 1, 5)
     log = spark.createDataFrame([(1, day, "SUCCESS", "daily", dt.datetime(2024, 1, 6, 1), None),
                                  (2, day, "FAILURE", "daily", dt.datetime(2024, 1, 6, 0), dt.datetime(2024, 1, 6, 0, 5))],
@@ -100,7 +104,6 @@ def test_success_without_finish_time_is_stored_not_missing(spark):
     tx = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 5, 9), 1.0, "A", dt.datetime(2024, 3, 1))],
                                "tx_id long, client_id long, event_time timestamp_ntz, amount double, "
                                "event_type string, loaded_at timestamp_ntz")
-    from txfeatures.sources.parquet import prepare_transactions
     assert refresh_plan(prepare_transactions(tx), log, "2024-07-01").count() == 0
     state = latest_partition_state(log).collect()[0]
     assert (state["latest_run_id"], state["last_success_run_id"], state["last_success_at"]) == (1, 1, None)

@@ -58,7 +58,8 @@ def test_day_without_rows_leaves_stored_day(spark, small_dir, tmp_path):
     table = str(tmp_path / "features")
     stored = rows(runs.daily_run(tx, table, "2024-05-15"))
     emptied = tx.where(F.col("event_time") < F.lit("2024-05-15").cast("timestamp_ntz"))
-    assert runs.daily_run(emptied, table, "2024-05-15").count() == len(stored)
+    assert runs.daily_run(emptied, table, "2024-05-15").count() == 0
+    assert_rows_equal(rows(read_feature_table(spark, table)), stored)
 
 
 def test_bucketed_backfill_equals_one_pass(spark, small_dir, tmp_path):

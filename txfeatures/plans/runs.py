@@ -25,28 +25,40 @@ from txfeatures.operators.history import DEFAULT_SKEW, SkewPolicy, find_hot_keys
 from txfeatures.plans.daily_features import client_daily_features
 from txfeatures.plans.run_log import refresh_plan, success_rows
 from txfeatures.schema import DAILY_FEATURES, RUN_LOG
+from txfeatures.session import ensure_checkpoint_dir
 from txfeatures.sinks.tables import write_daily_partitions
 from txfeatures.sources.parquet import read_feature_table
 
 
-def _stored_days(table: str, tx: DataFrame, first, last) -> DataFrame:
-    stored = read_feature_table(tx.sparkSession, table, DAILY_FEATURES)
-    return stored.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
+def store_days(features: DataFrame, table: str) -> DataFrame:
+    """Write computed feature rows by day and return the stored rows of exactly those days.
+
+    The rows are checkpointed first, so the write and the list of written days
+    come from one computation. A stopped write leaves the table as it was;
+    days without rows are neither written nor returned.
+    """
+    spark = features.sparkSession
+    ensure_checkpoint_dir(spark)
+    computed = features.checkpoint(eager=True)
+    write_daily_partitions(computed, table)
+    days = sorted(r[0] for r in computed.select("date").distinct().collect())
+    if not days:
+        return spark.createDataFrame([], DAILY_FEATURES)
+    stored = read_feature_table(spark, table, DAILY_FEATURES)
+    return stored.where(F.col("date").isin(days))
 
 
 def backfill_run(tx: DataFrame, table: str, first_day, last_day, *,
                  skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """Compute ``[first_day, last_day]`` in one run and store it by day."""
+    """Compute ``[first_day, last_day]`` in one run and store it by day; return what was stored."""
     require_columns(tx)
-    first, last = as_date(first_day), as_date(last_day)
-    write_daily_partitions(client_daily_features(tx, first, last, skew=skew), table)
-    return _stored_days(table, tx, first, last)
+    return store_days(client_daily_features(tx, as_date(first_day), as_date(last_day), skew=skew), table)
 
 
 def daily_run(tx: DataFrame, table: str, day, *, skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """Compute one day (windows still see all history) and store it as that day's partition.
 
-    A day without rows writes nothing and leaves the stored day as it was.
+    A day without rows returns no rows, writes nothing and leaves the stored day as it was.
     """
     return backfill_run(tx, table, day, day, skew=skew)
 
@@ -80,9 +92,7 @@ def bucketed_backfill(tx: DataFrame, table: str, first_day, last_day, n_buckets:
     bucket's days, so the buckets are unioned first.
     """
     require_columns(tx)
-    first, last = as_date(first_day), as_date(last_day)
-    write_daily_partitions(bucketed_features(tx, first, last, n_buckets, skew=skew), table)
-    return _stored_days(table, tx, first, last)
+    return store_days(bucketed_features(tx, as_date(first_day), as_date(last_day), n_buckets, skew=skew), table)
 
 
 def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str, as_of, *,
@@ -108,11 +118,9 @@ def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str
     features = client_daily_features(tx, days[0], days[-1], skew=skew)
     features = features.join(targets, "date", "left_semi").select(*[f.name for f in DAILY_FEATURES.fields])
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    write_daily_partitions(features, table)
+    written = store_days(features, table)
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rid = run_id if run_id is not None else int(finished.timestamp() * 1000)
-    stored = read_feature_table(spark, table, DAILY_FEATURES)
-    written = stored.join(targets, "date", "left_semi").select(*stored.columns)
     log_rows = success_rows(targets, rid, "backfill", started, finished)
     log_rows.select(*[f.name for f in RUN_LOG.fields]).write.mode("append").parquet(run_log)
     return written

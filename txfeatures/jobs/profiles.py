@@ -10,10 +10,8 @@ from txfeatures.functions.time import as_date
 from txfeatures.jobs.common import transactions
 from txfeatures.plans import profiles
 from txfeatures.plans.runs import bucketed_features
-from txfeatures.schema import DAY_PROFILE
 from txfeatures.session import work_dir
-from txfeatures.sinks.tables import write_daily_partitions
-from txfeatures.sources.parquet import read_feature_table
+from txfeatures.sinks.tables import read_history_snapshot, write_history_snapshot
 
 PROFILE_DAY = "2024-05-15"
 RANGE_START, RANGE_END = "2024-04-01", "2024-05-01"
@@ -43,11 +41,13 @@ CLIENT_DAY_PROFILE_RANGE_SQL = _day_profile_sql(_RANGE_WHERE)
 
 
 def client_day_profile_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Day profiles of April 2024, stored one folder per non-empty day and read back."""
-    tx = transactions(spark, base_dir)
-    table = work_dir(spark, "day_profiles")
-    write_daily_partitions(profiles.client_day_profile_range(tx, RANGE_START, RANGE_END), table)
-    return read_feature_table(spark, table, DAY_PROFILE)
+    """Day profiles of April 2024, stored one folder per non-empty day and read back.
+
+    Requested days without rows are logged.
+    """
+    stored, _ = profiles.store_day_profiles(transactions(spark, base_dir), work_dir(spark, "day_profiles"),
+                                            RANGE_START, RANGE_END)
+    return stored
 
 
 def order_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,8 +74,10 @@ UNION_DAYS_SQL = CLIENT_DAY_PROFILE_RANGE_SQL
 
 
 def client_history_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lifetime mean and list of trailing 30-row means per client."""
-    return profiles.client_history_profile(transactions(spark, base_dir))
+    """Lifetime mean and list of trailing 30-row means per client, stored as a snapshot and read back."""
+    path = write_history_snapshot(profiles.client_history_profile(transactions(spark, base_dir)),
+                                  work_dir(spark, "history_profile"))
+    return read_history_snapshot(spark, path)
 
 
 CLIENT_HISTORY_PROFILE_SQL = """

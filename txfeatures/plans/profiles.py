@@ -10,6 +10,7 @@ same values, one row each.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 from typing import Iterable, Sequence
 
@@ -18,9 +19,14 @@ from pyspark.sql import functions as F
 
 from txfeatures.functions.time import as_date
 from txfeatures.operators.aggregates import client_event_type_means, join_null_safe
+from txfeatures.operators.checks import empty_days
 from txfeatures.operators.filters import filter_date_range
 from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, with_trailing_mean
 from txfeatures.schema import DAY_PROFILE
+from txfeatures.sinks.tables import write_daily_partitions
+from txfeatures.sources.parquet import read_feature_table
+
+LOG = logging.getLogger(__name__)
 
 
 def ordered_list(value: str, *order: Column) -> Column:
@@ -67,6 +73,25 @@ def client_day_profile_range(tx: DataFrame, start_day, end_day, *, include_end:
     return day_profiles(filter_date_range(tx, start, last))
 
 
+def store_day_profiles(tx: DataFrame, table: str, start_day, end_day, *,
+                       include_end: bool = False) -> tuple[DataFrame, list[dt.date]]:
+    """Store the day profiles of a range, one folder per non-empty day, and read them back.
+
+    A rerun replaces only the days it carries. Returns the stored profiles of
+    the range and the requested days that had no rows, which are also logged.
+    """
+    start, end = as_date(start_day), as_date(end_day)
+    last = end if include_end else end - dt.timedelta(days=1)
+    write_daily_partitions(client_day_profile_range(tx, start, end, include_end=include_end), table)
+    # One row at most per requested day, so the list is bounded by the range.
+    missing = sorted(r["date"] for r in empty_days(tx, start, last).collect())
+    if missing:
+        LOG.warning("no transactions on %d requested day(s): %s", len(missing),
+                    ", ".join(str(d) for d in missing))
+    stored = read_feature_table(tx.sparkSession, table, DAY_PROFILE)
+    return stored.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(last))), missing
+
+
 def union_days(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
     """Concatenate separately computed day profiles; no parts gives an empty table."""
     parts = list(parts)

@@ -11,6 +11,7 @@ from tests.support import assert_rows_equal
 from txfeatures.jobs.common import raw_table, transactions
 from txfeatures.plans import runs
 from txfeatures.plans.daily_features import client_daily_features
+from txfeatures.plans.profiles import store_day_profiles
 from txfeatures.plans.run_log import latest_partition_state, refresh_plan
 from txfeatures.schema import DAILY_FEATURES, FEATURE_COLUMNS, RUN_LOG
 from txfeatures.sinks.tables import write_daily_partitions, write_feature_table
@@ -108,3 +109,10 @@ def test_success_without_finish_time_is_stored_not_missing(spark):
     assert refresh_plan(prepare_transactions(tx), log, "2024-07-01").count() == 0
     state = latest_partition_state(log).collect()[0]
     assert (state["latest_run_id"], state["last_success_run_id"], state["last_success_at"]) == (1, 1, None)
+
+
+def test_day_profile_range_reports_empty_days(spark, small_dir, tmp_path):
+    tx = transactions(spark, small_dir)
+    stored, missing = store_day_profiles(tx, str(tmp_path / "profiles"), "2022-12-30", "2023-01-03")
+    assert missing == [dt.date(2022, 12, 30), dt.date(2022, 12, 31)]
+    assert {r["date"] for r in stored.select("date").distinct().collect()} == {dt.date(2023, 1, 1), dt.date(2023, 1, 2)}

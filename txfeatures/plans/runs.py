@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from txfeatures.functions.time import as_date
 from txfeatures.operators.checks import require_columns
-from txfeatures.operators.filters import filter_client_bucket
-from txfeatures.operators.history import DEFAULT_SKEW, SkewPolicy, find_hot_keys
+from txfeatures.functions.keys import client_bucket
+from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, find_hot_keys
 from txfeatures.plans.daily_features import client_daily_features
 from txfeatures.plans.run_log import refresh_plan, success_rows
 from txfeatures.schema import DAILY_FEATURES, RUN_LOG
-from txfeatures.session import ensure_checkpoint_dir
+from txfeatures.session import ensure_checkpoint_dir, work_dir
 from txfeatures.sinks.tables import write_daily_partitions
 from txfeatures.sources.parquet import read_feature_table
 
@@ -68,18 +68,30 @@ def union_buckets(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, list(parts))
 
 
+BUCKET_INPUT_COLUMNS = ["client_id", "event_time", "amount", "event_type", "date"]
+
+
 def bucketed_features(tx: DataFrame, first_day, last_day, n_buckets: int = 10, *,
-                      skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                      tie_break=DEFAULT_TIE_BREAK, skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """``client_daily_features`` computed separately in each client bucket, then concatenated.
 
     Each bucket holds whole client histories, so the windows inside a bucket
-    see everything they would see in one pass. On Spark the one-pass plan
-    already splits work by client; the buckets exist for callers that must
-    bound each job's input.
+    see everything they would see in one pass. A hash-bucket filter cannot
+    skip any Parquet data, so the needed columns are first written once as a
+    table partitioned by bucket (below the checkpoint folder). Each bucket
+    then reads only its own partition, and the input is read once, not once
+    per bucket.
     """
+    spark = tx.sparkSession
+    cols = list(dict.fromkeys([*BUCKET_INPUT_COLUMNS, *tie_break]))
+    staged_path = work_dir(spark, "client_buckets")
+    (tx.select(*cols).withColumn("bucket", client_bucket(F.col("client_id"), n_buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
     # Hot clients are found once on the whole input and reused by every bucket.
-    shared = replace(skew, known_hot=tuple(find_hot_keys(tx, skew=skew)))
-    parts = [client_daily_features(filter_client_bucket(tx, b, n_buckets), first_day, last_day, skew=shared)
+    shared = replace(skew, known_hot=tuple(find_hot_keys(staged, skew=skew)))
+    parts = [client_daily_features(staged.where(F.col("bucket") == b).drop("bucket"), first_day, last_day,
+                                   tie_break=tie_break, skew=shared)
              for b in range(n_buckets)]
     return union_buckets(parts)
 

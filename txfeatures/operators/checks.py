@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txfeatures.operators.filters import date_spine, filter_date_range
 

@@ -17,6 +17,10 @@ from txfeatures.functions.keys import in_client_sample
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Items tracked by the heavy-client sketch; its count error is at most 3.5 / (the next power of
+# two of this number) of all rows, below 0.03% here.
+HEAVY_TRACKED = 10_000
+HEAVY_ERROR = 3.5 / 16_384
 
 
 def approx_distinct_clients_per_day(tx: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -36,22 +40,23 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_heavy_clients(tx: DataFrame, share: float = 0.01) -> DataFrame:
-    """Clients holding at least ``share`` of all rows, with their row counts.
+def approx_heavy_clients(tx: DataFrame, share: float = 0.01, tracked: int = HEAVY_TRACKED) -> DataFrame:
+    """Clients holding at least ``share`` of all rows, with estimated row counts.
 
-    Candidates come from Spark's frequent-items summary at half the share:
-    every client above it is found, and at most ``2 / share`` candidates are
-    returned, so the list is small and bounded. Only candidate rows are then
-    counted, through a broadcast semi-join, so the counts are exact.
+    One aggregation counts all rows and builds a mergeable frequent-items
+    sketch of the client ids (``approx_top_k``). The sketch's count error is
+    at most ``HEAVY_ERROR`` of all rows, so keeping clients whose estimate
+    reaches ``share - HEAVY_ERROR`` keeps every client at or above ``share``,
+    and none far below it.
     """
-    spark = tx.sparkSession
-    keyed = tx.where(F.col("client_id").isNotNull()).select("client_id")
-    total = tx.agg(F.count(F.lit(1))).first()[0]
-    items = keyed.stat.freqItems(["client_id"], support=share / 2).first()[0]
-    candidates = spark.createDataFrame([(int(c),) for c in items], "client_id long")
-    counts = (keyed.join(F.broadcast(candidates), "client_id", "left_semi")
-              .groupBy("client_id").agg(F.count(F.lit(1)).alias("est_rows")))
-    return counts.where(F.col("est_rows") >= F.lit(share * total))
+    k = max(1, int(round(2 / share)))
+    summary = tx.agg(F.count(F.lit(1)).alias("_total"),
+                     F.expr(f"approx_top_k(client_id, {k}, {tracked})").alias("_top"))
+    items = summary.select("_total", F.explode("_top").alias("_i"))
+    return (items.where(F.col("_i.item").isNotNull()
+                        & (F.col("_i.count") >= (share - HEAVY_ERROR) * F.col("_total")))
+            .select(F.col("_i.item").cast("long").alias("client_id"),
+                    F.col("_i.count").cast("long").alias("est_rows")))
 
 
 def sample_clients(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

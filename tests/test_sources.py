@@ -47,6 +47,7 @@ def test_archives_round_trip(spark, tmp_path):
 
 
 def test_unsafe_member_is_refused(spark, tmp_path):
+    # A made-up archive whose member path climbs out of the archive root.
     _archive(tmp_path / "bad.tar.gz", [("../escape.parquet", _parquet_bytes(TX))])
     with pytest.raises(Exception, match="unsafe member"):
         ingest_archives(spark, str(tmp_path)).collect()
@@ -54,6 +55,7 @@ def test_unsafe_member_is_refused(spark, tmp_path):
 
 
 def test_corrupt_archive_names_itself(spark, tmp_path):
+    # Deliberately corrupt archive bytes, made up for the test.
     (tmp_path / "broken.tar.gz").write_bytes(b"not a gzip stream")
     with pytest.raises(Exception, match="broken.tar.gz"):
         ingest_archives(spark, str(tmp_path)).collect()

@@ -24,7 +24,7 @@ from txfeatures.operators.filters import filter_date_range
 from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, with_trailing_mean
 from txfeatures.schema import DAY_PROFILE
 from txfeatures.sinks.tables import write_daily_partitions
-from txfeatures.sources.parquet import read_feature_table
+from txfeatures.sources.parquet import read_feature_days
 
 LOG = logging.getLogger(__name__)
 
@@ -88,8 +88,9 @@ def store_day_profiles(tx: DataFrame, table: str, start_day, end_day, *,
     if missing:
         LOG.warning("no transactions on %d requested day(s): %s", len(missing),
                     ", ".join(str(d) for d in missing))
-    stored = read_feature_table(tx.sparkSession, table, DAY_PROFILE)
-    return stored.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(last))), missing
+    requested = [start + dt.timedelta(days=i) for i in range(max((last - start).days + 1, 0))]
+    written = sorted(set(requested) - set(missing))
+    return read_feature_days(tx.sparkSession, table, written, DAY_PROFILE), missing
 
 
 def union_days(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:

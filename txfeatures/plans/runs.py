@@ -27,7 +27,7 @@ from txfeatures.plans.run_log import refresh_plan, success_rows
 from txfeatures.schema import DAILY_FEATURES, RUN_LOG
 from txfeatures.session import ensure_checkpoint_dir, work_dir
 from txfeatures.sinks.tables import write_daily_partitions
-from txfeatures.sources.parquet import read_feature_table
+from txfeatures.sources.parquet import read_feature_days
 
 
 def store_days(features: DataFrame, table: str) -> DataFrame:
@@ -42,10 +42,7 @@ def store_days(features: DataFrame, table: str) -> DataFrame:
     computed = features.checkpoint(eager=True)
     write_daily_partitions(computed, table)
     days = sorted(r[0] for r in computed.select("date").distinct().collect())
-    if not days:
-        return spark.createDataFrame([], DAILY_FEATURES)
-    stored = read_feature_table(spark, table, DAILY_FEATURES)
-    return stored.where(F.col("date").isin(days))
+    return read_feature_days(spark, table, days, DAILY_FEATURES)
 
 
 def backfill_run(tx: DataFrame, table: str, first_day, last_day, *,

@@ -75,3 +75,19 @@ def read_feature_table(spark: SparkSession, path: str,
             raise
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(n).cast(schema[n].dataType).alias(n) for n in names])
+
+
+def read_feature_days(spark: SparkSession, path: str, days, schema: T.StructType = DAILY_FEATURES,
+                      date_col: str = "date") -> DataFrame:
+    """Read only the given day folders of a date-partitioned table, in declared column order.
+
+    Naming the folders avoids listing every day of a long-lived table, which a
+    read of the whole table followed by a date filter would do.
+    """
+    days = sorted(set(days))
+    names = [f.name for f in schema.fields]
+    if not days:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path.rstrip('/')}/{date_col}={d.isoformat()}" for d in days]
+    df = spark.read.option("basePath", path).schema(schema).parquet(*folders)
+    return df.select(*[F.col(n).cast(schema[n].dataType).alias(n) for n in names])

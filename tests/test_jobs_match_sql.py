@@ -68,6 +68,7 @@ CASES = [
     ("daily_feature_summary", jq.daily_feature_summary, jq.DAILY_FEATURE_SUMMARY_SQL),
     ("top_clients_by_volume", jq.top_clients_by_volume, jq.TOP_CLIENTS_BY_VOLUME_SQL),
     ("clients_split_across_folds", jq.clients_split_across_folds, jq.CLIENTS_SPLIT_ACROSS_FOLDS_SQL),
+    ("feature_restatement", jq.feature_restatement, jq.FEATURE_RESTATEMENT_SQL),
 ]
 
 

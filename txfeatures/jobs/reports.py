@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txfeatures.jobs.common import raw_table, transactions
 from txfeatures.jobs.features import client_daily_features_sql
-from txfeatures.plans import reports
+from txfeatures.plans import reports, restatement
 from txfeatures.plans.daily_features import client_daily_features
 from txfeatures.session import work_dir
 from txfeatures.sinks.tables import write_feature_table
@@ -165,3 +165,40 @@ CLIENTS_SPLIT_ACROSS_FOLDS_SQL = """
 SELECT client_id, count(DISTINCT fold) AS folds, count(*) AS rows
 FROM trx WHERE client_id IS NOT NULL GROUP BY client_id HAVING count(DISTINCT fold) >= 2
 """
+
+
+RESTATEMENT_FIRST_DAY, RESTATEMENT_LAST_DAY = "2024-01-01", "2024-03-31"
+RESTATEMENT_LOADED_BEFORE = "2024-04-01"
+
+
+def feature_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of 2024-Q1: feature rows as stored from rows loaded before April, and how many
+    changed or appeared once all later-loaded rows are counted."""
+    return restatement.feature_restatement(transactions(spark, base_dir), RESTATEMENT_FIRST_DAY,
+                                           RESTATEMENT_LAST_DAY, RESTATEMENT_LOADED_BEFORE)
+
+
+def _restatement_sql() -> str:
+    before = client_daily_features_sql(
+        f"(SELECT * FROM trx WHERE loaded_at < TIMESTAMP '{RESTATEMENT_LOADED_BEFORE} 00:00:00')",
+        RESTATEMENT_FIRST_DAY, RESTATEMENT_LAST_DAY)
+    after = client_daily_features_sql("trx", RESTATEMENT_FIRST_DAY, RESTATEMENT_LAST_DAY)
+    diff = " OR ".join(
+        f"(b.{f} IS NULL) <> (a.{f} IS NULL) OR abs(b.{f} - a.{f}) > 1e-9 * greatest(1.0, abs(b.{f}), abs(a.{f}))"
+        for f in ("daily_mean_amount", "mean_amount_30d", "mean_amount_by_event"))
+    return f"""
+WITH b AS ({before}), a AS ({after}),
+j AS (SELECT coalesce(a.date, b.date) AS date, b.date IS NOT NULL AS in_b, a.date IS NOT NULL AS in_a,
+             coalesce({diff}, false) AS changed
+      FROM b FULL OUTER JOIN a ON b.client_id IS NOT DISTINCT FROM a.client_id AND b.date = a.date)
+SELECT date, count(*) FILTER (WHERE in_b) AS rows_before, count(*) FILTER (WHERE in_a) AS rows_after,
+       count(*) FILTER (WHERE in_a AND NOT in_b) AS new_rows,
+       count(*) FILTER (WHERE in_a AND in_b AND changed) AS changed_rows,
+       CASE WHEN count(*) FILTER (WHERE in_b) > 0
+            THEN count(*) FILTER (WHERE in_a AND in_b AND changed) / count(*) FILTER (WHERE in_b) END
+           AS share_changed
+FROM j GROUP BY date
+"""
+
+
+FEATURE_RESTATEMENT_SQL = _restatement_sql()

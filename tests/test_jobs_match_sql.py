@@ -57,6 +57,7 @@ CASES = [
     ("partner_feed_quarantine", jd.partner_feed_quarantine, jd.PARTNER_FEED_QUARANTINE_SQL),
     ("parse_timestamp", jd.parse_timestamp, jd.PARSE_TIMESTAMP_SQL),
     ("combined_daily_features", jd.combined_daily_features, jd.COMBINED_DAILY_FEATURES_SQL),
+    ("partner_feed_overlap", jd.partner_feed_overlap, jd.PARTNER_FEED_OVERLAP_SQL),
     ("late_arrival_report", jq.late_arrival_report, jq.LATE_ARRIVAL_REPORT_SQL),
     ("duplicate_deliveries", jq.duplicate_deliveries, jq.DUPLICATE_DELIVERIES_SQL),
     ("dedup_transactions", jq.dedup_transactions, jq.DEDUP_TRANSACTIONS_SQL),

@@ -101,3 +101,19 @@ SELECT client_id, date, avg(amount) AS daily_mean_amount, last(r30 ORDER BY seq)
 FROM e WHERE date BETWEEN DATE '{FEATURE_FIRST_DAY}' AND DATE '{FEATURE_LAST_DAY}'
 GROUP BY client_id, date
 """
+
+
+def partner_feed_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid partner lines that repeat a core transaction, to judge double counting."""
+    valid = partner_feed.valid_lines(partner_feed.parse_feed(raw_table(spark, base_dir, "trx_text")))
+    return partner_feed.overlap_with_core(valid, raw_table(spark, base_dir, "trx"))
+
+
+PARTNER_FEED_OVERLAP_SQL = _PARSED_SQL + """,
+core AS (SELECT client_id, event_time, amount, count(*) AS core_rows, min(tx_id) AS first_tx_id
+         FROM trx WHERE client_id IS NOT NULL AND event_time IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)
+SELECT p.source_file, p.line_no, p.cid AS client_id, p.ts AS event_time, p.amt AS amount,
+       core.core_rows, core.first_tx_id
+FROM p JOIN core ON p.cid = core.client_id AND p.ts = core.event_time AND p.amt = core.amount
+WHERE p.cid IS NOT NULL AND p.ts IS NOT NULL AND p.amt IS NOT NULL
+"""

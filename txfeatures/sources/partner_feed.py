@@ -74,3 +74,21 @@ def feed_as_transactions(valid: DataFrame) -> DataFrame:
     """Valid partner lines in the transaction layout, with ``date`` and their line key."""
     return valid.select("client_id", "event_time", "amount", "event_type", "source_file", "line_no",
                         event_date(F.col("event_time")).alias("date"))
+
+
+def overlap_with_core(valid: DataFrame, core: DataFrame) -> DataFrame:
+    """Valid partner lines that repeat a core transaction: same client, event time and amount.
+
+    The core rows are first reduced to one row per (client, time, amount) with
+    their number of copies and smallest tx id, so the join runs on aggregated
+    keys. The time in the key spreads even a very active client's rows.
+    Columns: ``source_file, line_no, client_id, event_time, amount, core_rows, first_tx_id``.
+    """
+    keys = ["client_id", "event_time", "amount"]
+    core_keys = (core.where(F.col("client_id").isNotNull() & F.col("event_time").isNotNull()
+                            & F.col("amount").isNotNull())
+                 .groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("core_rows"), F.min("tx_id").alias("first_tx_id")))
+    return (valid.select("source_file", "line_no", *keys)
+            .join(core_keys, keys, "inner")
+            .select("source_file", "line_no", *keys, "core_rows", "first_tx_id"))

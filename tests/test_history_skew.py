@@ -42,3 +42,14 @@ def test_split_daily_features_equal_plain(spark, medium_dir):
     plain = client_daily_features(tx, "2023-06-01", "2024-06-30", skew=PLAIN)
     split = client_daily_features(tx, "2023-06-01", "2024-06-30", skew=SPLIT)
     assert_rows_equal([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("lookback,max_thin", [(7, 1_000_000), (60, 1_000_000), (7, 0)])
+def test_bounded_lookback_equals_full_history(spark, folder, lookback, max_thin, monkeypatch):
+    from txfeatures.plans import daily_features
+    tx = transactions(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    full = client_daily_features(tx, "2024-03-01", "2024-03-31")
+    monkeypatch.setattr(daily_features, "MAX_THIN_CLIENTS", max_thin)
+    bounded = client_daily_features(tx, "2024-03-01", "2024-03-31", lookback_days=lookback)
+    assert_rows_equal([tuple(r) for r in bounded.collect()], [tuple(r) for r in full.collect()])

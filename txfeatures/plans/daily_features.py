@@ -38,6 +38,7 @@ from txfeatures.operators.aggregates import (
 from txfeatures.operators.filters import filter_date_range
 from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, with_trailing_mean
 from txfeatures.schema import FEATURE_COLUMNS
+from txfeatures.session import ensure_checkpoint_dir
 
 _HISTORY_COLS = ("client_id", "event_time", "amount", "date")
 
@@ -53,21 +54,60 @@ def _until_end_of(tx: DataFrame, last_day) -> DataFrame:
     return tx.where(F.col("event_time").isNull() | (F.col("event_time") < end))
 
 
+# Largest set of clients whose older history a bounded-lookback run fetches through a broadcast.
+MAX_THIN_CLIENTS = 1_000_000
+
+
+def bounded_history(hist: DataFrame, first_day, lookback_days: int, window_rows: int = 30,
+                    max_thin_clients: int = MAX_THIN_CLIENTS) -> DataFrame:
+    """The rows a trailing window needs for days from ``first_day`` on, without all history.
+
+    Every row from ``first_day - lookback_days`` on is kept. A client with at
+    least ``window_rows - 1`` rows in the lookback before ``first_day`` needs
+    nothing older, since its trailing frames never reach past them. Older rows
+    (and rows without a time, which sort first) are added only for the other,
+    thin, clients that have rows from ``first_day`` on. The thin set is counted
+    first and broadcast only when it holds at most ``max_thin_clients``
+    clients; otherwise all history is returned, which is equally exact.
+    """
+    spark = hist.sparkSession
+    first = as_date(first_day)
+    t = F.col("event_time")
+    lo, start = day_start(first - dt.timedelta(days=lookback_days)), day_start(first)
+    lead = (hist.where((t >= lo) & (t < start)).groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("_lead")))
+    active = hist.where(t >= start).select("client_id").distinct()
+    thin = (join_null_safe(active, lead, ["client_id"], "left")
+            .where(F.coalesce(F.col("_lead"), F.lit(0)) < window_rows - 1)
+            .select(F.col("client_id").alias("_thin")))
+    ensure_checkpoint_dir(spark)
+    thin = thin.checkpoint(eager=True)
+    if thin.count() > max_thin_clients:
+        return hist
+    old = hist.where(t.isNull() | (t < lo))
+    old_of_thin = old.join(F.broadcast(thin), old["client_id"].eqNullSafe(thin["_thin"]), "left_semi")
+    return hist.where(t >= lo).unionByName(old_of_thin)
+
+
 def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, window_rows: int = 30,
                              tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
-                             skew: SkewPolicy = DEFAULT_SKEW, drop_null_time: bool = False) -> DataFrame:
+                             skew: SkewPolicy = DEFAULT_SKEW, drop_null_time: bool = False,
+                             lookback_days: int | None = None) -> DataFrame:
     """Per client and day: the day's mean amount and the trailing mean after its last row.
 
     Returns ``client_id, date, daily_mean_amount, mean_amount_30d``. Without a
     range every dated day is reported. Rows with a null event time sort first
     and feed the trailing window (unless ``drop_null_time``) but make no
-    output row.
+    output row. With ``lookback_days`` and a range, the window runs over
+    ``bounded_history`` instead of all history; the result is the same.
     """
     hist = _history_input(tx, tie_break)
     if drop_null_time:
         hist = hist.where(F.col("event_time").isNotNull())
     if last_day is not None:
         hist = _until_end_of(hist, last_day)
+    if lookback_days is not None and first_day is not None:
+        hist = bounded_history(hist, first_day, lookback_days, window_rows)
     rolled = with_trailing_mean(hist, rows=window_rows, tie_break=tie_break, skew=skew)
     if first_day is not None:
         rolled = filter_date_range(rolled, first_day, last_day)
@@ -80,16 +120,18 @@ def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, wi
 
 def client_daily_features(tx: DataFrame, first_day, last_day, *, window_rows: int = 30,
                           tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
-                          skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                          skew: SkewPolicy = DEFAULT_SKEW, lookback_days: int | None = None) -> DataFrame:
     """Three mean-amount features per client and active day in ``[first_day, last_day]``.
 
     ``tx`` is a prepared transaction table (``prepare_transactions``). Columns:
     ``client_id, date, daily_mean_amount, mean_amount_30d, mean_amount_by_event``.
     A reversed range gives no rows. Null clients and null or oddly spelled
-    event types are ordinary groups.
+    event types are ordinary groups. ``lookback_days`` lets the trailing
+    window read a bounded lookback instead of all history (see
+    ``bounded_history``); the event-type means still aggregate all history.
     """
-    eod = end_of_day_rolling_means(tx, first_day=first_day, last_day=last_day,
-                                   window_rows=window_rows, tie_break=tie_break, skew=skew)
+    eod = end_of_day_rolling_means(tx, first_day=first_day, last_day=last_day, window_rows=window_rows,
+                                   tie_break=tie_break, skew=skew, lookback_days=lookback_days)
     in_range = filter_date_range(tx, first_day, last_day)
     by_event = weighted_event_type_baseline(in_range, client_event_type_means(tx))
     return join_null_safe(eod, by_event, ["client_id", "date"], "left").select(*FEATURE_COLUMNS)

@@ -45,19 +45,31 @@ def store_days(features: DataFrame, table: str) -> DataFrame:
     return read_feature_days(spark, table, days, DAILY_FEATURES)
 
 
-def backfill_run(tx: DataFrame, table: str, first_day, last_day, *,
-                 skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """Compute ``[first_day, last_day]`` in one run and store it by day; return what was stored."""
+# Days of history a run reads in full before its first day; older rows only for thin clients.
+RUN_LOOKBACK_DAYS = 60
+
+
+def backfill_run(tx: DataFrame, table: str, first_day, last_day, *, skew: SkewPolicy = DEFAULT_SKEW,
+                 lookback_days: int | None = RUN_LOOKBACK_DAYS) -> DataFrame:
+    """Compute ``[first_day, last_day]`` in one run and store it by day; return what was stored.
+
+    The trailing window reads a bounded lookback (``bounded_history``), which
+    gives the same rows as reading all history; ``lookback_days=None`` reads
+    all history.
+    """
     require_columns(tx)
-    return store_days(client_daily_features(tx, as_date(first_day), as_date(last_day), skew=skew), table)
+    features = client_daily_features(tx, as_date(first_day), as_date(last_day), skew=skew,
+                                      lookback_days=lookback_days)
+    return store_days(features, table)
 
 
-def daily_run(tx: DataFrame, table: str, day, *, skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def daily_run(tx: DataFrame, table: str, day, *, skew: SkewPolicy = DEFAULT_SKEW,
+              lookback_days: int | None = RUN_LOOKBACK_DAYS) -> DataFrame:
     """Compute one day (windows still see all history) and store it as that day's partition.
 
     A day without rows returns no rows, writes nothing and leaves the stored day as it was.
     """
-    return backfill_run(tx, table, day, day, skew=skew)
+    return backfill_run(tx, table, day, day, skew=skew, lookback_days=lookback_days)
 
 
 def union_buckets(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The split plan for hot clients gives exactly the plain one-window result."""
+"""The split plan for hot clients, and the bounded lookback, give exactly the plain all-history result."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from tests.support import assert_rows_equal
 from txfeatures.jobs.common import transactions
 from txfeatures.operators.history import SkewPolicy, with_history_position, with_trailing_mean
-from txfeatures.plans.daily_features import client_daily_features
+from txfeatures.plans import daily_features
+from txfeatures.plans.daily_features import bounded_history, client_daily_features
+from txfeatures.sources.parquet import prepare_transactions
 
 PLAIN = SkewPolicy(enabled=False)
 # Tiny chunks so that the largest clients of the small tables are split many times.
@@ -47,9 +50,28 @@ def test_split_daily_features_equal_plain(spark, medium_dir):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("lookback,max_thin", [(7, 1_000_000), (60, 1_000_000), (7, 0)])
 def test_bounded_lookback_equals_full_history(spark, folder, lookback, max_thin, monkeypatch):
-    from txfeatures.plans import daily_features
     tx = transactions(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     full = client_daily_features(tx, "2024-03-01", "2024-03-31")
+    # Force the bounded read on these small tables, where it would not pay.
+    monkeypatch.setattr(daily_features, "MIN_ROWS_FOR_LOOKBACK", 0)
+    monkeypatch.setattr(daily_features, "MAX_THIN_SHARE", 1.0)
     monkeypatch.setattr(daily_features, "MAX_THIN_CLIENTS", max_thin)
     bounded = client_daily_features(tx, "2024-03-01", "2024-03-31", lookback_days=lookback)
     assert_rows_equal([tuple(r) for r in bounded.collect()], [tuple(r) for r in full.collect()])
+
+
+def test_bounded_lookback_reads_less_for_busy_clients(spark, monkeypatch):
+    monkeypatch.setattr(daily_features, "MIN_ROWS_FOR_LOOKBACK", 0)
+    base = dt.datetime(2024, 1, 1)
+    # A busy client (40 rows a day) and a quiet one (one row every ten days), made up for the test.
+    rows = [(i, 1, base + dt.timedelta(hours=i * 0.6), 1.0, "A") for i in range(40 * 120)]
+    rows += [(100_000 + i, 2, base + dt.timedelta(days=10 * i), 2.0, "A") for i in range(12)]
+    tx = prepare_transactions(spark.createDataFrame(
+        rows, "tx_id long, client_id long, event_time timestamp_ntz, amount double, event_type string"))
+    hist = tx.select("client_id", "event_time", "amount", "date", "tx_id")
+    kept = bounded_history(hist, "2024-04-20", 10)
+    busy_rows = kept.where("client_id = 1").count()
+    assert busy_rows < 40 * 30 and kept.where("client_id = 2").count() == 12
+    full = client_daily_features(tx, "2024-04-20", "2024-04-29")
+    bounded = client_daily_features(tx, "2024-04-20", "2024-04-29", lookback_days=10)
+    assert_rows_equal([tuple(r) for r in bounded.collect()], [tuple(r) for r in full.collect()])

@@ -38,7 +38,6 @@ from txfeatures.operators.aggregates import (
 from txfeatures.operators.filters import filter_date_range
 from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, with_trailing_mean
 from txfeatures.schema import FEATURE_COLUMNS
-from txfeatures.session import ensure_checkpoint_dir
 
 _HISTORY_COLS = ("client_id", "event_time", "amount", "date")
 
@@ -56,34 +55,42 @@ def _until_end_of(tx: DataFrame, last_day) -> DataFrame:
 
 # Largest set of clients whose older history a bounded-lookback run fetches through a broadcast.
 MAX_THIN_CLIENTS = 1_000_000
+# Below this many rows of history the full sort is cheap, and the lookback is not tried.
+MIN_ROWS_FOR_LOOKBACK = 20_000_000
+# The lookback pays off only when most active clients are covered by it.
+MAX_THIN_SHARE = 0.5
 
 
-def bounded_history(hist: DataFrame, first_day, lookback_days: int, window_rows: int = 30,
-                    max_thin_clients: int = MAX_THIN_CLIENTS) -> DataFrame:
+def bounded_history(hist: DataFrame, first_day, lookback_days: int, window_rows: int = 30) -> DataFrame:
     """The rows a trailing window needs for days from ``first_day`` on, without all history.
 
     Every row from ``first_day - lookback_days`` on is kept. A client with at
     least ``window_rows - 1`` rows in the lookback before ``first_day`` needs
     nothing older, since its trailing frames never reach past them. Older rows
     (and rows without a time, which sort first) are added only for the other,
-    thin, clients that have rows from ``first_day`` on. The thin set is counted
-    first and broadcast only when it holds at most ``max_thin_clients``
-    clients; otherwise all history is returned, which is equally exact.
+    thin, clients that have rows from ``first_day`` on.
+
+    The bounded read is used only when it pays: the history has more than
+    ``MIN_ROWS_FOR_LOOKBACK`` rows (a limited count), and one aggregation shows
+    that thin clients are at most ``MAX_THIN_SHARE`` of the active clients and
+    at most ``MAX_THIN_CLIENTS``, the bound for broadcasting them. Otherwise
+    all history is returned. Both give the same result.
     """
-    spark = hist.sparkSession
+    if hist.select("client_id").limit(MIN_ROWS_FOR_LOOKBACK + 1).count() <= MIN_ROWS_FOR_LOOKBACK:
+        return hist
     first = as_date(first_day)
     t = F.col("event_time")
     lo, start = day_start(first - dt.timedelta(days=lookback_days)), day_start(first)
     lead = (hist.where((t >= lo) & (t < start)).groupBy("client_id")
             .agg(F.count(F.lit(1)).alias("_lead")))
     active = hist.where(t >= start).select("client_id").distinct()
-    thin = (join_null_safe(active, lead, ["client_id"], "left")
-            .where(F.coalesce(F.col("_lead"), F.lit(0)) < window_rows - 1)
-            .select(F.col("client_id").alias("_thin")))
-    ensure_checkpoint_dir(spark)
-    thin = thin.checkpoint(eager=True)
-    if thin.count() > max_thin_clients:
+    marked = (join_null_safe(active, lead, ["client_id"], "left")
+              .withColumn("_is_thin", F.coalesce(F.col("_lead"), F.lit(0)) < window_rows - 1))
+    counts = marked.agg(F.count(F.lit(1)).alias("active"),
+                        F.count(F.when(F.col("_is_thin"), True)).alias("thin")).first()
+    if counts["thin"] > MAX_THIN_CLIENTS or counts["thin"] > MAX_THIN_SHARE * counts["active"]:
         return hist
+    thin = marked.where(F.col("_is_thin")).select(F.col("client_id").alias("_thin"))
     old = hist.where(t.isNull() | (t < lo))
     old_of_thin = old.join(F.broadcast(thin), old["client_id"].eqNullSafe(thin["_thin"]), "left_semi")
     return hist.where(t >= lo).unionByName(old_of_thin)

@@ -136,7 +136,7 @@ def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str
     if not days:
         return spark.createDataFrame([], DAILY_FEATURES)
     targets = spark.createDataFrame([(d,) for d in days], "date date")
-    features = client_daily_features(tx, days[0], days[-1], skew=skew)
+    features = client_daily_features(tx, days[0], days[-1], skew=skew, lookback_days=RUN_LOOKBACK_DAYS)
     features = features.join(targets, "date", "left_semi").select(*[f.name for f in DAILY_FEATURES.fields])
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     written = store_days(features, table)

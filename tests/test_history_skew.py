@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_rows_equal
 from txfeatures.jobs.common import transactions
+from txfeatures.operators import history
 from txfeatures.operators.history import SkewPolicy, with_history_position, with_trailing_mean
 from txfeatures.plans import daily_features
 from txfeatures.plans.daily_features import bounded_history, client_daily_features
@@ -75,3 +76,26 @@ def test_bounded_lookback_reads_less_for_busy_clients(spark, monkeypatch):
     full = client_daily_features(tx, "2024-04-20", "2024-04-29")
     bounded = client_daily_features(tx, "2024-04-20", "2024-04-29", lookback_days=10)
     assert_rows_equal([tuple(r) for r in bounded.collect()], [tuple(r) for r in full.collect()])
+
+
+def test_rows_at_one_instant_are_split_and_exact(spark, monkeypatch):
+    base = dt.datetime(2024, 1, 1)
+    # Made up for the test: client 1 has 600 rows at one instant, 150 with no time and a
+    # few spread ones; client 2 is small. Some ids repeat (exact copies) and one is null.
+    rows = [(i, 1, base + dt.timedelta(hours=5), float(i % 7)) for i in range(600)]
+    rows += [(1_000 + i, 1, None, float(i % 3)) for i in range(150)]
+    rows += [(2_000 + i, 1, base + dt.timedelta(days=i), 1.5) for i in range(30)]
+    rows += [(5, 1, base + dt.timedelta(hours=5), 9.0), (None, 1, base + dt.timedelta(hours=5), 2.0)]
+    rows += [(3_000 + i, 2, base + dt.timedelta(hours=i), 4.0) for i in range(20)]
+    tx = spark.createDataFrame(rows, "tx_id long, client_id long, event_time timestamp_ntz, amount double")
+    tables = []
+    real = history._chunk_table
+    monkeypatch.setattr(history, "_chunk_table", lambda *a: tables.append(real(*a)) or tables[-1])
+    policy = SkewPolicy(rows_per_chunk=100, max_hot_keys=4, max_chunks=16)
+    cols = ["client_id", "seq", "tx_id", "amount", "mean_amount_30d"]
+    split = _rows(with_trailing_mean(tx, skew=policy), cols)
+    plain = _rows(with_trailing_mean(tx, skew=PLAIN), cols)
+    assert_rows_equal(split, plain)
+    # The second table is the one after the instant was cut: no chunk is far above the target.
+    assert len(tables) == 2
+    assert max(r[5] for r in tables[-1]) <= 2 * policy.rows_per_chunk

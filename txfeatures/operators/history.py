@@ -10,7 +10,11 @@ of all rows. Such *hot* clients are found first with a cheap aggregation of
 the key column. Their histories are then cut into contiguous chunks (fine time
 buckets merged by their row counts, so chunks hold similar numbers of rows), so
 the window is partitioned by ``(client, chunk)`` and no task holds more than
-about ``rows_per_chunk`` rows of one client. Positions continue across chunks
+about ``rows_per_chunk`` rows of one client. A bucket that holds more than a
+chunk of rows is cut again at quantiles of its event times, and an instant
+holding many rows (or the rows without time) at quantiles of the first
+tie-break column, which orders rows within an instant. Only exact copies of
+one row always stay together. Positions continue across chunks
 through a per-chunk offset table. A trailing frame that reaches back past a
 chunk's start is completed from the previous chunks' last rows in a small
 side computation; those edge rows are computed in one pass over the hot rows
@@ -22,6 +26,7 @@ is still exact, only not split.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -116,6 +121,88 @@ def _hot_table(df: DataFrame, key: str, hot: list[tuple], skew: SkewPolicy) -> D
     return df.sparkSession.createDataFrame(rows, schema)
 
 
+def _chunk_table(per_bucket: DataFrame, skew: SkewPolicy) -> list[tuple]:
+    """Merge consecutive (bucket, part) counts of each hot key into chunks; bounded, so collected.
+
+    Rows are ``(key, bucket, part, chunk, offset, rows in chunk, rows in bucket)``.
+    """
+    earlier = (Window.partitionBy("_c_key").orderBy("_c_bucket", "_c_sub")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    per_chunk = Window.partitionBy("_c_key", "_h_chunk")
+    table = (per_bucket
+             .withColumn("_c_before", F.coalesce(F.sum("_c_n").over(earlier), F.lit(0)))
+             .withColumn("_h_chunk", (F.lit(1) + F.floor(F.col("_c_before") / skew.rows_per_chunk)).cast("int"))
+             .withColumn("_h_off", F.min("_c_before").over(per_chunk))
+             .withColumn("_h_n", F.sum("_c_n").over(per_chunk))
+             .select("_c_key", "_c_bucket", F.col("_c_sub").cast("int"), "_h_chunk", "_h_off", "_h_n", "_c_n"))
+    return [tuple(r) for r in table.collect()]
+
+
+def _crowded_buckets(buckets: list[tuple], skew: SkewPolicy) -> list[tuple]:
+    """Time buckets holding more than a chunk of rows, as ``(key, bucket, rows)``.
+
+    At most ``max_chunks`` of them (the largest) are cut further; larger sets leave
+    the rest whole, which is still exact.
+    """
+    crowded = [(k, b, n) for k, b, _, _, _, _, n in buckets if n > skew.rows_per_chunk]
+    return sorted(crowded, key=lambda r: -r[2])[:skew.max_chunks]
+
+
+def _with_parts(marked: DataFrame, key: str, time: str, tie: str | None, crowded: list[tuple],
+                skew: SkewPolicy) -> DataFrame:
+    """Add ``_h_sub``, the part of a crowded time bucket a row falls in.
+
+    A crowded bucket is cut at approximate quantiles of its event times. An instant
+    that takes two or more of those cuts (many rows at one time, or the rows without
+    time) is cut again at quantiles of the numeric ``tie`` column among its rows. A
+    row's part is (time cuts below its time, tie cuts below its tie value): that
+    pair never decreases along the history order, so every part is a contiguous run
+    of it. A null tie value, first in that order, is below every cut. Rows of other
+    buckets are part 0. Both cut tables are bounded: at most ``max_chunks`` buckets
+    or instants, each with fewer than ``parts`` cuts.
+    """
+    spark = marked.sparkSession
+    parts = min(skew.max_chunks, -(-max(n for _, _, n in crowded) // skew.rows_per_chunk)) * max(1, skew.fine_per_chunk)
+    if parts < 2:
+        return marked.withColumn("_h_sub", F.lit(0))
+    fractions = [i / parts for i in range(1, parts)]
+    accuracy = max(10_000, 8 * parts)
+    key_type = marked.schema[key].dataType.simpleString()
+    # Rows without time sit in bucket -1 only, where they count as one instant.
+    at = F.coalesce(_micros(time), F.lit(0))
+
+    targets = F.broadcast(spark.createDataFrame([(k, b) for k, b, _ in crowded],
+                                                f"_q_key {key_type}, _q_bucket long"))
+    time_cuts = (marked.join(targets, marked[key].eqNullSafe(targets["_q_key"])
+                             & (marked["_h_bucket"] == targets["_q_bucket"]))
+                 .groupBy("_q_key", "_q_bucket")
+                 .agg(F.percentile_approx(at, fractions, accuracy).alias("_q_cuts")))
+    time_rows = time_cuts.collect()
+    res = marked.join(F.broadcast(spark.createDataFrame(time_rows, time_cuts.schema)),
+                      marked[key].eqNullSafe(F.col("_q_key")) & (marked["_h_bucket"] == F.col("_q_bucket")),
+                      "left")
+    below_time = F.size(F.filter(F.col("_q_cuts"), lambda c: c < at))
+    sub = below_time * parts
+
+    heavy = sorted(((k, b, v, m) for k, b, cuts in time_rows
+                    for v, m in Counter(cuts or []).items() if m >= 2), key=lambda r: -r[3])
+    if tie is not None and heavy:
+        instants = F.broadcast(spark.createDataFrame(
+            [(k, b, v) for k, b, v, _ in heavy[:skew.max_chunks]],
+            f"_v_key {key_type}, _v_bucket long, _v_at long"))
+        tie_cuts = (marked.join(instants, marked[key].eqNullSafe(instants["_v_key"])
+                                & (marked["_h_bucket"] == instants["_v_bucket"]) & (at == instants["_v_at"]))
+                    .groupBy("_v_key", "_v_bucket", "_v_at")
+                    .agg(F.percentile_approx(F.col(tie), fractions, accuracy).alias("_v_cuts")))
+        tie_cuts = F.broadcast(spark.createDataFrame(tie_cuts.collect(), tie_cuts.schema))
+        res = res.join(tie_cuts, res[key].eqNullSafe(tie_cuts["_v_key"])
+                       & (res["_h_bucket"] == tie_cuts["_v_bucket"]) & (at == tie_cuts["_v_at"]), "left")
+        below_tie = F.size(F.filter(F.col("_v_cuts"), lambda c: c < F.col(tie)))
+        sub = sub + F.when(F.col("_v_cuts").isNull(), F.lit(0)).otherwise(below_tie)
+    return (res.withColumn("_h_sub", F.when(F.col("_q_cuts").isNull(), F.lit(0)).otherwise(sub).cast("int"))
+            .drop("_q_key", "_q_bucket", "_q_cuts", "_v_key", "_v_bucket", "_v_at", "_v_cuts"))
+
+
 def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAULT_TIME,
                     tie_break: Sequence[str] = DEFAULT_TIE_BREAK, value: str | None = None,
                     rows: int = 30, min_samples: int = 1, out: str = "mean_amount_30d",
@@ -160,20 +247,31 @@ def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAUL
     # max_hot_keys * max_chunks * fine_per_chunk rows: fetched once, then broadcast.
     per_bucket = (marked.where(F.col("_h_bucket").isNotNull())
                   .groupBy(F.col(key).alias("_c_key"), F.col("_h_bucket").alias("_c_bucket"))
-                  .agg(F.count(F.lit(1)).alias("_c_n")))
-    earlier = Window.partitionBy("_c_key").orderBy("_c_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = Window.partitionBy("_c_key", "_h_chunk")
-    buckets = (per_bucket
-               .withColumn("_c_before", F.coalesce(F.sum("_c_n").over(earlier), F.lit(0)))
-               .withColumn("_h_chunk", (F.lit(1) + F.floor(F.col("_c_before") / skew.rows_per_chunk)).cast("int"))
-               .withColumn("_h_off", F.min("_c_before").over(per_chunk))
-               .withColumn("_h_n", F.sum("_c_n").over(per_chunk))
-               .select("_c_key", "_c_bucket", "_h_chunk", "_h_off", "_h_n"))
-    buckets = F.broadcast(df.sparkSession.createDataFrame(buckets.collect(), buckets.schema))
+                  .agg(F.count(F.lit(1)).alias("_c_n"))
+                  .withColumn("_c_sub", F.lit(0)))
+    buckets = _chunk_table(per_bucket, skew)
+    crowded = _crowded_buckets(buckets, skew)
+    if crowded:
+        # Some time bucket holds more than a chunk of rows (a burst, or many rows at one
+        # instant): it is cut into parts that keep the history order, and chunks are
+        # merged from those parts instead.
+        tie = tie_break[0] if tie_break and isinstance(df.schema[tie_break[0]].dataType, T.NumericType) else None
+        marked = _with_parts(marked, key, time, tie, crowded, skew)
+        per_bucket = (marked.where(F.col("_h_bucket").isNotNull())
+                      .groupBy(F.col(key).alias("_c_key"), F.col("_h_bucket").alias("_c_bucket"),
+                               F.col("_h_sub").alias("_c_sub"))
+                      .agg(F.count(F.lit(1)).alias("_c_n")))
+        buckets = _chunk_table(per_bucket, skew)
+    else:
+        marked = marked.withColumn("_h_sub", F.lit(0))
+    buckets = F.broadcast(df.sparkSession.createDataFrame(
+        [r[:6] for r in buckets], "_c_key " + df.schema[key].dataType.simpleString()
+        + ", _c_bucket long, _c_sub int, _h_chunk int, _h_off long, _h_n long"))
     placed = (marked.join(buckets, marked[key].eqNullSafe(buckets["_c_key"])
-                          & (marked["_h_bucket"] == buckets["_c_bucket"]), "left")
+                          & (marked["_h_bucket"] == buckets["_c_bucket"])
+                          & (marked["_h_sub"] == buckets["_c_sub"]), "left")
               .withColumn("_h_chunk", F.coalesce(F.col("_h_chunk"), F.lit(0)))
-              .drop("_c_key", "_c_bucket", "_h_bucket"))
+              .drop("_c_key", "_c_bucket", "_c_sub", "_h_bucket", "_h_sub"))
 
     w = Window.partitionBy(key, "_h_chunk").orderBy(*order)
     local = F.row_number().over(w)

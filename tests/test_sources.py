@@ -36,28 +36,41 @@ def _parquet_bytes(table):
     return buf.getvalue()
 
 
-def test_archives_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("stream", [True, False])
+def test_archives_round_trip(spark, tmp_path, stream):
     data = _parquet_bytes(TX)
     _archive(tmp_path / "a.tar.gz", [("detail/trx/fold=0/p.parquet", data), ("detail/README", b"text")])
     _archive(tmp_path / "b.tar.gz", [("detail/trx/fold=1/deep/er/p.parquet", data),
                                     ("other/p.parquet", data)])
-    got = ingest_archives(spark, str(tmp_path))
+    got = ingest_archives(spark, str(tmp_path), stream=stream)
     assert got.count() == 4
     assert sorted(r["tx_id"] for r in got.collect()) == [1, 1, 2, 2]
 
 
-def test_unsafe_member_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("stream", [True, False])
+def test_unsafe_member_is_refused(spark, tmp_path, stream):
     # A made-up archive whose member path climbs out of the archive root.
     _archive(tmp_path / "bad.tar.gz", [("../escape.parquet", _parquet_bytes(TX))])
     with pytest.raises(Exception, match="unsafe member"):
-        ingest_archives(spark, str(tmp_path)).collect()
+        ingest_archives(spark, str(tmp_path), stream=stream).collect()
     assert not is_safe_member("/etc/passwd") and not is_safe_member("a/../../b") and is_safe_member("a/b.parquet")
 
 
-def test_corrupt_archive_names_itself(spark, tmp_path):
+@pytest.mark.parametrize("stream", [True, False])
+def test_corrupt_archive_names_itself(spark, tmp_path, stream):
     # Deliberately corrupt archive bytes, made up for the test.
     (tmp_path / "broken.tar.gz").write_bytes(b"not a gzip stream")
     with pytest.raises(Exception, match="broken.tar.gz"):
+        ingest_archives(spark, str(tmp_path), stream=stream).collect()
+
+
+def test_truncated_archive_names_itself(spark, tmp_path):
+    # A made-up archive cut off halfway, as a stopped upload would leave it.
+    _archive(tmp_path / "whole.tar.gz", [("detail/trx/fold=0/p.parquet", _parquet_bytes(TX))] * 3)
+    data = (tmp_path / "whole.tar.gz").read_bytes()
+    (tmp_path / "whole.tar.gz").unlink()
+    (tmp_path / "cut.tar.gz").write_bytes(data[: len(data) // 2])
+    with pytest.raises(Exception, match="cut.tar.gz"):
         ingest_archives(spark, str(tmp_path)).collect()
 
 

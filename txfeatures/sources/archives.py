@@ -2,11 +2,17 @@
 
 Each archive is one gzip stream, which cannot be split, so the unit of
 parallelism is the archive. Spark lists the archives with the ``binaryFile``
-source, and each task opens its archives in memory and turns every Parquet
-member below ``member_prefix`` into Arrow batches (``mapInArrow``). Nothing is
-extracted to disk. A member whose path is absolute or climbs with ``..`` is
-refused, and an archive that cannot be read fails the job with its path.
-One archive must fit in a task's memory; ``binaryFile`` also caps a file at 2 GiB.
+source (paths only), and each task streams its archives from storage and turns
+every Parquet member below ``member_prefix`` into Arrow batches
+(``mapInArrow``). A task holds one Parquet member in memory at a time, never a
+whole archive, and nothing is extracted to disk. A member whose path is
+absolute or climbs with ``..`` is refused, and an archive that cannot be read
+fails the job with its path.
+
+Streaming opens the files with pyarrow's file systems (local, S3, HDFS, GCS).
+Where only Spark's own storage settings reach the files, ``stream=False`` has
+Spark read each archive instead; then one archive must fit in a task's memory
+and ``binaryFile`` caps a file at 2 GiB.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ import tarfile
 from typing import Iterator
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -53,26 +60,43 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, mapping[type(f.dataType)]) for f in schema.fields])
 
 
-def _batches_of_archive(path: str, content: bytes, prefix: str, target: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _open_stream(path: str):
+    """A sequential reader of ``path``, with Hadoop's S3 schemes mapped to pyarrow's."""
+    for scheme in ("s3a://", "s3n://"):
+        if path.startswith(scheme):
+            path = "s3://" + path[len(scheme):]
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_stream(inner, compression=None)
+
+
+def _batches_of_archive(path: str, source, prefix: str, target: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of the wanted members of one archive, read front to back from ``source``."""
     try:
-        archive = tarfile.open(fileobj=io.BytesIO(content), mode="r:gz")
+        archive = tarfile.open(fileobj=source, mode="r|gz")
     except (tarfile.TarError, OSError, EOFError) as err:
         raise CorruptArchiveError(f"cannot read archive {path}: {err}") from err
     with archive:
-        try:
-            members = archive.getmembers()
-        except (tarfile.TarError, OSError, EOFError) as err:
-            raise CorruptArchiveError(f"cannot read archive {path}: {err}") from err
-        for member in members:
+        members = iter(archive)
+        while True:
+            try:
+                member = next(members, None)
+            except (tarfile.TarError, OSError, EOFError) as err:
+                raise CorruptArchiveError(f"cannot read archive {path}: {err}") from err
+            if member is None:
+                return
             if not is_safe_member(member.name):
                 raise UnsafeMemberError(f"archive {path} has an unsafe member path: {member.name!r}")
             if not member.isfile() or not _wanted(member.name, prefix):
                 continue
-            handle = archive.extractfile(member)
-            if handle is None:
+            try:
+                handle = archive.extractfile(member)
+                data = handle.read() if handle is not None else None
+            except (tarfile.TarError, OSError, EOFError) as err:
+                raise CorruptArchiveError(f"cannot read archive {path}: {err}") from err
+            if data is None:
                 continue
             try:
-                table = pq.read_table(io.BytesIO(handle.read()))
+                table = pq.read_table(io.BytesIO(data))
             except (pa.ArrowInvalid, OSError) as err:
                 raise CorruptArchiveError(f"archive {path}: member {member.name} is not Parquet: {err}") from err
             table = table.select(target.names).cast(target)
@@ -80,21 +104,32 @@ def _batches_of_archive(path: str, content: bytes, prefix: str, target: pa.Schem
 
 
 def ingest_archives(spark: SparkSession, paths: str | list[str], *, member_prefix: str = "detail/trx/",
-                    schema: T.StructType = TRANSACTIONS) -> DataFrame:
+                    schema: T.StructType = TRANSACTIONS, stream: bool = True) -> DataFrame:
     """All rows of the Parquet members below ``member_prefix`` in the given ``.tar.gz`` archives.
 
     ``paths`` are archive files, folders or globs. Other members are ignored.
     Output columns follow ``schema``; members must hold those columns.
+    With ``stream`` (the default) each task reads its archives from storage
+    front to back; otherwise Spark reads each whole archive into the task.
     """
     target = _arrow_schema(schema)
     prefix = member_prefix.strip("/") + "/"
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.gz")
-             .load(paths).select("path", "content"))
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.gz").load(paths)
+    # Selecting the path alone keeps binaryFile from reading the archives' bytes.
+    files = listed.select("path") if stream else listed.select("path", "content")
 
     def read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths, contents = batch.column("path"), batch.column("content")
             for i in range(batch.num_rows):
-                yield from _batches_of_archive(paths[i].as_py(), contents[i].as_py(), prefix, target)
+                path = batch.column("path")[i].as_py()
+                if stream:
+                    try:
+                        source = _open_stream(path)
+                    except (OSError, pa.ArrowException) as err:
+                        raise CorruptArchiveError(f"cannot open archive {path}: {err}") from err
+                else:
+                    source = io.BytesIO(batch.column("content")[i].as_py())
+                with source:
+                    yield from _batches_of_archive(path, source, prefix, target)
 
     return files.mapInArrow(read_archives, schema)

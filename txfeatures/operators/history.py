@@ -244,7 +244,8 @@ def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAUL
     # Rows per time bucket of each hot client. Consecutive buckets are merged into chunks
     # of about rows_per_chunk rows; each chunk knows how many of the client's rows come
     # before it (_h_off) and how many it holds (_h_n). The table has at most
-    # max_hot_keys * max_chunks * fine_per_chunk rows: fetched once, then broadcast.
+    # max_hot_keys * max_chunks * fine_per_chunk rows, plus at most 2 * max_chunks * parts
+    # for cut buckets (see _with_parts): fetched, then broadcast.
     per_bucket = (marked.where(F.col("_h_bucket").isNotNull())
                   .groupBy(F.col(key).alias("_c_key"), F.col("_h_bucket").alias("_c_bucket"))
                   .agg(F.count(F.lit(1)).alias("_c_n"))

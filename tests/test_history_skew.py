@@ -18,6 +18,8 @@ from txfeatures.sources.parquet import prepare_transactions
 PLAIN = SkewPolicy(enabled=False)
 # Tiny chunks so that the largest clients of the small tables are split many times.
 SPLIT = SkewPolicy(rows_per_chunk=40, max_hot_keys=8, max_chunks=64)
+# Two coarse time buckets per large client, so that every bucket is crowded and cut at quantiles.
+CROWDED = SkewPolicy(rows_per_chunk=40, max_hot_keys=8, max_chunks=2, fine_per_chunk=1)
 
 
 def _rows(df, cols):
@@ -25,12 +27,13 @@ def _rows(df, cols):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_split_trailing_mean_equals_plain(spark, folder):
+@pytest.mark.parametrize("policy", [SPLIT, CROWDED], ids=["split", "crowded"])
+def test_split_trailing_mean_equals_plain(spark, folder, policy):
     tx = transactions(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     cols = ["client_id", "seq", "tx_id", "amount", "mean_amount_30d"]
     for min_samples in (1, 5):
         plain = with_trailing_mean(tx, min_samples=min_samples, skew=PLAIN)
-        split = with_trailing_mean(tx, min_samples=min_samples, skew=SPLIT)
+        split = with_trailing_mean(tx, min_samples=min_samples, skew=policy)
         assert_rows_equal(_rows(split, cols), _rows(plain, cols))
 
 
@@ -99,3 +102,13 @@ def test_rows_at_one_instant_are_split_and_exact(spark, monkeypatch):
     # The second table is the one after the instant was cut: no chunk is far above the target.
     assert len(tables) == 2
     assert max(r[5] for r in tables[-1]) <= 2 * policy.rows_per_chunk
+
+
+def test_bucket_budget_goes_to_the_largest_client_first(spark):
+    tx = spark.createDataFrame([(1, 0)], "client_id long, tx_id long")
+    # Hot-key statistics (key, rows, first and last time in microseconds), made up for the test.
+    hot = [(2, 500, 0, 499), (1, 1_000, 0, 999), (3, 300, 0, 299)]
+    policy = SkewPolicy(rows_per_chunk=10, max_chunks=100, fine_per_chunk=1, max_buckets=60)
+    widths = {r["_h_key"]: r["_h_width"] for r in history._hot_table(tx, "client_id", hot, policy).collect()}
+    # Client 1 takes the whole budget (60 buckets of 17 microseconds); the others keep one bucket.
+    assert widths == {1: 17, 2: 500, 3: 300}

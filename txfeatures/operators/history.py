@@ -19,7 +19,8 @@ through a per-chunk offset table. A trailing frame that reaches back past a
 chunk's start is completed from the previous chunks' last rows in a small
 side computation; those edge rows are computed in one pass over the hot rows
 and checkpointed. The hot-key table is bounded by ``max_hot_keys`` and
-``max_chunks``, which is what allows it to be collected and broadcast.
+``max_buckets`` and the cut limits, which is what allows it to be collected
+and broadcast.
 Clients below the threshold, or beyond the bound, take the plain window. That
 is still exact, only not split.
 """
@@ -52,6 +53,11 @@ class SkewPolicy:
     fine_per_chunk: time buckets per chunk; consecutive buckets are merged into
                     chunks by their row counts, so bursty activity still gives
                     chunks of similar size.
+    max_buckets:    time buckets over all split clients together, handed out
+                    largest client first; this bounds the broadcast chunk table.
+    max_cut_buckets, max_cut_parts: at most this many crowded buckets (and
+                    crowded instants) are cut further, each into at most this
+                    many parts; this bounds the cut tables.
     enabled:        False always takes the plain one-window plan.
     known_hot:      hot keys found earlier on the same input (``find_hot_keys``),
                     reused instead of running the detection again. The hot
@@ -61,8 +67,11 @@ class SkewPolicy:
 
     rows_per_chunk: int = 2_000_000
     max_hot_keys: int = 256
-    max_chunks: int = 256
+    max_chunks: int = 16_384
     fine_per_chunk: int = 4
+    max_buckets: int = 131_072
+    max_cut_buckets: int = 256
+    max_cut_parts: int = 1_024
     enabled: bool = True
     known_hot: tuple[tuple, ...] | None = None
 
@@ -109,8 +118,11 @@ def find_hot_keys(df: DataFrame, key: str = DEFAULT_KEY, time: str = DEFAULT_TIM
 def _hot_table(df: DataFrame, key: str, hot: list[tuple], skew: SkewPolicy) -> DataFrame:
     key_type = df.schema[key].dataType
     rows = []
-    for k, n, tmin, tmax in hot:
-        buckets = max(1, min(skew.max_chunks, -(-n // skew.rows_per_chunk))) * max(1, skew.fine_per_chunk)
+    budget = skew.max_buckets
+    for k, n, tmin, tmax in sorted(hot, key=lambda r: -r[1]):
+        wanted = max(1, min(skew.max_chunks, -(-n // skew.rows_per_chunk))) * max(1, skew.fine_per_chunk)
+        buckets = max(1, min(wanted, budget))
+        budget = max(0, budget - buckets)
         if tmin is None:
             tmin, tmax = 0, 0
         width = max(1, -(-(tmax - tmin + 1) // buckets))
@@ -141,11 +153,11 @@ def _chunk_table(per_bucket: DataFrame, skew: SkewPolicy) -> list[tuple]:
 def _crowded_buckets(buckets: list[tuple], skew: SkewPolicy) -> list[tuple]:
     """Time buckets holding more than a chunk of rows, as ``(key, bucket, rows)``.
 
-    At most ``max_chunks`` of them (the largest) are cut further; larger sets leave
-    the rest whole, which is still exact.
+    At most ``max_cut_buckets`` of them (the largest) are cut further; larger sets
+    leave the rest whole, which is still exact.
     """
     crowded = [(k, b, n) for k, b, _, _, _, _, n in buckets if n > skew.rows_per_chunk]
-    return sorted(crowded, key=lambda r: -r[2])[:skew.max_chunks]
+    return sorted(crowded, key=lambda r: -r[2])[:skew.max_cut_buckets]
 
 
 def _with_parts(marked: DataFrame, key: str, time: str, tie: str | None, crowded: list[tuple],
@@ -158,11 +170,12 @@ def _with_parts(marked: DataFrame, key: str, time: str, tie: str | None, crowded
     row's part is (time cuts below its time, tie cuts below its tie value): that
     pair never decreases along the history order, so every part is a contiguous run
     of it. A null tie value, first in that order, is below every cut. Rows of other
-    buckets are part 0. Both cut tables are bounded: at most ``max_chunks`` buckets
-    or instants, each with fewer than ``parts`` cuts.
+    buckets are part 0. Both cut tables are bounded: at most ``max_cut_buckets``
+    buckets or instants, each with fewer than ``max_cut_parts`` cuts.
     """
     spark = marked.sparkSession
-    parts = min(skew.max_chunks, -(-max(n for _, _, n in crowded) // skew.rows_per_chunk)) * max(1, skew.fine_per_chunk)
+    parts = min(skew.max_cut_parts,
+                -(-max(n for _, _, n in crowded) // skew.rows_per_chunk) * max(1, skew.fine_per_chunk))
     if parts < 2:
         return marked.withColumn("_h_sub", F.lit(0))
     fractions = [i / parts for i in range(1, parts)]
@@ -188,7 +201,7 @@ def _with_parts(marked: DataFrame, key: str, time: str, tie: str | None, crowded
                     for v, m in Counter(cuts or []).items() if m >= 2), key=lambda r: -r[3])
     if tie is not None and heavy:
         instants = F.broadcast(spark.createDataFrame(
-            [(k, b, v) for k, b, v, _ in heavy[:skew.max_chunks]],
+            [(k, b, v) for k, b, v, _ in heavy[:skew.max_cut_buckets]],
             f"_v_key {key_type}, _v_bucket long, _v_at long"))
         tie_cuts = (marked.join(instants, marked[key].eqNullSafe(instants["_v_key"])
                                 & (marked["_h_bucket"] == instants["_v_bucket"]) & (at == instants["_v_at"]))
@@ -244,8 +257,8 @@ def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAUL
     # Rows per time bucket of each hot client. Consecutive buckets are merged into chunks
     # of about rows_per_chunk rows; each chunk knows how many of the client's rows come
     # before it (_h_off) and how many it holds (_h_n). The table has at most
-    # max_hot_keys * max_chunks * fine_per_chunk rows, plus at most 2 * max_chunks * parts
-    # for cut buckets (see _with_parts): fetched, then broadcast.
+    # max_buckets rows, plus at most 2 * max_cut_buckets * max_cut_parts for cut buckets
+    # (see _with_parts): fetched, then broadcast.
     per_bucket = (marked.where(F.col("_h_bucket").isNotNull())
                   .groupBy(F.col(key).alias("_c_key"), F.col("_h_bucket").alias("_c_bucket"))
                   .agg(F.count(F.lit(1)).alias("_c_n"))

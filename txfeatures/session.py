@@ -30,16 +30,19 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "txfeatures",
-                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    ``master=None`` and ``shuffle_partitions=None`` leave those to the
-    launcher (``spark-submit``) and the cluster's defaults.
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    ``shuffle_partitions=None`` leaves the shuffle width to the cluster's
+    settings, except on a ``local`` master, where it is 8.
     """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if shuffle_partitions is None and master is not None and master.startswith("local"):
+        shuffle_partitions = 8
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

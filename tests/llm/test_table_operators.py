@@ -33,13 +33,17 @@ def filled(sizes, weights, total, cap):
     return target
 
 
+def mixed(df):
+    return source_mix.mix_sources(df).select("doc_id", "mix.*").toPandas()
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     rng = random.Random(5)
     sizes = {"b": 300, "a": 40, "é": 500, "Z": 700, None: 900, "hot": 3000}
     rows = [(i, "w " * rng.randint(0, 9), s, None) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     rows += [(10_000, None, "a", None), (10_001, "", None, None), (10_002, "w", "hot", None), (10_002, "w", "hot", None)]
     df = docs(spark, rows)
-    got = source_mix.mix_sources(df).toPandas()
+    got = mixed(df)
     assert len(got) == len(rows)
     source = {r[0]: r[2] for r in rows}
     words = {s: sum((r[1] or "").count("w") for r in rows if r[2] == s) for s in sizes}
@@ -51,7 +55,7 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
         assert part.target.unique() == pytest.approx([want[s]])
         assert (part["size"] * part.copies).sum() == pytest.approx(want[s], rel=0.15)
     assert got.copies.max() <= 2
-    again = source_mix.mix_sources(df.repartition(3)).toPandas()
+    again = mixed(df.repartition(3))
     assert dict(zip(got.doc_id, got.copies)) == dict(zip(again.doc_id, again.copies))
     assert source_mix.mix_sources(df.limit(0)).count() == 0
 

@@ -14,6 +14,9 @@ from txfeatures.llm.storage import checkpointed
 
 WEIGHTS = (3.0, 1.0, 2.0)
 
+#: A table of up to this many sources (a few MB) is sent to every executor.
+BROADCAST_SOURCES = 50_000
+
 
 def word_count(text: Column) -> Column:
     """Number of words (0 for null)."""
@@ -47,27 +50,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: Sequence[float] = WEIGHTS, total_share: float = 1.5, max_repeats: float = 2.0,
                 seed: int = 7) -> DataFrame:
-    """How many copies of each document the mix takes: ``id_col, size, source_size, target, copies``.
+    """``docs`` with ``mix``, a struct of ``size, source_size, target, copies``: how often the mix takes each row.
 
     A document of a source with repetition rate r = target / source size is taken floor(r) times, plus
     once more with probability r - floor(r), drawn from a hash of its id and ``seed``: reruns agree and
     no state is shared between tasks. Null texts have size 0; a null source is a source of its own; repeated
-    rows are drawn alike; an empty table gives an empty mix; other columns are ignored.
+    rows are drawn alike; an empty table gives an empty mix. An input column named ``mix`` is replaced.
     """
-    sized = docs.select(F.col(id_col), F.col(source_col).alias("source"),
-                        word_count(F.col(text_col)).alias("size"))
-    # Two passes over the texts would count every word twice, so the counts are kept.
-    sized = checkpointed(sized)
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, total_share, max_repeats)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    size = word_count(F.col(text_col))
+    totals = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).alias("source_size"))
+    targets = checkpointed(source_targets(totals, weights, total_share, max_repeats))
+    # Few sources go to every executor, so that the texts stay where they are.
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
+    targets = targets.select(F.col("source").alias("_mix_source"), F.struct("source_size", "target").alias("_mix_goal"))
+    rate = F.when(F.col("_mix_goal.source_size") > 0, F.col("_mix_goal.target") / F.col("_mix_goal.source_size")).otherwise(F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    joined = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-    return joined.select(F.col(f"d.{id_col}"), "d.size", "t.source_size", "t.target",
-                         (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies"))
+    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    joined = docs.drop("mix").join(targets, F.col(source_col).eqNullSafe(F.col("_mix_source")))
+    return (joined.withColumn("mix", F.struct(size.alias("size"), "_mix_goal.source_size", "_mix_goal.target", copies.alias("copies")))
+            .drop("_mix_source", "_mix_goal"))
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, source target and words taken of every document."""
     mixed = mix_sources(raw_table(spark, base_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from txfeatures.jobs.common import raw_table
@@ -97,6 +98,36 @@ def shared_entries(entries: DataFrame) -> DataFrame:
             .where("hub <> last").drop("last"))
 
 
+def main_groups(hits: DataFrame, partners: DataFrame) -> DataFrame:
+    """``hub, cls`` by rare single tokens, without the groups that hold only a few tokens of a class.
+
+    Two similar classes share half of the due tokens here, or else by frequent ones. Each class may leave its
+    smallest groups while these hold less than a quarter of its due tokens: what both leave is then less
+    than what they share, so one common group remains.
+    """
+    held = (hits.groupBy("cls", "hub").agg(F.count("*").alias("held"))
+            .join(partners.select("cls", "due", "copies"), "cls").withColumn("held", F.col("held") / F.col("copies")))
+    smallest = W.partitionBy("cls").orderBy("held", "hub").rowsBetween(W.unboundedPreceding, W.currentRow)
+    return held.withColumn("left", F.sum("held").over(smallest)).where(F.col("left") >= F.col("due") / 4).select("hub", "cls")
+
+
+def of_similar_size(groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``groups`` (``hub``, ``cls``) parted by set size (``sizes``: ``cls``, ``n``), without classes left alone.
+
+    Sizes of similar sets differ by a factor of 100 / ``percent`` at most, so on a scale of such steps they
+    are at the same level or one apart. Each class joins the groups of its own level and of the next; a group
+    without a class of its own level only repeats the one below.
+    """
+    # A slightly larger step keeps rounding from moving a size by one level too many.
+    level = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.1 / percent)))
+    placed = (groups.join(sizes, "cls").withColumn("level", level)
+              .select("hub", "cls", F.explode(F.array(F.struct(F.col("level").alias("at"), F.lit(1).alias("own")),
+                                                      F.struct((F.col("level") + 1).alias("at"), F.lit(0).alias("own")))).alias("p"))
+              .select(F.xxhash64("hub", "p.at").alias("hub"), "cls", "p.own"))
+    useful = placed.groupBy("hub").agg(F.count("*").alias("members"), F.sum("own").alias("own")).where("members > 1 and own > 0")
+    return placed.join(useful.select("hub"), "hub").select("hub", "cls")
+
+
 def links_within(ids: np.ndarray, tokens: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the similar sets of one tile: each set with the least one of its group in the tile."""
     sizes = np.array([len(t) for t in tokens])
@@ -177,17 +208,18 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rare = F.col("uses") <= FREQUENT
     counted = hits.groupBy("cls").agg(F.count("*").alias("shared"), F.count_if(~rare).alias("frequent")).join(classes, "cls")
     partners = stored(counted.where(F.col("shared") >= due * F.col("copies"))
-                      .select("cls", "id", (F.col("frequent") >= due * F.col("copies")).alias("combine")), "partner-classes")
+                      .select("cls", "id", "n", "copies", due.alias("due"), (F.col("frequent") * 2 >= due * F.col("copies")).alias("combine")),
+                      "partner-classes")
 
-    by_token = hits.where(rare).join(partners, "cls", "left_semi").select("hub", "cls")
+    by_token = main_groups(hits.where(rare), partners)
     pairs = token_pairs(texts_of(texts, partners.where("combine").select("id")), size, percent)
     by_pair = pairs.join(shared_entries(pairs), "token").select("hub", "cls")
-    groups = stored(by_token.unionByName(by_pair).distinct(), "partner-groups")
+    candidates = stored(by_token.unionByName(by_pair).distinct(), "candidates")
+    groups = stored(of_similar_size(candidates, partners.select("cls", "n"), percent), "partner-groups")
 
     sets = read_sets(texts_of(texts, partners.select("id")), "id long, cls long, tokens binary",
                      lambda i, t: (i, set_class(t), t.tobytes()), size)
-    links = verified_links(groups, sets, percent)
-    components = smallest_reachable(links)
+    components = smallest_reachable(verified_links(groups, sets, percent))
     named = classes.join(components, F.col("id") == F.col("node"), "left").select("cls", F.coalesce("component", "id").alias("component"))
     return (members.join(named, "cls", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))

@@ -40,7 +40,7 @@ def settled_pattern() -> str:
 
 
 SHORT_WORD = 64
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 400_000
 
 
 def byte_alphabet() -> dict[str, int]:

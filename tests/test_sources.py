@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import io
 import tarfile
 
@@ -10,8 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from txfeatures.operators.checks import MissingColumnsError
 from txfeatures.sources.archives import ingest_archives, is_safe_member
-from txfeatures.sources.partner_feed import parse_feed, quarantined_lines, valid_lines
+from txfeatures.sources.partner_feed import parse_feed, quarantined_lines, valid_lines, write_parsed_feed
+from txfeatures.sources.parquet import load_transactions
 
 TX = pa.table({
     "tx_id": pa.array([1, 2], pa.int64()), "client_id": pa.array([10, 11], pa.int64()),
@@ -100,3 +105,49 @@ def test_partner_feed_parsing(spark):
     assert valid[2]["event_time"] == dt.datetime(2024, 1, 2, 3, 4, 5, 123456) and valid[2]["event_type"] is None
     assert valid[9]["amount"] == 3.5 and valid[9]["event_type"] == "FEE"
     assert bad == {3: "client_id", 4: "event_time", 5: "event_time", 6: "amount", 7: "client_id", 8: "amount"}
+
+
+@pytest.mark.parametrize("damage", ["header", "marker", "checksum"])
+@pytest.mark.parametrize("stream", [True, False])
+def test_every_damage_to_an_archive_is_an_error(spark, tmp_path, damage, stream):
+    """The archives are damaged on purpose."""
+    plain = io.BytesIO()
+    with tarfile.open(fileobj=plain, mode="w") as tar:
+        for k in range(3):
+            info = tarfile.TarInfo(f"detail/trx/fold=0/p{k}.parquet")
+            data = _parquet_bytes(TX)
+            info.size = len(data)
+            tar.addfile(info, io.BytesIO(data))
+    raw = bytearray(plain.getvalue())
+    second = 512 + -(-len(data) // 512) * 512
+    if damage == "header":
+        raw[second:second + 20] = b"#" * 20
+    if damage == "marker":
+        raw = raw[:second]
+    packed = bytearray(gzip.compress(bytes(raw)))
+    if damage == "checksum":
+        packed[-8] ^= 1
+    (tmp_path / "hurt.tar.gz").write_bytes(packed)
+    with pytest.raises(Exception, match="cannot read archive .*hurt.tar.gz"):
+        ingest_archives(spark, str(tmp_path), stream=stream).count()
+
+
+def test_corrected_feed_replaces_both_outcomes(spark, tmp_path):
+    schema = "source_file string, line_no long, outcome string"
+    path = str(tmp_path / "feed")
+    for outcomes in (["valid", "quarantine"], ["valid", "valid"]):
+        write_parsed_feed(spark.createDataFrame([("f", k, o) for k, o in enumerate(outcomes)], schema), path)
+    assert sorted((r.line_no, r.outcome) for r in spark.read.parquet(path).collect()) == [(0, "valid"), (1, "valid")]
+
+
+def test_folds_with_missing_and_extra_columns(spark, tmp_path):
+    tx = spark.createDataFrame([(1, 1, "2025-01-01 10:00:00", 1.0, "A")], "tx_id long, client_id long, event_time string, amount double, event_type string")
+    tx.write.parquet(str(tmp_path / "good" / "fold=0"))
+    tx.withColumn("channel", F.lit("web")).write.parquet(str(tmp_path / "good" / "fold=1" / "x"))
+    rows = load_transactions(spark, str(tmp_path / "good"), folds=True).collect()
+    assert sorted((r.channel or "") for r in rows) == ["", "web"]
+    tx.write.parquet(str(tmp_path / "bad" / "fold=0"))
+    tx.drop("amount").write.parquet(str(tmp_path / "bad" / "fold=1"))
+    tx.drop("event_type").write.parquet(str(tmp_path / "bad" / "fold=2"))
+    with pytest.raises(MissingColumnsError, match="'amount', 'event_type'"):
+        load_transactions(spark, str(tmp_path / "bad"), folds=True)

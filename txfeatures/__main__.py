@@ -11,6 +11,7 @@ Each command prints the number of feature rows it stored.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master, shuffle_partitions=None)
+    listed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     tx = load_transactions(spark, args.input, folds=args.folds)
     if args.command == "daily":
         stored = runs.daily_run(tx, args.table, args.day)
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         stored = runs.backfill_run(tx, args.table, args.first, args.last)
     else:
         log = spark.read.parquet(args.runs)
-        stored = runs.incremental_refresh(tx, log, args.table, args.log, args.as_of)
+        stored = runs.incremental_refresh(tx, log, args.table, args.log, args.as_of, listed_at=listed_at)
     print(stored.agg(F.count(F.lit(1))).first()[0])
     return 0
 

@@ -27,7 +27,7 @@ from txfeatures.plans.run_log import refresh_plan, success_rows
 from txfeatures.schema import DAILY_FEATURES, RUN_LOG
 from txfeatures.session import ensure_checkpoint_dir, work_dir
 from txfeatures.sinks.tables import write_daily_partitions
-from txfeatures.sources.parquet import read_feature_days
+from txfeatures.sources.parquet import read_feature_days, read_feature_table
 
 
 def store_days(features: DataFrame, table: str) -> DataFrame:
@@ -117,19 +117,25 @@ def bucketed_backfill(tx: DataFrame, table: str, first_day, last_day, n_buckets:
 
 
 def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str, as_of, *,
-                        run_id: int | None = None, skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                        run_id: int | None = None, listed_at: dt.datetime | None = None,
+                        skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """Bring the feature table up to date and record the written days as successful runs.
 
     Target days (see ``refresh_plan``) are finished days before ``as_of``
     that have rows and are missing or stale. Their features are computed
     with windows over the whole history, written into ``table`` (replacing
     only those days), and recorded in the run-log table at ``run_log`` as
-    SUCCESS rows. ``runs`` is the run log as read before the call. A second
-    call right after finds no targets and writes nothing. Returns the feature
-    rows of the target days.
+    SUCCESS rows. The runs known before are those of ``runs`` and of ``run_log``
+    together, so a second call right after finds no targets and writes nothing.
+    A success covers the rows loaded until ``listed_at``, the time (UTC) when the files of
+    ``tx`` were listed; by default that is the start of the call. Rows that arrive during the
+    run are left to the next one. Returns the feature rows of the target days.
     """
     require_columns(tx)
     spark = tx.sparkSession
+    listed = listed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    names = [f.name for f in RUN_LOG.fields]
+    runs = runs.select(*names).unionByName(read_feature_table(spark, run_log, RUN_LOG))
     # At most one row per calendar day, so the target list is small; fixing it
     # now keeps the later steps from re-deriving it from the updated run log.
     days = sorted(r["date"] for r in refresh_plan(tx, runs, as_of).select("date").collect())
@@ -138,10 +144,8 @@ def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str
     targets = spark.createDataFrame([(d,) for d in days], "date date")
     features = client_daily_features(tx, days[0], days[-1], skew=skew, lookback_days=RUN_LOOKBACK_DAYS)
     features = features.join(targets, "date", "left_semi").select(*[f.name for f in DAILY_FEATURES.fields])
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     written = store_days(features, table)
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rid = run_id if run_id is not None else int(finished.timestamp() * 1000)
-    log_rows = success_rows(targets, rid, "backfill", started, finished)
-    log_rows.select(*[f.name for f in RUN_LOG.fields]).write.mode("append").parquet(run_log)
+    rid = run_id if run_id is not None else int(listed.timestamp() * 1000)
+    log_rows = success_rows(targets, rid, "backfill", listed, listed)
+    log_rows.select(*names).write.mode("append").parquet(run_log)
     return written

@@ -17,9 +17,11 @@ and ``binaryFile`` caps a file at 2 GiB.
 
 from __future__ import annotations
 
+import gzip
 import io
 import posixpath
 import tarfile
+import zlib
 from typing import Iterator
 
 import pyarrow as pa
@@ -39,6 +41,21 @@ class CorruptArchiveError(RuntimeError):
     """An archive could not be read."""
 
 
+class StrictTarInfo(tarfile.TarInfo):
+    """Accepts only a valid header or the end marker; by default a damaged later header counts as the end."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(archive)
+        except (tarfile.InvalidHeaderError, tarfile.TruncatedHeaderError, tarfile.EmptyHeaderError) as err:
+            raise tarfile.SubsequentHeaderError(str(err)) from err
+
+
+#: What reading a damaged archive can raise.
+READ_ERRORS = (tarfile.TarError, OSError, EOFError, zlib.error)
+
+
 def is_safe_member(name: str) -> bool:
     """True when ``name`` stays inside the archive root."""
     if name.startswith("/") or name.startswith("\\") or (len(name) > 1 and name[1] == ":"):
@@ -60,27 +77,35 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, mapping[type(f.dataType)]) for f in schema.fields])
 
 
-def _open_stream(path: str):
-    """A sequential reader of ``path``, with Hadoop's S3 schemes mapped to pyarrow's."""
+def arrow_uri(path: str) -> str:
+    """``path`` with Hadoop's S3 schemes mapped to pyarrow's."""
     for scheme in ("s3a://", "s3n://"):
         if path.startswith(scheme):
-            path = "s3://" + path[len(scheme):]
-    filesystem, inner = pafs.FileSystem.from_uri(path)
+            return "s3://" + path[len(scheme):]
+    return path
+
+
+def _open_stream(path: str):
+    """A sequential reader of ``path``."""
+    filesystem, inner = pafs.FileSystem.from_uri(arrow_uri(path))
     return filesystem.open_input_stream(inner, compression=None)
 
 
 def _batches_of_archive(path: str, source, prefix: str, target: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Arrow batches of the wanted members of one archive, read front to back from ``source``."""
+    unpacked = gzip.GzipFile(fileobj=source)
     try:
-        archive = tarfile.open(fileobj=source, mode="r|gz")
-    except (tarfile.TarError, OSError, EOFError) as err:
+        archive = tarfile.open(fileobj=unpacked, mode="r|", tarinfo=StrictTarInfo)
+    except READ_ERRORS as err:
         raise CorruptArchiveError(f"cannot read archive {path}: {err}") from err
     with archive:
         members = iter(archive)
         while True:
             try:
                 member = next(members, None)
-            except (tarfile.TarError, OSError, EOFError) as err:
+                while member is None and unpacked.read(1 << 20):
+                    pass  # the checksum is verified at the end of the stream
+            except READ_ERRORS as err:
                 raise CorruptArchiveError(f"cannot read archive {path}: {err}") from err
             if member is None:
                 return
@@ -91,7 +116,7 @@ def _batches_of_archive(path: str, source, prefix: str, target: pa.Schema) -> It
             try:
                 handle = archive.extractfile(member)
                 data = handle.read() if handle is not None else None
-            except (tarfile.TarError, OSError, EOFError) as err:
+            except READ_ERRORS as err:
                 raise CorruptArchiveError(f"cannot read archive {path}: {err}") from err
             if data is None:
                 continue

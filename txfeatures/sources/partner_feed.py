@@ -64,8 +64,11 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 
 def write_parsed_feed(parsed: DataFrame, path: str) -> str:
-    """Store valid and quarantined lines together, one folder per outcome."""
-    (parsed.write.mode("overwrite").option("compression", "zstd")
+    """Store valid and quarantined lines together, one folder per outcome.
+
+    Both folders are replaced, also if one outcome has no lines any more.
+    """
+    (parsed.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "static")
      .partitionBy("outcome").parquet(path))
     return path
 

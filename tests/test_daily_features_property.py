@@ -14,7 +14,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_rows_equal
-from txfeatures.operators.history import SkewPolicy
 from txfeatures.plans.daily_features import client_daily_features
 from txfeatures.sources.parquet import prepare_transactions
 
@@ -66,6 +65,6 @@ def test_daily_features_match_direct_computation(spark, raw):
     rows = [(i + 1, *r) for i, r in enumerate(raw)]
     tx = prepare_transactions(spark.createDataFrame(rows, SCHEMA))
     want = expected_features(rows, FIRST, LAST)
-    for skew in (SkewPolicy(enabled=False), SkewPolicy(rows_per_chunk=15, max_hot_keys=3, max_chunks=8)):
-        got = [tuple(r) for r in client_daily_features(tx, FIRST, LAST, skew=skew).collect()]
+    for lookback_days in (None, 2):
+        got = [tuple(r) for r in client_daily_features(tx, FIRST, LAST, lookback_days=lookback_days).collect()]
         assert_rows_equal(got, want)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows_equal
 from txfeatures.operators.checks import EmptyInputError, MissingColumnsError, require_columns, require_non_empty
-from txfeatures.operators.history import SkewPolicy
+from txfeatures.operators.history import with_trailing_mean
 from txfeatures.plans.daily_features import (
     calendar_daily_features,
     client_daily_features,
@@ -19,6 +19,7 @@ from txfeatures.plans.daily_features import (
 )
 from txfeatures.plans.profiles import client_day_profile, client_history_profile
 from txfeatures.plans.row_features import rolling_mean_rows
+from txfeatures.plans.runs import backfill_run
 from txfeatures.sources.parquet import normalize_event_times, prepare_transactions
 
 SCHEMA = "tx_id long, client_id long, amount double, event_type string, event_time timestamp_ntz"
@@ -140,15 +141,17 @@ def test_reversed_range_gives_nothing(spark):
     assert client_daily_features(tx, "2025-01-02", "2025-01-01").count() == 0
 
 
-def test_split_plan_on_hand_built_hot_client(spark):
-    rows = [(1, float(i % 17) if i % 11 else None, "AB"[i % 2], ts("2025-01-01", i % 24, i % 60)
-             if i % 13 else None) for i in range(400)]
-    rows += [(2, 3.0, "A", ts("2025-01-02"))]
-    tx = make_tx(spark, rows)
-    split = SkewPolicy(rows_per_chunk=25, max_hot_keys=4, max_chunks=32)
-    cols = ["client_id", "seq", "tx_id", "mean_amount_30d"]
-    plain = collect(rolling_mean_rows(tx, skew=SkewPolicy(enabled=False)), cols)
-    assert_rows_equal(collect(rolling_mean_rows(tx, skew=split), cols), plain)
+def test_input_without_record_ids_and_with_text_clients(spark, tmp_path):
+    rows = [("C1", 4.0, "B", ts("2025-01-01")), ("C1", 2.0, "A", ts("2025-01-01")), ("C2", 5.0, "A", ts("2025-01-02")),
+            (None, 7.0, None, ts("2025-01-02"))]
+    tx = prepare_transactions(spark.createDataFrame(
+        rows, "client_id string, amount double, event_type string, event_time timestamp_ntz"))
+    stored = backfill_run(tx, str(tmp_path / "features"), "2025-01-01", "2025-01-02")
+    assert dict(stored.dtypes)["client_id"] == "string"
+    assert_rows_equal([tuple(r) for r in stored.collect()],
+                      [("C1", d("2025-01-01"), 3.0, 3.0, 3.0), ("C2", d("2025-01-02"), 5.0, 5.0, 5.0),
+                       (None, d("2025-01-02"), 7.0, 7.0, 7.0)])
+    assert [r.mean_amount_30d for r in with_trailing_mean(tx).where("client_id = 'C1'").orderBy("seq").collect()] == [2.0, 3.0]
 
 
 def test_missing_columns_are_all_named_in_order(spark):

@@ -11,9 +11,12 @@ from txfeatures.jobs import features as jf
 from txfeatures.jobs import profiles as jp
 from txfeatures.jobs import runs as jr
 from txfeatures.jobs import feeds as jd
+from txfeatures.jobs import lookups as jl
 from txfeatures.jobs import reports as jq
 
 CASES = [
+    ("features_as_of", jl.features_as_of, jl.FEATURES_AS_OF_SQL),
+    ("monthly_feature_drift", jl.monthly_feature_drift, jl.MONTHLY_FEATURE_DRIFT_SQL),
     ("load_transactions", jf.load_transactions, jf.LOAD_TRANSACTIONS_SQL),
     ("derive_event_date", jf.derive_event_date, jf.DERIVE_EVENT_DATE_SQL),
     ("filter_day", jf.filter_day, jf.FILTER_DAY_SQL),

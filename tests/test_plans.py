@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 from txfeatures.jobs.common import transactions
-from txfeatures.operators.history import SkewPolicy
 from txfeatures.plans.daily_features import client_daily_features, end_of_day_rolling_means
 
 
@@ -17,7 +16,7 @@ def plan_text(df, capsys) -> str:
 
 def test_daily_features_plan(spark, small_dir, capsys):
     tx = transactions(spark, small_dir)
-    text = plan_text(client_daily_features(tx, "2024-03-01", "2024-03-31", skew=SkewPolicy(enabled=False)), capsys)
+    text = plan_text(client_daily_features(tx, "2024-03-01", "2024-03-31"), capsys)
     assert "Python" not in text
     assert "LessThan(event_time,2024-04-01T00:00)" in text
     assert "GreaterThanOrEqual(event_time,2024-03-01T00:00)" in text
@@ -25,7 +24,7 @@ def test_daily_features_plan(spark, small_dir, capsys):
 
 def test_window_and_day_aggregate_share_one_shuffle(spark, small_dir, capsys):
     tx = transactions(spark, small_dir)
-    eod = end_of_day_rolling_means(tx, first_day="2024-03-01", last_day="2024-03-31", skew=SkewPolicy(enabled=False))
+    eod = end_of_day_rolling_means(tx, first_day="2024-03-01", last_day="2024-03-31")
     text = plan_text(eod, capsys)
     tree = text.split("\n\n")[0]
     assert len(re.findall(r"Exchange", tree)) == 1

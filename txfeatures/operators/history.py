@@ -1,225 +1,107 @@
 """Per-client history order: positions and trailing row-count windows.
 
-A client's history is its rows ordered by event time (nulls first) and then
-by tie-break columns (``tx_id`` by default). Row-based features (the trailing
-30-transaction mean, positions, end-of-day values) all follow that order.
-
-The plain plan is one window partitioned by client. That puts a client's
-whole history into one task, which fails when one client holds a large share
-of all rows. Such *hot* clients are found first with a cheap aggregation of
-the key column. Their histories are then cut into contiguous chunks (fine time
-buckets merged by their row counts, so chunks hold similar numbers of rows), so
-the window is partitioned by ``(client, chunk)`` and no task holds more than
-about ``rows_per_chunk`` rows of one client. A bucket that holds more than a
-chunk of rows is cut again at quantiles of its event times, and an instant
-holding many rows (or the rows without time) at quantiles of the first
-tie-break column, which orders rows within an instant. Only exact copies of
-one row always stay together. Positions continue across chunks
-through a per-chunk offset table. A trailing frame that reaches back past a
-chunk's start is completed from the previous chunks' last rows in a small
-side computation; those edge rows are computed in one pass over the hot rows
-and checkpointed. The hot-key table is bounded by ``max_hot_keys`` and
-``max_buckets`` and the cut limits, which is what allows it to be collected
-and broadcast.
-Clients below the threshold, or beyond the bound, take the plain window. That
-is still exact, only not split.
+A client's history is its rows ordered by event time (nulls first) and then by tie-break columns. Row-based features
+(the trailing 30-transaction mean, positions, end-of-day values) all follow that order.
+
+One plain window per client would put a client's whole history into one task. Instead, the rows are range-partitioned
+by client and history order, so that a long history is cut wherever a range ends, even between rows of one instant.
+The ranges are stored once with a running row number, which fixes every row's place for all later steps. Windows then
+run per client and range. Only the first client of a range can have earlier rows elsewhere, so what has to be carried
+over a cut (the number of earlier rows and their last values) is one row per range. That table is small at any input
+size and is broadcast. Only rows equal in client, time and tie-breaks always stay together.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from txfeatures.functions.time import epoch
-from txfeatures.session import ensure_checkpoint_dir
+from txfeatures.session import work_dir
 
 DEFAULT_KEY = "client_id"
 DEFAULT_TIME = "event_time"
-DEFAULT_TIE_BREAK: tuple[str, ...] = ("tx_id",)
-
-
-@dataclass(frozen=True)
-class SkewPolicy:
-    """When and how to split a hot client's history across tasks.
-
-    rows_per_chunk: a client with more rows is split into chunks of about this size.
-    max_hot_keys:   at most this many clients are split (the largest first).
-    max_chunks:     at most this many chunks per split client.
-    fine_per_chunk: time buckets per chunk; consecutive buckets are merged into
-                    chunks by their row counts, so bursty activity still gives
-                    chunks of similar size.
-    max_buckets:    time buckets over all split clients together, handed out
-                    largest client first; this bounds the broadcast chunk table.
-    max_cut_buckets, max_cut_parts: at most this many crowded buckets (and
-                    crowded instants) are cut further, each into at most this
-                    many parts; this bounds the cut tables.
-    enabled:        False always takes the plain one-window plan.
-    known_hot:      hot keys found earlier on the same input (``find_hot_keys``),
-                    reused instead of running the detection again. The hot
-                    list only decides how work is split, never the result, so
-                    a stale list costs speed, not correctness.
-    """
+#: Orders rows of one instant; a source without record ids uses the second form.
+RECORD_ID = ("tx_id",)
+NO_RECORD_ID = ("amount", "event_type")
 
-    rows_per_chunk: int = 2_000_000
-    max_hot_keys: int = 256
-    max_chunks: int = 16_384
-    fine_per_chunk: int = 4
-    max_buckets: int = 131_072
-    max_cut_buckets: int = 256
-    max_cut_parts: int = 1_024
-    enabled: bool = True
-    known_hot: tuple[tuple, ...] | None = None
+#: ``monotonically_increasing_id`` keeps the partition number above this bit and the row number below it.
+_RANGE_BITS = 33
 
 
-DEFAULT_SKEW = SkewPolicy()
+def tie_columns(df: DataFrame, tie_break: Sequence[str] | None = None) -> tuple[str, ...]:
+    """The columns that order rows of one instant: those given, else ``tx_id``, else amount and event type."""
+    if tie_break is not None:
+        return tuple(tie_break)
+    if set(RECORD_ID) <= set(df.columns):
+        return RECORD_ID
+    return tuple(c for c in NO_RECORD_ID if c in df.columns)
 
 
-def history_order(time: str = DEFAULT_TIME,
-                  tie_break: Sequence[str] = DEFAULT_TIE_BREAK) -> list[Column]:
+def history_order(time: str = DEFAULT_TIME, tie_break: Sequence[str] = RECORD_ID) -> list[Column]:
     """Sort expressions of the history order: time ascending nulls first, then tie-breaks."""
     return [F.col(time).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_break]
 
 
-def _micros(time: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", epoch(), F.col(time))
-
-
-def find_hot_keys(df: DataFrame, key: str = DEFAULT_KEY, time: str = DEFAULT_TIME,
-                  skew: SkewPolicy = DEFAULT_SKEW) -> list[tuple]:
-    """Clients whose histories must be split, with their time span.
-
-    Returns at most ``skew.max_hot_keys`` tuples ``(key, n_rows, t_min, t_max)``,
-    largest first; times are microseconds. This runs one aggregation over the
-    key and time columns, which partial aggregation keeps cheap even for a hot
-    key. The result is bounded, so collecting it is safe. When the whole input
-    has no more than ``rows_per_chunk`` rows no key can be hot; a limited
-    count finds that out without reading past that many rows.
-    """
-    if not skew.enabled:
-        return []
-    if skew.known_hot is not None:
-        return list(skew.known_hot)
-    if df.select(key).limit(skew.rows_per_chunk + 1).count() <= skew.rows_per_chunk:
-        return []
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("n"), F.min(_micros(time)).alias("tmin"),
-                  F.max(_micros(time)).alias("tmax"))
-             .where(F.col("n") > F.lit(skew.rows_per_chunk))
-             .orderBy(F.col("n").desc())
-             .limit(skew.max_hot_keys))
-    return [tuple(r) for r in stats.collect()]
-
-
-def _hot_table(df: DataFrame, key: str, hot: list[tuple], skew: SkewPolicy) -> DataFrame:
-    key_type = df.schema[key].dataType
-    rows = []
-    budget = skew.max_buckets
-    for k, n, tmin, tmax in sorted(hot, key=lambda r: -r[1]):
-        wanted = max(1, min(skew.max_chunks, -(-n // skew.rows_per_chunk))) * max(1, skew.fine_per_chunk)
-        buckets = max(1, min(wanted, budget))
-        budget = max(0, budget - buckets)
-        if tmin is None:
-            tmin, tmax = 0, 0
-        width = max(1, -(-(tmax - tmin + 1) // buckets))
-        rows.append((k, tmin, width))
-    schema = T.StructType([T.StructField("_h_key", key_type),
-                           T.StructField("_h_tmin", T.LongType()),
-                           T.StructField("_h_width", T.LongType())])
-    return df.sparkSession.createDataFrame(rows, schema)
-
-
-def _chunk_table(per_bucket: DataFrame, skew: SkewPolicy) -> list[tuple]:
-    """Merge consecutive (bucket, part) counts of each hot key into chunks; bounded, so collected.
-
-    Rows are ``(key, bucket, part, chunk, offset, rows in chunk, rows in bucket)``.
-    """
-    earlier = (Window.partitionBy("_c_key").orderBy("_c_bucket", "_c_sub")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    per_chunk = Window.partitionBy("_c_key", "_h_chunk")
-    table = (per_bucket
-             .withColumn("_c_before", F.coalesce(F.sum("_c_n").over(earlier), F.lit(0)))
-             .withColumn("_h_chunk", (F.lit(1) + F.floor(F.col("_c_before") / skew.rows_per_chunk)).cast("int"))
-             .withColumn("_h_off", F.min("_c_before").over(per_chunk))
-             .withColumn("_h_n", F.sum("_c_n").over(per_chunk))
-             .select("_c_key", "_c_bucket", F.col("_c_sub").cast("int"), "_h_chunk", "_h_off", "_h_n", "_c_n"))
-    return [tuple(r) for r in table.collect()]
-
-
-def _crowded_buckets(buckets: list[tuple], skew: SkewPolicy) -> list[tuple]:
-    """Time buckets holding more than a chunk of rows, as ``(key, bucket, rows)``.
-
-    At most ``max_cut_buckets`` of them (the largest) are cut further; larger sets
-    leave the rest whole, which is still exact.
-    """
-    crowded = [(k, b, n) for k, b, _, _, _, _, n in buckets if n > skew.rows_per_chunk]
-    return sorted(crowded, key=lambda r: -r[2])[:skew.max_cut_buckets]
+def store_in_order(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Store ``df`` in ranges of ``key`` and ``order``; ``_h_id`` numbers the rows in that order, ``_h_range`` the ranges."""
+    spark = df.sparkSession
+    by = [F.col(key).asc_nulls_first(), *order]
+    path = work_dir(spark, "history")
+    (df.repartitionByRange(*by).sortWithinPartitions(*by)
+     .withColumn("_h_id", F.monotonically_increasing_id())
+     .write.parquet(path))
+    schema = df.withColumn("_h_id", F.lit(0).cast("long")).schema
+    return spark.read.schema(schema).parquet(path).withColumn("_h_range", F.shiftright("_h_id", _RANGE_BITS))
 
 
-def _with_parts(marked: DataFrame, key: str, time: str, tie: str | None, crowded: list[tuple],
-                skew: SkewPolicy) -> DataFrame:
-    """Add ``_h_sub``, the part of a crowded time bucket a row falls in.
+def carried_over(placed: DataFrame, key: str, value: str | None, before: int) -> DataFrame:
+    """What the first client of each range has in earlier ranges: one row per range at most.
 
-    A crowded bucket is cut at approximate quantiles of its event times. An instant
-    that takes two or more of those cuts (many rows at one time, or the rows without
-    time) is cut again at quantiles of the numeric ``tie`` column among its rows. A
-    row's part is (time cuts below its time, tie cuts below its tie value): that
-    pair never decreases along the history order, so every part is a contiguous run
-    of it. A null tie value, first in that order, is below every cut. Rows of other
-    buckets are part 0. Both cut tables are bounded: at most ``max_cut_buckets``
-    buckets or instants, each with fewer than ``max_cut_parts`` cuts.
+    Columns: ``_c_range``, ``_c_key``, ``_c_rows`` (number of earlier rows) and ``_c_values`` (the last ``before``
+    values among them, in history order; empty without ``value``).
     """
-    spark = marked.sparkSession
-    parts = min(skew.max_cut_parts,
-                -(-max(n for _, _, n in crowded) // skew.rows_per_chunk) * max(1, skew.fine_per_chunk))
-    if parts < 2:
-        return marked.withColumn("_h_sub", F.lit(0))
-    fractions = [i / parts for i in range(1, parts)]
-    accuracy = max(10_000, 8 * parts)
-    key_type = marked.schema[key].dataType.simpleString()
-    # Rows without time sit in bucket -1 only, where they count as one instant.
-    at = F.coalesce(_micros(time), F.lit(0))
-
-    targets = F.broadcast(spark.createDataFrame([(k, b) for k, b, _ in crowded],
-                                                f"_q_key {key_type}, _q_bucket long"))
-    time_cuts = (marked.join(targets, marked[key].eqNullSafe(targets["_q_key"])
-                             & (marked["_h_bucket"] == targets["_q_bucket"]))
-                 .groupBy("_q_key", "_q_bucket")
-                 .agg(F.percentile_approx(at, fractions, accuracy).alias("_q_cuts")))
-    time_rows = time_cuts.collect()
-    res = marked.join(F.broadcast(spark.createDataFrame(time_rows, time_cuts.schema)),
-                      marked[key].eqNullSafe(F.col("_q_key")) & (marked["_h_bucket"] == F.col("_q_bucket")),
-                      "left")
-    below_time = F.size(F.filter(F.col("_q_cuts"), lambda c: c < at))
-    sub = below_time * parts
-
-    heavy = sorted(((k, b, v, m) for k, b, cuts in time_rows
-                    for v, m in Counter(cuts or []).items() if m >= 2), key=lambda r: -r[3])
-    if tie is not None and heavy:
-        instants = F.broadcast(spark.createDataFrame(
-            [(k, b, v) for k, b, v, _ in heavy[:skew.max_cut_buckets]],
-            f"_v_key {key_type}, _v_bucket long, _v_at long"))
-        tie_cuts = (marked.join(instants, marked[key].eqNullSafe(instants["_v_key"])
-                                & (marked["_h_bucket"] == instants["_v_bucket"]) & (at == instants["_v_at"]))
-                    .groupBy("_v_key", "_v_bucket", "_v_at")
-                    .agg(F.percentile_approx(F.col(tie), fractions, accuracy).alias("_v_cuts")))
-        tie_cuts = F.broadcast(spark.createDataFrame(tie_cuts.collect(), tie_cuts.schema))
-        res = res.join(tie_cuts, res[key].eqNullSafe(tie_cuts["_v_key"])
-                       & (res["_h_bucket"] == tie_cuts["_v_bucket"]) & (at == tie_cuts["_v_at"]), "left")
-        below_tie = F.size(F.filter(F.col("_v_cuts"), lambda c: c < F.col(tie)))
-        sub = sub + F.when(F.col("_v_cuts").isNull(), F.lit(0)).otherwise(below_tie)
-    return (res.withColumn("_h_sub", F.when(F.col("_q_cuts").isNull(), F.lit(0)).otherwise(sub).cast("int"))
-            .drop("_q_key", "_q_bucket", "_q_cuts", "_v_key", "_v_bucket", "_v_at", "_v_cuts"))
+    # The greatest (key, -id) is the first row of the range's last client.
+    ends = (placed.groupBy("_h_range")
+            .agg(F.min(F.struct(key)).alias("first"), F.max(F.struct(key, (-F.col("_h_id")).alias("from"))).alias("last"),
+                 F.max("_h_id").alias("last_id"))
+            .select(F.col("_h_range").alias("range"), F.col("first")[key].alias("first_key"),
+                    F.col("last")[key].alias("last_key"), (-F.col("last")["from"]).alias("from_id"), "last_id"))
+    gives = ends.select(F.col("last_key").alias("_c_key"), F.col("range").alias("_c_range"), F.lit(1).alias("gives"),
+                        (F.col("last_id") - F.col("from_id") + 1).alias("n"))
+    wants = ends.select(F.col("first_key").alias("_c_key"), F.col("range").alias("_c_range"), F.lit(0).alias("gives"),
+                        F.lit(0).cast("long").alias("n"))
+    if value is None or before == 0:
+        values = F.array().cast("array<double>")
+        steps = gives.withColumn("values", values).unionByName(wants.withColumn("values", values))
+    else:
+        near = F.broadcast(ends.select("range", "from_id", "last_id"))
+        tails = (placed.join(near, placed["_h_range"] == near["range"])
+                 .where((F.col("_h_id") >= F.col("from_id")) & (F.col("_h_id") > F.col("last_id") - before))
+                 .groupBy("range").agg(F.sort_array(F.collect_list(F.struct("_h_id", F.col(value).alias("v")))).alias("t"))
+                 .select(F.col("range").alias("_c_range"), F.col("t")["v"].alias("values")))
+        wants = wants.withColumn("values", F.slice(F.array(F.lit(None).cast(placed.schema[value].dataType)), 1, 0))
+        steps = gives.join(tails, "_c_range").unionByName(wants)
+    along = Window.partitionBy("_c_key").orderBy("_c_range", "gives")
+    # Every second step at most is a range that gives at least one value.
+    recent = F.flatten(F.collect_list("values").over(along.rowsBetween(-2 * max(before, 1), -1)))
+    return (steps.withColumn("_c_rows", F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("recent", recent)
+            .where((F.col("gives") == 0) & (F.col("_c_rows") > 0))
+            .select("_c_range", "_c_key", "_c_rows", _last("recent", F.lit(before)).alias("_c_values")))
+
+
+def _last(values: str, n: Column) -> Column:
+    """The last ``n`` elements of an array, or all if it has fewer."""
+    size = F.size(values)
+    return F.slice(values, F.greatest(size - n, F.lit(0)) + 1, F.greatest(n, F.lit(0)))
 
 
 def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAULT_TIME,
-                    tie_break: Sequence[str] = DEFAULT_TIE_BREAK, value: str | None = None,
+                    tie_break: Sequence[str] | None = None, value: str | None = None,
                     rows: int = 30, min_samples: int = 1, out: str = "mean_amount_30d",
-                    seq: str = "seq", skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                    seq: str = "seq") -> DataFrame:
     """Add each row's 1-based position ``seq`` in its key's history.
 
     With ``value`` set, also add ``out``: the mean of the non-null values among
@@ -228,125 +110,40 @@ def history_windows(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAUL
     ``min_samples`` values (at least one) are present.
 
     Rows with equal key, time and tie-breaks (exact copies) take adjacent
-    positions. A null key is one client.
+    positions. A null key is one client. The call stores the columns of ``df``
+    below the checkpoint folder, so pass only those that are needed.
     """
     if rows < 1:
         raise ValueError("rows must be at least 1")
-    need = max(1, min_samples)
-    order = history_order(time, tie_break)
-    hot = find_hot_keys(df, key, time, skew)
-
-    if not hot:
-        w = Window.partitionBy(key).orderBy(*order)
-        res = df.withColumn(seq, F.row_number().over(w).cast("long"))
-        if value is not None:
-            frame = w.rowsBetween(-(rows - 1), 0)
-            s, c = F.sum(value).over(frame), F.count(value).over(frame)
-            res = res.withColumn(out, F.when(c >= need, s / c))
-        return res
-
-    hot_df = F.broadcast(_hot_table(df, key, hot, skew))
-    bucket = (F.when(F.col("_h_width").isNull(), F.lit(None))
-              .when(F.col(time).isNull(), F.lit(-1))
-              .otherwise(F.floor((_micros(time) - F.col("_h_tmin")) / F.col("_h_width")))
-              .cast("long"))
-    marked = (df.join(hot_df, df[key].eqNullSafe(hot_df["_h_key"]), "left")
-              .withColumn("_h_bucket", bucket)
-              .drop("_h_key", "_h_tmin", "_h_width"))
-
-    # Rows per time bucket of each hot client. Consecutive buckets are merged into chunks
-    # of about rows_per_chunk rows; each chunk knows how many of the client's rows come
-    # before it (_h_off) and how many it holds (_h_n). The table has at most
-    # max_buckets rows, plus at most 2 * max_cut_buckets * max_cut_parts for cut buckets
-    # (see _with_parts): fetched, then broadcast.
-    per_bucket = (marked.where(F.col("_h_bucket").isNotNull())
-                  .groupBy(F.col(key).alias("_c_key"), F.col("_h_bucket").alias("_c_bucket"))
-                  .agg(F.count(F.lit(1)).alias("_c_n"))
-                  .withColumn("_c_sub", F.lit(0)))
-    buckets = _chunk_table(per_bucket, skew)
-    crowded = _crowded_buckets(buckets, skew)
-    if crowded:
-        # Some time bucket holds more than a chunk of rows (a burst, or many rows at one
-        # instant): it is cut into parts that keep the history order, and chunks are
-        # merged from those parts instead.
-        tie = tie_break[0] if tie_break and isinstance(df.schema[tie_break[0]].dataType, T.NumericType) else None
-        marked = _with_parts(marked, key, time, tie, crowded, skew)
-        per_bucket = (marked.where(F.col("_h_bucket").isNotNull())
-                      .groupBy(F.col(key).alias("_c_key"), F.col("_h_bucket").alias("_c_bucket"),
-                               F.col("_h_sub").alias("_c_sub"))
-                      .agg(F.count(F.lit(1)).alias("_c_n")))
-        buckets = _chunk_table(per_bucket, skew)
-    else:
-        marked = marked.withColumn("_h_sub", F.lit(0))
-    buckets = F.broadcast(df.sparkSession.createDataFrame(
-        [r[:6] for r in buckets], "_c_key " + df.schema[key].dataType.simpleString()
-        + ", _c_bucket long, _c_sub int, _h_chunk int, _h_off long, _h_n long"))
-    placed = (marked.join(buckets, marked[key].eqNullSafe(buckets["_c_key"])
-                          & (marked["_h_bucket"] == buckets["_c_bucket"])
-                          & (marked["_h_sub"] == buckets["_c_sub"]), "left")
-              .withColumn("_h_chunk", F.coalesce(F.col("_h_chunk"), F.lit(0)))
-              .drop("_c_key", "_c_bucket", "_c_sub", "_h_bucket", "_h_sub"))
-
-    w = Window.partitionBy(key, "_h_chunk").orderBy(*order)
-    local = F.row_number().over(w)
-    windowed = (placed.withColumn("_h_rn", local)
-                .withColumn(seq, (F.col("_h_rn") + F.coalesce(F.col("_h_off"), F.lit(0))).cast("long")))
-    if value is None:
-        return windowed.drop("_h_chunk", "_h_n", "_h_off", "_h_rn")
-
-    frame = w.rowsBetween(-(rows - 1), 0)
-    windowed = (windowed.withColumn("_h_sum", F.sum(value).over(frame))
-                .withColumn("_h_cnt", F.count(value).over(frame)))
-    is_head = (F.col("_h_chunk") > 0) & (F.col("_h_off") > 0) & (F.col("_h_rn") < rows)
-    finish = ["_h_chunk", "_h_n", "_h_off", "_h_rn", "_h_sum", "_h_cnt"]
-
-    body = (windowed.where(~is_head | (F.lit(rows) == 1))
-            .withColumn(out, F.when(F.col("_h_cnt") >= need, F.col("_h_sum") / F.col("_h_cnt")))
-            .drop(*finish))
-    if rows == 1:
-        return body
-
-    # Hot chunks only: the first rows - 1 rows (heads) need the previous chunks' last rows
-    # (tails). Both come from one pass over the hot rows, kept in the checkpoint folder
-    # (at most 2 * (rows - 1) rows per hot chunk), so the hot window is not recomputed.
-    is_tail = F.col("_h_rn") > F.col("_h_n") - (rows - 1)
-    ensure_checkpoint_dir(df.sparkSession)
-    edges = (windowed.where(F.col("_h_chunk") > 0)
-             .withColumn("_h_is_head", is_head).withColumn("_h_is_tail", is_tail)
-             .where(F.col("_h_is_head") | F.col("_h_is_tail"))
-             .checkpoint(eager=True))
-    heads = edges.where(F.col("_h_is_head")).drop("_h_is_head", "_h_is_tail")
-    tails = (edges.where(F.col("_h_is_tail"))
-             .select(F.col(key).alias("_t_key"), F.col(seq).alias("_t_seq"), F.col(value).alias("_t_val"))
-             .withColumn("_t_target", F.explode(F.sequence(F.col("_t_seq") + 1,
-                                                           F.col("_t_seq") + (rows - 1)))))
-    head_keys = heads.select(F.col(key).alias("_k_key"), F.col(seq).alias("_k_seq"),
-                             F.col("_h_off").alias("_k_off"))
-    halo = (tails.join(head_keys, tails["_t_key"].eqNullSafe(head_keys["_k_key"])
-                       & (tails["_t_target"] == head_keys["_k_seq"]))
-            .where(F.col("_t_seq") <= F.col("_k_off"))
-            .groupBy("_k_key", "_k_seq")
-            .agg(F.sum("_t_val").alias("_k_sum"), F.count("_t_val").alias("_k_cnt")))
-    total_cnt = F.col("_h_cnt") + F.coalesce(F.col("_k_cnt"), F.lit(0))
-    total_sum = F.when(total_cnt > 0, F.coalesce(F.col("_h_sum"), F.lit(0.0))
-                       + F.coalesce(F.col("_k_sum"), F.lit(0.0)))
-    patched = (heads.join(halo, heads[key].eqNullSafe(halo["_k_key"]) & (heads[seq] == halo["_k_seq"]), "left")
-               .withColumn(out, F.when(total_cnt >= need, total_sum / total_cnt))
-               .drop("_k_key", "_k_seq", "_k_sum", "_k_cnt", *finish))
-    return body.unionByName(patched)
+    placed = store_in_order(df, key, history_order(time, tie_columns(df, tie_break)))
+    carried = F.broadcast(carried_over(placed, key, value, rows - 1))
+    w = Window.partitionBy(key, "_h_range").orderBy("_h_id")
+    res = placed.withColumn("_h_rn", F.row_number().over(w))
+    if value is not None:
+        frame = w.rowsBetween(-(rows - 1), 0)
+        res = res.withColumn("_h_sum", F.sum(value).over(frame)).withColumn("_h_cnt", F.count(value).over(frame))
+    res = res.join(carried, (res["_h_range"] == carried["_c_range"]) & res[key].eqNullSafe(carried["_c_key"]), "left")
+    res = res.withColumn(seq, F.col("_h_rn") + F.coalesce("_c_rows", F.lit(0).cast("long")))
+    if value is not None:
+        # The first rows after a cut also see the last values before it.
+        earlier = F.filter(_last("_c_values", rows - F.col("_h_rn")), lambda v: v.isNotNull())
+        cut = F.col("_c_rows").isNotNull() & (F.col("_h_rn") < rows)
+        total = F.coalesce(F.col("_h_sum").cast("double"), F.lit(0.0)) + F.when(
+            cut, F.aggregate(earlier, F.lit(0.0), lambda a, v: a + v)).otherwise(0.0)
+        count = F.col("_h_cnt") + F.when(cut, F.size(earlier)).otherwise(0)
+        res = res.withColumn(out, F.when(count >= max(1, min_samples), total / count))
+    return res.select(*df.columns, seq, *([out] if value is not None else []))
 
 
 def with_history_position(df: DataFrame, *, key: str = DEFAULT_KEY, time: str = DEFAULT_TIME,
-                          tie_break: Sequence[str] = DEFAULT_TIE_BREAK, seq: str = "seq",
-                          skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                          tie_break: Sequence[str] | None = None, seq: str = "seq") -> DataFrame:
     """Number each key's rows 1, 2, ... in history order (see ``history_windows``)."""
-    return history_windows(df, key=key, time=time, tie_break=tie_break, seq=seq, skew=skew)
+    return history_windows(df, key=key, time=time, tie_break=tie_break, seq=seq)
 
 
 def with_trailing_mean(df: DataFrame, *, value: str = "amount", rows: int = 30, min_samples: int = 1,
                        out: str = "mean_amount_30d", key: str = DEFAULT_KEY, time: str = DEFAULT_TIME,
-                       tie_break: Sequence[str] = DEFAULT_TIE_BREAK, seq: str = "seq",
-                       skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                       tie_break: Sequence[str] | None = None, seq: str = "seq") -> DataFrame:
     """Add ``seq`` and the trailing ``rows``-row mean of ``value`` (see ``history_windows``)."""
     return history_windows(df, key=key, time=time, tie_break=tie_break, value=value, rows=rows,
-                           min_samples=min_samples, out=out, seq=seq, skew=skew)
+                           min_samples=min_samples, out=out, seq=seq)

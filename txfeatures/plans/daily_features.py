@@ -15,10 +15,9 @@ data arrives; ``point_in_time_daily_features`` is the variant without that
 leak.
 
 Plan shape: the trailing mean is the one window over raw rows (partitioned by
-client, or by client and chunk for hot clients, see ``operators.history``).
-The event-type part is two aggregations (per client and type over the whole
-history, and per client, day and type within the range) joined on their
-aggregated keys. Day filters are on ``event_time`` and reach the Parquet scan.
+client and range of its history, see ``operators.history``). The event-type
+part is one aggregation per client, type and day. Both halves meet in a last
+aggregation per client and day.
 """
 
 from __future__ import annotations
@@ -30,20 +29,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfeatures.functions.time import as_date, day_start
-from txfeatures.operators.aggregates import (
-    client_event_type_means,
-    join_null_safe,
-    weighted_event_type_baseline,
-)
+from txfeatures.operators.aggregates import client_event_type_means, join_null_safe, weighted_event_type_baseline
 from txfeatures.operators.filters import filter_date_range
-from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, with_trailing_mean
+from txfeatures.operators.history import tie_columns, with_trailing_mean
 from txfeatures.schema import FEATURE_COLUMNS
 
 _HISTORY_COLS = ("client_id", "event_time", "amount", "date")
 
 
-def _history_input(tx: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    cols = list(dict.fromkeys([*_HISTORY_COLS, *tie_break]))
+def _history_input(tx: DataFrame, tie_break: Sequence[str] | None) -> DataFrame:
+    cols = list(dict.fromkeys([*_HISTORY_COLS, *tie_columns(tx, tie_break)]))
     return tx.select(*cols)
 
 
@@ -53,52 +48,30 @@ def _until_end_of(tx: DataFrame, last_day) -> DataFrame:
     return tx.where(F.col("event_time").isNull() | (F.col("event_time") < end))
 
 
-# Largest set of clients whose older history a bounded-lookback run fetches through a broadcast.
-MAX_THIN_CLIENTS = 1_000_000
-# Below this many rows of history the full sort is cheap, and the lookback is not tried.
-MIN_ROWS_FOR_LOOKBACK = 20_000_000
-# The lookback pays off only when most active clients are covered by it.
-MAX_THIN_SHARE = 0.5
-
-
 def bounded_history(hist: DataFrame, first_day, lookback_days: int, window_rows: int = 30) -> DataFrame:
     """The rows a trailing window needs for days from ``first_day`` on, without all history.
 
     Every row from ``first_day - lookback_days`` on is kept. A client with at
     least ``window_rows - 1`` rows in the lookback before ``first_day`` needs
     nothing older, since its trailing frames never reach past them. Older rows
-    (and rows without a time, which sort first) are added only for the other,
-    thin, clients that have rows from ``first_day`` on.
-
-    The bounded read is used only when it pays: the history has more than
-    ``MIN_ROWS_FOR_LOOKBACK`` rows (a limited count), and one aggregation shows
-    that thin clients are at most ``MAX_THIN_SHARE`` of the active clients and
-    at most ``MAX_THIN_CLIENTS``, the bound for broadcasting them. Otherwise
-    all history is returned. Both give the same result.
+    (and rows without a time, which sort first) are added only for the other
+    clients that have rows from ``first_day`` on. The features are the same as
+    over all history; positions in the history are not.
     """
-    if hist.select("client_id").limit(MIN_ROWS_FOR_LOOKBACK + 1).count() <= MIN_ROWS_FOR_LOOKBACK:
-        return hist
     first = as_date(first_day)
     t = F.col("event_time")
     lo, start = day_start(first - dt.timedelta(days=lookback_days)), day_start(first)
-    lead = (hist.where((t >= lo) & (t < start)).groupBy("client_id")
-            .agg(F.count(F.lit(1)).alias("_lead")))
-    active = hist.where(t >= start).select("client_id").distinct()
-    marked = (join_null_safe(active, lead, ["client_id"], "left")
-              .withColumn("_is_thin", F.coalesce(F.col("_lead"), F.lit(0)) < window_rows - 1))
-    counts = marked.agg(F.count(F.lit(1)).alias("active"),
-                        F.count(F.when(F.col("_is_thin"), True)).alias("thin")).first()
-    if counts["thin"] > MAX_THIN_CLIENTS or counts["thin"] > MAX_THIN_SHARE * counts["active"]:
-        return hist
-    thin = marked.where(F.col("_is_thin")).select(F.col("client_id").alias("_thin"))
+    recent = hist.where(t >= lo)
+    thin = (recent.groupBy("client_id")
+            .agg(F.count_if(t < start).alias("_lead"), F.count_if(t >= start).alias("_active"))
+            .where((F.col("_active") > 0) & (F.col("_lead") < window_rows - 1))
+            .select(F.col("client_id").alias("_thin")))
     old = hist.where(t.isNull() | (t < lo))
-    old_of_thin = old.join(F.broadcast(thin), old["client_id"].eqNullSafe(thin["_thin"]), "left_semi")
-    return hist.where(t >= lo).unionByName(old_of_thin)
+    return recent.unionByName(old.join(thin, old["client_id"].eqNullSafe(thin["_thin"]), "left_semi"))
 
 
 def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, window_rows: int = 30,
-                             tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
-                             skew: SkewPolicy = DEFAULT_SKEW, drop_null_time: bool = False,
+                             tie_break: Sequence[str] | None = None, drop_null_time: bool = False,
                              lookback_days: int | None = None) -> DataFrame:
     """Per client and day: the day's mean amount and the trailing mean after its last row.
 
@@ -108,6 +81,7 @@ def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, wi
     output row. With ``lookback_days`` and a range, the window runs over
     ``bounded_history`` instead of all history; the result is the same.
     """
+    tie_break = tie_columns(tx, tie_break)
     hist = _history_input(tx, tie_break)
     if drop_null_time:
         hist = hist.where(F.col("event_time").isNotNull())
@@ -115,7 +89,7 @@ def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, wi
         hist = _until_end_of(hist, last_day)
     if lookback_days is not None and first_day is not None:
         hist = bounded_history(hist, first_day, lookback_days, window_rows)
-    rolled = with_trailing_mean(hist, rows=window_rows, tie_break=tie_break, skew=skew)
+    rolled = with_trailing_mean(hist, rows=window_rows, tie_break=tie_break)
     if first_day is not None:
         rolled = filter_date_range(rolled, first_day, last_day)
     else:
@@ -125,9 +99,31 @@ def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, wi
                  F.max_by("mean_amount_30d", "seq").alias("mean_amount_30d")))
 
 
+def event_type_baseline(tx: DataFrame, first_day, last_day) -> DataFrame:
+    """Per client and day in the range, the mean over its rows of their whole-history type mean.
+
+    One aggregation per client, type and day serves both the type means and the
+    number of rows each type has on a day, so the input is read once.
+    """
+    daily = (tx.groupBy("client_id", "event_type", "date")
+             .agg(F.sum("amount").alias("_s"), F.count("amount").alias("_c"), F.count(F.lit(1)).alias("_n")))
+    whole = Window.partitionBy("client_id", "event_type")
+    total = F.sum("_c").over(whole)
+    typed = (daily.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
+             .where(F.col("date").between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))))
+    weight = F.when(F.col("_tm").isNotNull(), F.col("_n"))
+    return (typed.groupBy("client_id", "date")
+            .agg((F.sum(F.col("_n") * F.col("_tm")) / F.sum(weight)).alias("mean_amount_by_event")))
+
+
+def _side_by_side(eod: DataFrame, by_event: DataFrame) -> DataFrame:
+    """Both halves of the daily features in one row per client and day; either may be null, clients too."""
+    return (eod.unionByName(by_event, allowMissingColumns=True).groupBy("client_id", "date")
+            .agg(*[F.max(c).alias(c) for c in FEATURE_COLUMNS[2:]]))
+
+
 def client_daily_features(tx: DataFrame, first_day, last_day, *, window_rows: int = 30,
-                          tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
-                          skew: SkewPolicy = DEFAULT_SKEW, lookback_days: int | None = None) -> DataFrame:
+                          tie_break: Sequence[str] | None = None, lookback_days: int | None = None) -> DataFrame:
     """Three mean-amount features per client and active day in ``[first_day, last_day]``.
 
     ``tx`` is a prepared transaction table (``prepare_transactions``). Columns:
@@ -138,10 +134,8 @@ def client_daily_features(tx: DataFrame, first_day, last_day, *, window_rows: in
     ``bounded_history``); the event-type means still aggregate all history.
     """
     eod = end_of_day_rolling_means(tx, first_day=first_day, last_day=last_day, window_rows=window_rows,
-                                   tie_break=tie_break, skew=skew, lookback_days=lookback_days)
-    in_range = filter_date_range(tx, first_day, last_day)
-    by_event = weighted_event_type_baseline(in_range, client_event_type_means(tx))
-    return join_null_safe(eod, by_event, ["client_id", "date"], "left").select(*FEATURE_COLUMNS)
+                                   tie_break=tie_break, lookback_days=lookback_days)
+    return _side_by_side(eod, event_type_baseline(tx, first_day, last_day))
 
 
 def daily_event_type_baseline(tx: DataFrame) -> DataFrame:
@@ -193,9 +187,8 @@ def calendar_daily_features(tx: DataFrame, first_day, last_day, *, days: int = 3
 
 
 def point_in_time_daily_features(tx: DataFrame, first_day, last_day, *, window_rows: int = 30,
-                                 tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
-                                 skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """Daily features that use only rows up to the end of each day.
+                                 tie_break: Sequence[str] | None = None) -> DataFrame:
+    """Daily features that use only rows up to the end of each day; ``first_day=None`` starts with the data.
 
     Adding rows dated after ``last_day`` changes no output row. The event-type
     mean of a day is the running mean of the client's rows of that type dated
@@ -204,7 +197,7 @@ def point_in_time_daily_features(tx: DataFrame, first_day, last_day, *, window_r
     """
     dated = _until_end_of(tx.where(F.col("event_time").isNotNull()), last_day)
     eod = end_of_day_rolling_means(dated, first_day=first_day, last_day=last_day,
-                                   window_rows=window_rows, tie_break=tie_break, skew=skew)
+                                   window_rows=window_rows, tie_break=tie_break)
     per_type_day = (dated.groupBy("client_id", "event_type", "date")
                     .agg(F.sum("amount").alias("_s"), F.count("amount").alias("_c"),
                          F.count(F.lit(1)).alias("_n")))
@@ -212,9 +205,9 @@ def point_in_time_daily_features(tx: DataFrame, first_day, last_day, *, window_r
             .rowsBetween(Window.unboundedPreceding, 0))
     cum_c = F.sum("_c").over(upto)
     running = per_type_day.withColumn("_tm", F.when(cum_c > 0, F.sum("_s").over(upto) / cum_c))
-    first, last = as_date(first_day), as_date(last_day)
-    running = running.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
+    if first_day is not None:
+        running = running.where(F.col("date") >= F.lit(as_date(first_day)))
     weight = F.when(F.col("_tm").isNotNull(), F.col("_n"))
     by_event = (running.groupBy("client_id", "date")
                 .agg((F.sum(F.col("_n") * F.col("_tm")) / F.sum(weight)).alias("mean_amount_by_event")))
-    return join_null_safe(eod, by_event, ["client_id", "date"], "left").select(*FEATURE_COLUMNS)
+    return _side_by_side(eod, by_event)

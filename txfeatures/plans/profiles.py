@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txfeatures.functions.time import as_date
-from txfeatures.operators.aggregates import client_event_type_means, join_null_safe
+from txfeatures.operators.aggregates import client_event_type_means, client_lifetime_mean, join_null_safe
 from txfeatures.operators.checks import empty_days
 from txfeatures.operators.filters import filter_date_range
-from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, with_trailing_mean
+from txfeatures.operators.history import tie_columns, with_trailing_mean
 from txfeatures.schema import DAY_PROFILE
 from txfeatures.sinks.tables import write_daily_partitions
-from txfeatures.sources.parquet import read_feature_days
+from txfeatures.sources.parquet import read_feature_days, read_feature_table
 
 LOG = logging.getLogger(__name__)
 
@@ -39,20 +39,21 @@ def ordered_list(value: str, *order: Column) -> Column:
     return F.transform(F.array_sort(F.collect_list(F.struct(*fields))), lambda x: x["_v"])
 
 
-def _history_sort_keys(time: str = "event_time", tie_break: Sequence[str] = DEFAULT_TIE_BREAK) -> list[Column]:
+def _history_sort_keys(tie_break: Sequence[str], time: str = "event_time") -> list[Column]:
     return [F.col(time).isNotNull(), F.col(time), *[F.col(c) for c in tie_break]]
 
 
-def day_profiles(tx_days: DataFrame, tie_break: Sequence[str] = DEFAULT_TIE_BREAK) -> DataFrame:
+def day_profiles(tx_days: DataFrame, tie_break: Sequence[str] | None = None) -> DataFrame:
     """Per client and day over the given rows: the mean amount and the list of
     same-day event-type means, one element per row in time order."""
     keys = ["client_id", "date"]
     means = tx_days.groupBy(*keys, "event_type").agg(F.avg("amount").alias("_m"))
-    cols = list(dict.fromkeys([*keys, "event_type", "event_time", "amount", *tie_break]))
+    ties = tie_columns(tx_days, tie_break)
+    cols = list(dict.fromkeys([*keys, "event_type", "event_time", "amount", *ties]))
     rows = join_null_safe(tx_days.select(*cols), means, [*keys, "event_type"], "left")
     return (rows.groupBy(*keys)
             .agg(F.avg("amount").alias("mean_amount"),
-                 ordered_list("_m", *_history_sort_keys(tie_break=tie_break)).alias("mean_amount_by_event"))
+                 ordered_list("_m", *_history_sort_keys(ties)).alias("mean_amount_by_event"))
             .select(*[f.name for f in DAY_PROFILE.fields]))
 
 
@@ -102,35 +103,61 @@ def union_days(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def client_history_profile(tx: DataFrame, *, window_rows: int = 30,
-                           tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
-                           skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                           tie_break: Sequence[str] | None = None) -> DataFrame:
     """Per client: the lifetime mean amount (kept name ``mean_amount_daily``) and the
     list of trailing ``window_rows``-row means, one per row in history order."""
-    cols = list(dict.fromkeys(["client_id", "event_time", "amount", *tie_break]))
-    rolled = with_trailing_mean(tx.select(*cols), rows=window_rows, tie_break=tie_break, skew=skew)
+    cols = list(dict.fromkeys(["client_id", "event_time", "amount", *tie_columns(tx, tie_break)]))
+    rolled = with_trailing_mean(tx.select(*cols), rows=window_rows, tie_break=tie_break)
     return (rolled.groupBy("client_id")
             .agg(F.avg("amount").alias("mean_amount_daily"),
                  ordered_list("mean_amount_30d", F.col("seq")).alias("mean_amount_30d")))
 
 
 def rolling_mean_list(tx: DataFrame, *, window_rows: int = 30,
-                      tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
-                      skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                      tie_break: Sequence[str] | None = None) -> DataFrame:
     """Per client, the list of trailing-mean values in history order (column ``r30``)."""
-    prof = client_history_profile(tx, window_rows=window_rows, tie_break=tie_break, skew=skew)
+    prof = client_history_profile(tx, window_rows=window_rows, tie_break=tie_break)
     return prof.select("client_id", F.col("mean_amount_30d").alias("r30"))
 
 
-def event_type_mean_list(tx: DataFrame, tie_break: Sequence[str] = DEFAULT_TIE_BREAK) -> DataFrame:
+def event_type_mean_list(tx: DataFrame, tie_break: Sequence[str] | None = None) -> DataFrame:
     """Per client, the whole-history mean of each row's event type, listed in history order."""
-    cols = list(dict.fromkeys(["client_id", "event_type", "event_time", *tie_break]))
+    ties = tie_columns(tx, tie_break)
+    cols = list(dict.fromkeys(["client_id", "event_type", "event_time", *ties]))
     rows = join_null_safe(tx.select(*cols), client_event_type_means(tx, "_m"),
                           ["client_id", "event_type"], "left")
     return rows.groupBy("client_id").agg(
-        ordered_list("_m", *_history_sort_keys(tie_break=tie_break)).alias("means"))
+        ordered_list("_m", *_history_sort_keys(ties)).alias("means"))
 
 
 def order_by_date(profiles: DataFrame) -> DataFrame:
     """Day profiles sorted by date, then client with the null client first."""
     return (profiles.orderBy(F.col("date").asc(), F.col("client_id").asc_nulls_first())
             .select("date", "client_id", "mean_amount", "mean_amount_by_event"))
+
+
+def dated_client_profiles(tx: DataFrame, *, window_rows: int = 30) -> DataFrame:
+    """Both profiles for a source that has only ``client_id, amount, event_type, date``, split by day.
+
+    One row per client and day: the client's lifetime mean, the day's mean, and two lists with one element per row of
+    the day, ordered by amount and event type. They hold the same-day mean of the row's event type and the trailing
+    ``window_rows``-row mean, which also sees earlier days. Rows without a date come first in the history and have no
+    row of their own.
+    """
+    rows = tx.select("client_id", "date", "amount", "event_type")
+    rolled = with_trailing_mean(rows, time="date", rows=window_rows, tie_break=("amount", "event_type"))
+    dated = rolled.where(F.col("date").isNotNull())
+    keys = ["client_id", "date"]
+    means = dated.groupBy(*keys, "event_type").agg(F.avg("amount").alias("_m"))
+    days = (join_null_safe(dated, means, [*keys, "event_type"], "left").groupBy(*keys)
+            .agg(F.avg("amount").alias("mean_amount"), ordered_list("_m", F.col("seq")).alias("mean_amount_by_event"),
+                 ordered_list("mean_amount_30d", F.col("seq")).alias("mean_amount_30d")))
+    return (join_null_safe(days, client_lifetime_mean(rows), ["client_id"], "left")
+            .select(*keys, "mean_amount_daily", "mean_amount", "mean_amount_by_event", "mean_amount_30d"))
+
+
+def store_dated_profiles(tx: DataFrame, table: str) -> DataFrame:
+    """Store ``dated_client_profiles`` with one folder per day and read the table back."""
+    profiles = dated_client_profiles(tx)
+    write_daily_partitions(profiles, table)
+    return read_feature_table(tx.sparkSession, table, profiles.schema)

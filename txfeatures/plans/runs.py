@@ -11,9 +11,8 @@ table.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 from functools import reduce
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 from txfeatures.functions.keys import client_bucket
 from txfeatures.functions.time import as_date
 from txfeatures.operators.checks import require_columns
-from txfeatures.operators.history import DEFAULT_SKEW, DEFAULT_TIE_BREAK, SkewPolicy, find_hot_keys
+from txfeatures.operators.history import tie_columns
 from txfeatures.plans.daily_features import client_daily_features
 from txfeatures.plans.run_log import refresh_plan, success_rows
-from txfeatures.schema import DAILY_FEATURES, RUN_LOG
+from txfeatures.schema import FEATURE_COLUMNS, RUN_LOG, daily_features_schema
 from txfeatures.session import ensure_checkpoint_dir, work_dir
 from txfeatures.sinks.tables import write_daily_partitions
 from txfeatures.sources.parquet import read_feature_days, read_feature_table
@@ -42,14 +41,14 @@ def store_days(features: DataFrame, table: str) -> DataFrame:
     computed = features.checkpoint(eager=True)
     write_daily_partitions(computed, table)
     days = sorted(r[0] for r in computed.select("date").distinct().collect())
-    return read_feature_days(spark, table, days, DAILY_FEATURES)
+    return read_feature_days(spark, table, days, computed.schema)
 
 
 # Days of history a run reads in full before its first day; older rows only for thin clients.
 RUN_LOOKBACK_DAYS = 60
 
 
-def backfill_run(tx: DataFrame, table: str, first_day, last_day, *, skew: SkewPolicy = DEFAULT_SKEW,
+def backfill_run(tx: DataFrame, table: str, first_day, last_day, *,
                  lookback_days: int | None = RUN_LOOKBACK_DAYS) -> DataFrame:
     """Compute ``[first_day, last_day]`` in one run and store it by day; return what was stored.
 
@@ -58,18 +57,17 @@ def backfill_run(tx: DataFrame, table: str, first_day, last_day, *, skew: SkewPo
     all history.
     """
     require_columns(tx)
-    features = client_daily_features(tx, as_date(first_day), as_date(last_day), skew=skew,
-                                      lookback_days=lookback_days)
+    features = client_daily_features(tx, as_date(first_day), as_date(last_day), lookback_days=lookback_days)
     return store_days(features, table)
 
 
-def daily_run(tx: DataFrame, table: str, day, *, skew: SkewPolicy = DEFAULT_SKEW,
+def daily_run(tx: DataFrame, table: str, day, *,
               lookback_days: int | None = RUN_LOOKBACK_DAYS) -> DataFrame:
     """Compute one day (windows still see all history) and store it as that day's partition.
 
     A day without rows returns no rows, writes nothing and leaves the stored day as it was.
     """
-    return backfill_run(tx, table, day, day, skew=skew, lookback_days=lookback_days)
+    return backfill_run(tx, table, day, day, lookback_days=lookback_days)
 
 
 def union_buckets(parts: Iterable[DataFrame]) -> DataFrame:
@@ -81,7 +79,7 @@ BUCKET_INPUT_COLUMNS = ["client_id", "event_time", "amount", "event_type", "date
 
 
 def bucketed_features(tx: DataFrame, first_day, last_day, n_buckets: int = 10, *,
-                      tie_break=DEFAULT_TIE_BREAK, skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                      tie_break: Sequence[str] | None = None) -> DataFrame:
     """``client_daily_features`` computed separately in each client bucket, then concatenated.
 
     Each bucket holds whole client histories, so the windows inside a bucket
@@ -92,33 +90,29 @@ def bucketed_features(tx: DataFrame, first_day, last_day, n_buckets: int = 10, *
     per bucket.
     """
     spark = tx.sparkSession
-    cols = list(dict.fromkeys([*BUCKET_INPUT_COLUMNS, *tie_break]))
+    cols = list(dict.fromkeys([*BUCKET_INPUT_COLUMNS, *tie_columns(tx, tie_break)]))
     staged_path = work_dir(spark, "client_buckets")
     (tx.select(*cols).withColumn("bucket", client_bucket(F.col("client_id"), n_buckets))
      .write.mode("overwrite").partitionBy("bucket").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    # Hot clients are found once on the whole input and reused by every bucket.
-    shared = replace(skew, known_hot=tuple(find_hot_keys(staged, skew=skew)))
     parts = [client_daily_features(staged.where(F.col("bucket") == b).drop("bucket"), first_day, last_day,
-                                   tie_break=tie_break, skew=shared)
+                                   tie_break=tie_break)
              for b in range(n_buckets)]
     return union_buckets(parts)
 
 
-def bucketed_backfill(tx: DataFrame, table: str, first_day, last_day, n_buckets: int = 10, *,
-                      skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def bucketed_backfill(tx: DataFrame, table: str, first_day, last_day, n_buckets: int = 10) -> DataFrame:
     """Backfill bucket by bucket and store all buckets in one combined write.
 
     Writing buckets one at a time would make each write replace the previous
     bucket's days, so the buckets are unioned first.
     """
     require_columns(tx)
-    return store_days(bucketed_features(tx, as_date(first_day), as_date(last_day), n_buckets, skew=skew), table)
+    return store_days(bucketed_features(tx, as_date(first_day), as_date(last_day), n_buckets), table)
 
 
 def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str, as_of, *,
-                        run_id: int | None = None, listed_at: dt.datetime | None = None,
-                        skew: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                        run_id: int | None = None, listed_at: dt.datetime | None = None) -> DataFrame:
     """Bring the feature table up to date and record the written days as successful runs.
 
     Target days (see ``refresh_plan``) are finished days before ``as_of``
@@ -140,10 +134,10 @@ def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str
     # now keeps the later steps from re-deriving it from the updated run log.
     days = sorted(r["date"] for r in refresh_plan(tx, runs, as_of).select("date").collect())
     if not days:
-        return spark.createDataFrame([], DAILY_FEATURES)
+        return spark.createDataFrame([], daily_features_schema(tx))
     targets = spark.createDataFrame([(d,) for d in days], "date date")
-    features = client_daily_features(tx, days[0], days[-1], skew=skew, lookback_days=RUN_LOOKBACK_DAYS)
-    features = features.join(targets, "date", "left_semi").select(*[f.name for f in DAILY_FEATURES.fields])
+    features = client_daily_features(tx, days[0], days[-1], lookback_days=RUN_LOOKBACK_DAYS)
+    features = features.join(targets, "date", "left_semi").select(*FEATURE_COLUMNS)
     written = store_days(features, table)
     rid = run_id if run_id is not None else int(listed.timestamp() * 1000)
     log_rows = success_rows(targets, rid, "backfill", listed, listed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TRANSACTIONS = T.StructType([
@@ -58,3 +59,8 @@ RUN_LOG = T.StructType([
 ])
 
 FEATURE_COLUMNS = [f.name for f in DAILY_FEATURES.fields]
+
+
+def daily_features_schema(tx: DataFrame) -> T.StructType:
+    """The daily feature columns with the client id type of ``tx``."""
+    return T.StructType([T.StructField("client_id", tx.schema["client_id"].dataType), *DAILY_FEATURES.fields[1:]])

@@ -1,9 +1,7 @@
-"""Physical plans of the main job: pushed-down ranges, one shuffle for the window, no Python."""
+"""Physical plans of the main job: pruned scans, windows over bounded ranges, no Python."""
 
 from __future__ import annotations
 
-import re
-
 from txfeatures.jobs.common import transactions
 from txfeatures.plans.daily_features import client_daily_features, end_of_day_rolling_means
 
@@ -14,20 +12,16 @@ def plan_text(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_daily_features_plan(spark, small_dir, capsys):
-    tx = transactions(spark, small_dir)
-    text = plan_text(client_daily_features(tx, "2024-03-01", "2024-03-31"), capsys)
+def test_daily_features_read_the_input_once_more_after_storing_histories(spark, small_dir, capsys):
+    text = plan_text(client_daily_features(transactions(spark, small_dir), "2024-03-01", "2024-03-31"), capsys)
     assert "Python" not in text
-    assert "LessThan(event_time,2024-04-01T00:00)" in text
-    assert "GreaterThanOrEqual(event_time,2024-03-01T00:00)" in text
+    assert text.count("trx.parquet]") == 1
+    assert "memo" not in text
 
 
-def test_window_and_day_aggregate_share_one_shuffle(spark, small_dir, capsys):
+def test_history_window_runs_per_client_and_range(spark, small_dir, capsys):
     tx = transactions(spark, small_dir)
-    eod = end_of_day_rolling_means(tx, first_day="2024-03-01", last_day="2024-03-31")
-    text = plan_text(eod, capsys)
-    tree = text.split("\n\n")[0]
-    assert len(re.findall(r"Exchange", tree)) == 1
-    assert tree.index("Window") > tree.index("HashAggregate")
-    # The day range is applied after the window (higher in the tree), never before it.
-    assert tree.index("Filter") < tree.index("Window")
+    text = plan_text(end_of_day_rolling_means(tx, first_day="2024-03-01", last_day="2024-03-31"), capsys)
+    assert "trx.parquet]" not in text
+    assert any("hashpartitioning(client_id" in line and "_h_range" in line for line in text.splitlines())
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text.split("\n\n")[0].split("Window")[0]

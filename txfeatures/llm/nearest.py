@@ -94,8 +94,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
                        k: int = 20, query_block: int = 1024, row_block: int = 4096) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row: ``query_id, rank, vec_id, score``.
 
-    The search is exact. Every pair of a query block and a row block is one tile; tiles run on all
-    executors. Ties go to the smaller id; a row is never its own neighbour. Vectors that are null, zero or
+    The search is exact. Every pair of a query block and a row block is one tile. A task reads some blocks of
+    both kinds from storage and merges all their tiles, so neither side is sent to every executor or gathered
+    by a key. Ties go to the smaller id; a row is never its own neighbour. Vectors that are null, zero or
     hold null or non-finite components take no part, and vectors of different lengths are not
     compared. Repeated ids count once; an empty table or query set gives an empty result.
     """
@@ -103,25 +104,37 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     queries = usable_vectors(vectors.where(is_query), id_col, vector_col)
     # Stored, since each block takes part in many tiles.
     row_blocks = stored(packed(rows, row_block), "row-blocks")
-    query_blocks = stored(packed(queries, query_block), "query-blocks")
-    tiles = row_blocks.crossJoin(query_blocks.select(F.col("dims").alias("q_dims"), F.col("ids").alias("q_ids"),
-                                                     F.col("vectors").alias("q_vectors"))).where("dims = q_dims")
+    query_blocks = stored(packed(queries, query_block), "query-blocks").toDF("q_dims", "q_ids", "q_vectors")
+    # Queries come first: a task then meets all tiles of one query block in a row. An equality of lengths
+    # in the join would send all blocks of one length to one task, so the search checks it.
+    tiles = query_blocks.crossJoin(row_blocks.hint("shuffle_replicate_nl"))
+
+    def best(asked: Quantised, heaps: list[list]) -> pa.RecordBatch:
+        found = [(int(q), -i, s) for q, heap in zip(asked.ids, heaps) for s, i in heap]
+        columns = list(zip(*found)) or [[], [], []]
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                                          ["query_id", "vec_id", "score"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, asked, heaps = None, None, []
         for batch in batches:
             for t in range(batch.num_rows):
                 value = lambda name: batch.column(name)[t].as_py()
-                asked = Quantised(value("q_ids"), value("q_vectors"), value("dims"))
-                heaps: list[list] = [[] for _ in asked.ids]
+                if value("q_dims") != value("dims"):
+                    continue
+                if current != (value("q_dims"), value("q_ids")):
+                    if asked:
+                        yield best(asked, heaps)
+                    current = value("q_dims"), value("q_ids")
+                    asked = Quantised(value("q_ids"), value("q_vectors"), value("q_dims"))
+                    heaps = [[] for _ in asked.ids]
                 search_tile(asked, Quantised(value("ids"), value("vectors"), value("dims")), heaps, k)
-                found = [(int(q), -i, s) for q, heap in zip(asked.ids, heaps) for s, i in heap]
-                columns = list(zip(*found)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                                  pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
-
-    found = tiles.drop("q_dims").mapInArrow(search, "query_id long, vec_id long, score double")
-    best = W.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        if asked:
+            yield best(asked, heaps)
+
+    found = tiles.mapInArrow(search, "query_id long, vec_id long, score double")
+    order = W.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

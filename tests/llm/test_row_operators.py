@@ -109,6 +109,24 @@ def test_main_text_keeps_the_article_only(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+STORY = [f"Paragraph {i} of the story, which tells at some length what happened on that day in the town." for i in range(9)]
+
+
+def paragraphs(texts):
+    return "".join(f"<p>{t}</p>" for t in texts)
+
+
+def test_main_text_outside_article_elements_wins_over_teasers():
+    teasers = "".join(f"<article><h3><a href=x>Other story {i}</a></h3><p>In short.</p></article>" for i in range(4))
+    story = "\n\n".join(STORY)
+    assert main_text.main_text(f"{teasers}<div>{paragraphs(STORY)}</div>") == story
+    assert main_text.main_text(f"<div>{paragraphs(STORY[:4])}{teasers}{paragraphs(STORY[4:])}</div>") == story
+    # A short text beside an article is not part of it; short blocks and link lists within it are.
+    links = "<ul>" + "<li><a href=x>Source</a></li>" * 5 + "</ul>"
+    page = f"<p>{STORY[0]}</p><article><h1>Title</h1>{paragraphs(STORY)}{links}<p>End.</p></article>"
+    assert main_text.main_text(page) == "\n\n".join(["Title", *STORY, *["Source"] * 5, "End."])
+
+
 @pytest.fixture(scope="module")
 def both():
     from tokenizers import Tokenizer

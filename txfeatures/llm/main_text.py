@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +34,41 @@ SCOPE_TAGS = ("article", "main")
 
 WINDOW = 3
 SURGE_CHARS = 80
+#: Text in an article or main element counts as much as so many times the text elsewhere.
+RAISE = 5
+
+
+class Line(NamedTuple):
+    """The text of one block element, its characters in links, and its article or main element (0: none)."""
+
+    text: str
+    linked: int
+    scope: int
+
+    @property
+    def own(self) -> int:
+        """Weight of the text outside links."""
+        return max(0, len(self.text) - 2 * self.linked)
 
 
 class LineReader(HTMLParser):
     """Strips markup and collects the lines of a page.
 
-    A line is the text of one block element: ``(text, link characters, in an article or main element)``.
     Lines of skipped parts are kept as empty ones, so that gaps stay visible in the distribution.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[Line] = []
         self.open: list[tuple[str, bool]] = []
         self.text: list[str] = []
-        self.linked = self.skipping = self.scopes = self.links = 0
+        self.scopes = [0]
+        self.linked = self.skipping = self.links = self.last_scope = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text or self.text:
-            self.lines.append((text, self.linked, self.scopes > 0))
+            self.lines.append(Line(text, self.linked, self.scopes[-1]))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,6 +84,9 @@ class LineReader(HTMLParser):
         if skipped:
             self.end_line()
         self.open.append((tag, skipped))
+        if tag in SCOPE_TAGS:
+            self.last_scope += 1
+            self.scopes.append(self.last_scope)
         self.count(tag, skipped, 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -77,12 +98,13 @@ class LineReader(HTMLParser):
                 if skipped:
                     self.end_line()
                 self.count(name, skipped, -1)
+                if name in SCOPE_TAGS:
+                    self.scopes.pop()
                 if name == tag:
                     break
 
     def count(self, tag: str, skipped: bool, step: int) -> None:
         self.skipping += step * skipped
-        self.scopes += step * (tag in SCOPE_TAGS)
         self.links += step * (tag == "a")
 
     def handle_data(self, data: str) -> None:
@@ -94,24 +116,40 @@ class LineReader(HTMLParser):
             self.linked += len(data.strip())
 
 
-def main_lines(lines: list[tuple[str, int, bool]], window: int = WINDOW, surge_chars: int = SURGE_CHARS) -> list[str]:
-    """The lines between surge and dive points of the text distribution.
+def stretches(lines: list[Line], window: int, surge_chars: int) -> list[list[Line]]:
+    """The stretches of ``lines`` between surge and dive points of the text distribution.
 
-    The weight of a line is its text outside links. A stretch begins where the sum over the
-    next ``window`` lines surges to ``surge_chars`` and ends where it dives to nothing. Where the page
-    marks an article or main element, only its lines count and any text is a surge. A page
-    whose sums never surge has no main text.
+    A stretch begins where the weight of the next ``window`` lines surges to ``surge_chars`` and ends where
+    it dives to nothing. The weight of a line is its text outside links. In an article or main element it
+    is raised so far that any text is a surge.
     """
-    if any(scoped and text for text, _, scoped in lines):
-        return [text for text, _, scoped in lines if scoped and text]
-    weights = np.array([max(0, len(text) - 2 * linked) for text, linked, _ in lines] + [0] * window)
+    weights = np.array([surge_chars + len(x.text) if x.scope and x.text else x.own for x in lines] + [0] * window)
     sums = np.convolve(weights, np.ones(window, int))[window - 1:len(lines) + window - 1]
-    kept, inside = [], False
-    for (text, _, _), weight, total in zip(lines, weights, sums):
-        inside = total > 0 and (inside or (total >= surge_chars and weight > 0))
-        if inside and text:
-            kept.append(text)
-    return kept
+    found, inside = [], False
+    for line, weight, total in zip(lines, weights, sums):
+        before, inside = inside, total > 0 and (inside or (total >= surge_chars and weight > 0))
+        if inside and not before:
+            found.append([])
+        if inside and line.text:
+            found[-1].append(line)
+    return found
+
+
+def main_lines(lines: list[Line], window: int = WINDOW, surge_chars: int = SURGE_CHARS) -> list[str]:
+    """The text of the stretches that hold the main text, in page order.
+
+    Article and main elements compete with the rest of the page by their longest text. The rest is main text
+    if it has a longer stretch than any of these elements; they are main text unless that
+    stretch is over ``RAISE`` times as long, as beside mere teasers. A page whose sums never surge has no main text.
+    """
+    marked = stretches([x for x in lines if x.scope], window, surge_chars)
+    other = stretches([x for x in lines if not x.scope], window, surge_chars)
+    sizes = Counter()
+    for line in chain(*marked):
+        sizes[line.scope] += line.own
+    longest, longest_other = max(sizes.values(), default=0), max((sum(x.own for x in s) for s in other), default=0)
+    kept = {id(x) for x in chain(*(marked if RAISE * longest >= longest_other else []), *(other if longest_other > longest else []))}
+    return [x.text for x in lines if id(x) in kept]
 
 
 def main_text(html: str) -> str:

@@ -127,6 +127,23 @@ def test_main_text_outside_article_elements_wins_over_teasers():
     assert main_text.main_text(page) == "\n\n".join(["Title", *STORY, *["Source"] * 5, "End."])
 
 
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div class="no-sidebar"', 'div id="page-with-comments"',
+                                     'div class="sidebar-layout"', 'form id="page"', 'div class="widget"'])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_survives_a_marked_wrapper(wrapper, element):
+    side = '<div class="sidebar"><p>Most read</p></div><form><p>Your mail</p></form>'
+    comments = f'<div class="comments">{paragraphs(["I agree with every word of that."] * 40)}</div>'
+    story = f"<{element}>{paragraphs(STORY)}</{element}>"
+    page = f'<body><div class="ad">Buy now</div><{wrapper}>{story}{side}{comments}</{wrapper.split()[0]}></body>'
+    assert main_text.main_text(page) == "\n\n".join(STORY)
+
+
+def test_main_text_in_many_marked_parts_is_whole():
+    page = "".join(f'<div class="text-widget"><p>{t}</p></div>' for t in [*STORY, "End."]) + '<div class="share-widget">Share</div>'
+    assert main_text.main_text(page) == "\n\n".join([*STORY, "End."])
+    assert main_text.main_text('<div class="widget">' * 3000 + STORY[0]) == STORY[0]
+
+
 @pytest.fixture(scope="module")
 def both():
     from tokenizers import Tokenizer

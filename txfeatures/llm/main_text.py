@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import chain
@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 from txfeatures.jobs.common import raw_table
 
 #: Elements that never hold main text.
-SKIPPED_TAGS = frozenset("head title script style noscript template nav header footer aside form button select textarea "
+SKIPPED_TAGS = frozenset("head title script style noscript template nav header footer aside button select textarea "
                          "iframe svg canvas object menu dialog".split())
 
-#: Words in a class, id or role that mark a part of the page as something else than main text.
-SKIPPED_MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-                          "cookies copyright disqus footer gdpr header masthead menu nav navbar navigation newsletter notice "
-                          "pagination popup promo promoted related share sharing sidebar social sponsor sponsored subscribe "
-                          "toolbar widget".split())
+#: Words in a class, id or role that mark a part of the page as something else than main text, unless it holds most of it.
+MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+                  "cookies copyright disqus footer gdpr header masthead menu nav navbar navigation newsletter notice "
+                  "pagination popup promo promoted related share sharing sidebar social sponsor sponsored subscribe "
+                  "toolbar widget".split())
+#: Before a mark, these words describe what lies around or beside: ``has-sidebar``, ``page-with-comments``.
+LAYOUT_WORDS = frozenset("has no with without".split())
+#: Comments often outgrow the text they are about.
+COMMENT_MARKS = frozenset("comment comments disqus".split())
+#: Marked elements nested deeper than this are judged together with the one around them.
+MARK_LEVELS = 50
 
 #: Elements that end the line before them and start a new one.
 BLOCK_TAGS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
@@ -39,11 +45,17 @@ RAISE = 5
 
 
 class Line(NamedTuple):
-    """The text of one block element, its characters in links, and its article or main element (0: none)."""
+    """The text of one block element.
+
+    ``linked`` counts its characters in links, ``scope`` numbers its article or main element (0: none), and
+    ``marks`` has the marks of each marked element around it; ``outer`` of these are around the scope.
+    """
 
     text: str
     linked: int
     scope: int
+    outer: int
+    marks: tuple[frozenset[str], ...]
 
     @property
     def own(self) -> int:
@@ -51,6 +63,15 @@ class Line(NamedTuple):
         return max(0, len(self.text) - 2 * self.linked)
 
 
+def marks_of(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """What marks an element as something else than main text."""
+    if tag in ("html", "body", *SCOPE_TAGS):
+        return frozenset()
+    words = re.split(r"[^a-z0-9]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+    found = {word for before, word in zip(["", *words], words) if word in MARKS and before not in LAYOUT_WORDS}
+    return frozenset(found | {"form"} if tag == "form" else found)
+
+
 class LineReader(HTMLParser):
     """Strips markup and collects the lines of a page.
 
@@ -60,15 +81,16 @@ class LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.text: list[str] = []
-        self.scopes = [0]
+        self.scopes = [(0, 0)]
+        self.marks: list[tuple[frozenset[str], ...]] = [()]
         self.linked = self.skipping = self.links = self.last_scope = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text or self.text:
-            self.lines.append(Line(text, self.linked, self.scopes[-1]))
+            self.lines.append(Line(text, self.linked, *self.scopes[-1], self.marks[-1]))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,25 +100,28 @@ class LineReader(HTMLParser):
             self.text.append("\n")
         if tag in VOID_TAGS:
             return
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        skipped = tag in SKIPPED_TAGS or (tag not in ("html", "body", *SCOPE_TAGS)
-                                          and not SKIPPED_MARKS.isdisjoint(re.split(r"[^a-z0-9]+", marks)))
-        if skipped:
+        skipped, marks = tag in SKIPPED_TAGS, marks_of(tag, attrs)
+        if skipped or marks:
             self.end_line()
-        self.open.append((tag, skipped))
+        self.open.append((tag, skipped, bool(marks)))
+        if marks:
+            around = self.marks[-1]
+            self.marks.append((*around, marks) if len(around) < MARK_LEVELS else around)
         if tag in SCOPE_TAGS:
             self.last_scope += 1
-            self.scopes.append(self.last_scope)
+            self.scopes.append((self.last_scope, len(self.marks[-1])))
         self.count(tag, skipped, 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS or tag in SKIPPED_TAGS:
             self.end_line()
-        if any(name == tag for name, _ in self.open):
+        if any(name == tag for name, *_ in self.open):
             while True:
-                name, skipped = self.open.pop()
-                if skipped:
+                name, skipped, marked = self.open.pop()
+                if skipped or marked:
                     self.end_line()
+                if marked:
+                    self.marks.pop()
                 self.count(name, skipped, -1)
                 if name in SCOPE_TAGS:
                     self.scopes.pop()
@@ -116,6 +141,31 @@ class LineReader(HTMLParser):
             self.linked += len(data.strip())
 
 
+def unmarked(lines: list[Line], level: int = 0) -> list[Line]:
+    """``lines`` without the marked parts that are something else than main text.
+
+    Parts with the same marks are judged together, by their text outside links. They stay if they outweigh all other
+    marked parts and the unmarked rest, or if they hold an article or main element and the rest has none. What stays
+    is a wrapper, and the marked parts in it are judged in the same way. Comments weigh less than other text.
+    """
+    def weight(part: list[Line]) -> int:
+        return sum(x.own * (RAISE if x.scope else 1) for x in part)
+
+    rest, parts = [], defaultdict(list)
+    for line in lines:
+        (parts[line.marks[level]] if len(line.marks) > level else rest).append(line)
+    if not parts:
+        return lines
+    weights = {marks: weight(part) / (1 if marks.isdisjoint(COMMENT_MARKS) else RAISE) for marks, part in parts.items()}
+    least = max(weight(rest), *weights.values())
+    scoped = any(x.scope and x.text for x in rest)
+    kept = {id(x) for x in rest}
+    for marks, part in parts.items():
+        if weights[marks] >= least > 0 or (not scoped and any(x.outer > level and x.text for x in part)):
+            kept.update(id(x) for x in unmarked(part, level + 1))
+    return [x for x in lines if id(x) in kept]
+
+
 def stretches(lines: list[Line], window: int, surge_chars: int) -> list[list[Line]]:
     """The stretches of ``lines`` between surge and dive points of the text distribution.
 
@@ -158,7 +208,7 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    return "\n\n".join(main_lines(reader.lines))
+    return "\n\n".join(main_lines(unmarked(reader.lines)))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -103,7 +103,8 @@ def test_main_text_keeps_the_article_only(spark):
     df = spark.createDataFrame(pages, "page_id long, html string")
     got = {r.page_id: r.text for r in main_text.extract_main_text(df).collect()}
     assert got[0] == got[5] == "Title & more\n\nFirst block goes on.\n\nSecond <b>.\n\nIt."
-    assert got[1] == got[2] == got[4] == ""
+    assert got[1] == got[2] == ""
+    assert got[4] == "too little"
     assert got[3] == "\n\n".join([(long * 3).strip(), "Short.", long.strip()])
     assert got[6] == "\n\n".join(["x"] * 3000)
     assert main_text.extract_main_text(df.limit(0)).count() == 0
@@ -138,6 +139,15 @@ def test_main_text_survives_a_marked_wrapper(wrapper, element):
     assert main_text.main_text(page) == "\n\n".join(STORY)
 
 
+def test_main_text_without_article_elements_is_whole():
+    menu = "<ul>" + "<li><a href=x>Menu</a></li>" * 4 + "</ul>"
+    aside = "<aside>" + "<p>Advert</p>" * 4 + "</aside>" + '<div class="ad"><p>Offer</p><p>Offer</p><p>Offer</p></div>' + "<div> </div>\n" * 4
+    page = f"{menu}<h1>Title</h1><p>By them</p><p>3 May</p>{paragraphs(STORY)}{aside}<p>It ended well.</p>{menu}<p>Imprint</p>"
+    assert main_text.main_text(page) == "\n\n".join(["Title", "By them", "3 May", *STORY, "It ended well."])
+    assert main_text.main_text(f"{menu}<p>The bridge is open again.</p>{menu}<p>Imprint</p>") == "The bridge is open again."
+    assert main_text.main_text(menu) == ""
+
+
 def test_main_text_in_many_marked_parts_is_whole():
     page = "".join(f'<div class="text-widget"><p>{t}</p></div>' for t in [*STORY, "End."]) + '<div class="share-widget">Share</div>'
     assert main_text.main_text(page) == "\n\n".join([*STORY, "End."])

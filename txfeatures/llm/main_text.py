@@ -75,7 +75,7 @@ def marks_of(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
 class LineReader(HTMLParser):
     """Strips markup and collects the lines of a page.
 
-    Lines of skipped parts are kept as empty ones, so that gaps stay visible in the distribution.
+    Skipped parts and empty elements leave no line, so they do not part the text around them.
     """
 
     def __init__(self):
@@ -89,7 +89,7 @@ class LineReader(HTMLParser):
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text or self.text:
+        if text:
             self.lines.append(Line(text, self.linked, *self.scopes[-1], self.marks[-1]))
         self.text, self.linked = [], 0
 
@@ -134,7 +134,6 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.skipping:
-            self.text.append("")
             return
         self.text.append(data)
         if self.links:
@@ -166,22 +165,22 @@ def unmarked(lines: list[Line], level: int = 0) -> list[Line]:
     return [x for x in lines if id(x) in kept]
 
 
-def stretches(lines: list[Line], window: int, surge_chars: int) -> list[list[Line]]:
-    """The stretches of ``lines`` between surge and dive points of the text distribution.
+def stretches(lines: list[Line], window: int, surge_chars: int) -> list[tuple[int, list[Line]]]:
+    """The stretches of ``lines`` between dive points of the text distribution, each with its highest sum.
 
-    A stretch begins where the weight of the next ``window`` lines surges to ``surge_chars`` and ends where
-    it dives to nothing. The weight of a line is its text outside links. In an article or main element it
-    is raised so far that any text is a surge.
+    The distribution is the weight of the next ``window`` lines; it dives where these have nothing. A stretch
+    with a sum of ``surge_chars`` or more has a surge point. The weight of a line is its text outside links. In an
+    article or main element it is raised so far that any text is a surge.
     """
-    weights = np.array([surge_chars + len(x.text) if x.scope and x.text else x.own for x in lines] + [0] * window)
+    weights = np.array([surge_chars + len(x.text) if x.scope else x.own for x in lines] + [0] * window)
     sums = np.convolve(weights, np.ones(window, int))[window - 1:len(lines) + window - 1]
     found, inside = [], False
-    for line, weight, total in zip(lines, weights, sums):
-        before, inside = inside, total > 0 and (inside or (total >= surge_chars and weight > 0))
-        if inside and not before:
-            found.append([])
-        if inside and line.text:
-            found[-1].append(line)
+    for line, weight, total in zip(lines, weights.tolist(), sums.tolist()):
+        before, inside = inside, total > 0 and (inside or weight > 0)
+        if inside:
+            peak, stretch = found.pop() if before else (0, [])
+            stretch.append(line)
+            found.append((max(peak, total), stretch))
     return found
 
 
@@ -190,10 +189,14 @@ def main_lines(lines: list[Line], window: int = WINDOW, surge_chars: int = SURGE
 
     Article and main elements compete with the rest of the page by their longest text. The rest is main text
     if it has a longer stretch than any of these elements; they are main text unless that
-    stretch is over ``RAISE`` times as long, as beside mere teasers. A page whose sums never surge has no main text.
+    stretch is over ``RAISE`` times as long, as beside mere teasers. If no sum of the page surges, its densest
+    stretch is the main text.
     """
-    marked = stretches([x for x in lines if x.scope], window, surge_chars)
-    other = stretches([x for x in lines if not x.scope], window, surge_chars)
+    marked = [s for _, s in stretches([x for x in lines if x.scope], window, surge_chars)]
+    rest = stretches([x for x in lines if not x.scope], window, surge_chars)
+    other = [s for peak, s in rest if peak >= surge_chars]
+    if rest and not marked and not other:
+        other = [max(rest, key=lambda found: found[0])[1]]
     sizes = Counter()
     for line in chain(*marked):
         sizes[line.scope] += line.own

@@ -11,7 +11,7 @@ from tests.support import duckdb_result
 from txfeatures.jobs import approx, models
 from txfeatures.jobs.common import raw_table, transactions
 from txfeatures.plans.approx import sample_clients
-from txfeatures.plans.models import monthly_client_features
+from txfeatures.plans.models import client_spend_segments, monthly_client_features
 
 
 def test_distinct_clients_per_day(spark, medium_dir):
@@ -90,3 +90,14 @@ def test_segments_cover_every_client(spark, small_dir):
     clients = transactions(spark, small_dir).select("client_id").distinct().count()
     assert seg.count() == clients
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(5))
+
+
+def test_segments_tell_clients_of_other_event_types_apart(spark):
+    rows = [(c, f"2024-01-{d:02d}", 10.0, kind) for c in range(20) for d in range(1, 5)
+            for kind in (["fee", "Loan payment"] if c % 2 else ["fee", "fee"])]
+    rows.append((20, "2024-01-01", 10.0, None))
+    tx = spark.createDataFrame(rows, "client_id long, date string, amount double, event_type string")
+    seg = {r.client_id: r for r in client_spend_segments(tx, k=3).collect()}
+    assert [seg[c].share_other for c in (0, 1, 20)] == [0.0, 0.5, 1.0]
+    assert all(abs(sum(r[c] for c in r.asDict() if c.startswith("share_")) - 1) < 1e-9 for r in seg.values())
+    assert seg[0].segment != seg[1].segment

@@ -31,12 +31,22 @@ def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group; repeated rows count once."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    first = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("id")), "kept-ids")
-    kept = near_duplicates.texts_of(docs.withColumn("id", F.col("doc_id")), first).select(docs.columns)
-    repeated = first.groupBy("id").count().where("count > 1").limit(1).count() > 0
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """Keep the document with the least id of each near-duplicate group.
+
+    Documents are told apart by id and text together. Those without an id are compared like all others and
+    come last in their group. Different texts with the same id are judged one by one, and rows that repeat both
+    id and text count once.
+    """
+    key = F.xxhash64("doc_id", "text").alias("id")
+    groups = near_duplicates.group_near_duplicates(docs.select(key, "text"), id_col="id")
+    members = groups.groupBy("id").agg(F.min("component_id").alias("component"), F.count("*").alias("copies"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
+    first = (members.join(docs.select(key, "doc_id").distinct(), "id")
+             .groupBy("component").agg(F.min_by(F.struct("id", "copies"), order).alias("first")).select("first.*"))
+    first = stored(first, "kept-ids")
+    kept = near_duplicates.texts_of(docs.select(key, F.struct(*docs.columns).alias("doc")), first.select("id"))
+    repeated = first.where("copies > 1").limit(1).count() > 0
+    return (kept.dropDuplicates(["id"]) if repeated else kept).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -43,6 +43,16 @@ def test_stages_take_effect(spark):
     assert tokens[302] == tokens[303] == 0 and tokens[0] >= 40
 
 
+def test_near_duplicates_without_unique_ids(spark):
+    texts = {r.doc_id: r.text for r in built(spark).collect()}
+    rows = [(5, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]),
+            (7, texts[4]), (3, texts[4] + " the"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    want = [(5, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (3, texts[4] + " the"), (8, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_stages_accept_tiny_tables(spark, rows):
     docs = built(spark).limit(rows)

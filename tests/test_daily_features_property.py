@@ -1,8 +1,7 @@
 """Daily features on random small tables equal a direct Python computation.
 
 The tables mix null clients, times, amounts and types, repeated timestamps,
-and one dominant client, and are run through both the plain and the split
-(hot-client) plans.
+and one dominant client.
 """
 
 from __future__ import annotations
@@ -65,6 +64,10 @@ def test_daily_features_match_direct_computation(spark, raw):
     rows = [(i + 1, *r) for i, r in enumerate(raw)]
     tx = prepare_transactions(spark.createDataFrame(rows, SCHEMA))
     want = expected_features(rows, FIRST, LAST)
-    for lookback_days in (None, 2):
-        got = [tuple(r) for r in client_daily_features(tx, FIRST, LAST, lookback_days=lookback_days).collect()]
-        assert_rows_equal(got, want)
+    got = [tuple(r) for r in client_daily_features(tx, FIRST, LAST).collect()]
+    assert_rows_equal(got, want)
+    some = [FIRST, LAST]
+    got = [tuple(r) for r in client_daily_features(tx, FIRST, LAST, days=some).collect()]
+    assert_rows_equal(got, [r for r in want if r[1] in some])
+    got = [tuple(r) for r in client_daily_features(tx).collect()]
+    assert_rows_equal(got, expected_features(rows, dt.date.min, dt.date.max))

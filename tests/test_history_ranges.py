@@ -1,4 +1,4 @@
-"""Histories cut into many ranges, and the bounded lookback, give exactly the result of one window per client."""
+"""Histories cut into many ranges give exactly the result of one window per client."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows_equal
 from txfeatures.jobs.common import transactions
 from txfeatures.operators.history import history_order, store_in_order, with_history_position, with_trailing_mean
-from txfeatures.plans.daily_features import bounded_history, client_daily_features
-from txfeatures.sources.parquet import prepare_transactions
 
 COLS = ["client_id", "seq", "tx_id", "amount", "mean_amount_30d"]
 
@@ -52,26 +50,6 @@ def test_cut_histories_equal_one_window(spark, folder, many_ranges):
     assert_rows_equal(_rows(with_history_position(tx), COLS[:3]), _rows(_direct(tx), COLS[:3]))
 
 
-@pytest.mark.parametrize("lookback", [7, 60])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_bounded_lookback_equals_full_history(spark, folder, lookback):
-    tx = transactions(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
-    full = client_daily_features(tx, "2024-03-01", "2024-03-31")
-    bounded = client_daily_features(tx, "2024-03-01", "2024-03-31", lookback_days=lookback)
-    assert_rows_equal([tuple(r) for r in bounded.collect()], [tuple(r) for r in full.collect()])
-
-
-def test_bounded_lookback_reads_less_for_busy_clients(spark):
-    base = dt.datetime(2024, 1, 1)
-    # A busy client (40 rows a day) and a quiet one (one row every ten days), made up for the test.
-    rows = [(i, 1, base + dt.timedelta(hours=i * 0.6), 1.0, "A") for i in range(40 * 120)]
-    rows += [(100_000 + i, 2, base + dt.timedelta(days=10 * i), 2.0, "A") for i in range(12)]
-    tx = prepare_transactions(spark.createDataFrame(
-        rows, "tx_id long, client_id long, event_time timestamp_ntz, amount double, event_type string"))
-    kept = bounded_history(tx.select("client_id", "event_time", "amount", "date", "tx_id"), "2024-04-20", 10)
-    assert kept.where("client_id = 1").count() < 40 * 30 and kept.where("client_id = 2").count() == 12
-
-
 @pytest.mark.parametrize("tie_break", [("tx_id",), ("source_rank", "tx_id")])
 def test_rows_at_one_instant_are_split_and_exact(spark, many_ranges, tie_break):
     base = dt.datetime(2024, 1, 1)

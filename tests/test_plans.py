@@ -1,4 +1,4 @@
-"""Physical plans of the main job: pruned scans, windows over bounded ranges, no Python."""
+"""Physical plans of the main job: pruned scans, crowded days cut before the shuffle, no Python."""
 
 from __future__ import annotations
 
@@ -12,16 +12,19 @@ def plan_text(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_daily_features_read_the_input_once_more_after_storing_histories(spark, small_dir, capsys):
+def test_daily_features_read_the_input_once_for_each_half(spark, small_dir, capsys):
     text = plan_text(client_daily_features(transactions(spark, small_dir), "2024-03-01", "2024-03-31"), capsys)
     assert "Python" not in text
-    assert text.count("trx.parquet]") == 1
+    assert text.count("trx.parquet]") == 2
     assert "memo" not in text
 
 
-def test_history_window_runs_per_client_and_range(spark, small_dir, capsys):
+def test_crowded_days_are_cut_before_the_shuffle(spark, small_dir, capsys):
     tx = transactions(spark, small_dir)
     text = plan_text(end_of_day_rolling_means(tx, first_day="2024-03-01", last_day="2024-03-31"), capsys)
-    assert "trx.parquet]" not in text
-    assert any("hashpartitioning(client_id" in line and "_h_range" in line for line in text.splitlines())
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text.split("\n\n")[0].split("Window")[0]
+    tree = text.split("\n\n")[0].splitlines()
+    limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    assert len(limits) == 2 and len(exchanges) == 2
+    assert limits[0] < exchanges[1] < limits[1]
+    assert "Join" not in text

@@ -152,8 +152,7 @@ FROM trx WHERE event_time IS NOT NULL GROUP BY ALL
 
 def end_of_day_rolling_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing 30-row mean after each client's last row of each day."""
-    eod = plans.end_of_day_rolling_means(transactions(spark, base_dir))
-    return eod.select("client_id", "date", "mean_amount_30d")
+    return plans.end_of_day_rolling_means(transactions(spark, base_dir))
 
 
 END_OF_DAY_ROLLING_MEAN_SQL = """

@@ -14,9 +14,11 @@ day's rows. Because ``tm`` sees later days, a stored day can change when later
 data arrives; ``point_in_time_daily_features`` is the variant without that
 leak.
 
-Plan shape: the trailing mean is the one window over raw rows (partitioned by
-client and range of its history, see ``operators.history``). The event-type
-part is one aggregation per client, type and day. Both halves meet in a last
+Plan shape: no window runs over a whole history. A day's trailing mean needs no
+more than the last 30 rows of each day before it, so each client-day is cut to
+those first (``latest_rows``), already before the shuffle. The event-type part is
+one aggregation per client, type and day. What is left of a client is bounded by
+the calendar, however many rows it has, and both halves meet in a last
 aggregation per client and day.
 """
 
@@ -25,22 +27,15 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfeatures.functions.time import as_date, day_start
 from txfeatures.operators.aggregates import client_event_type_means, join_null_safe, weighted_event_type_baseline
 from txfeatures.operators.filters import filter_date_range
-from txfeatures.operators.history import tie_columns, with_trailing_mean
+from txfeatures.operators.history import tie_columns
 from txfeatures.schema import FEATURE_COLUMNS
 
-_HISTORY_COLS = ("client_id", "event_time", "amount", "date")
-
-
-def _history_input(tx: DataFrame, tie_break: Sequence[str] | None) -> DataFrame:
-    cols = list(dict.fromkeys([*_HISTORY_COLS, *tie_columns(tx, tie_break)]))
-    return tx.select(*cols)
-
 
 def _until_end_of(tx: DataFrame, last_day) -> DataFrame:
     """Rows a trailing window needs for days up to ``last_day``: later rows never enter it."""
@@ -48,94 +43,105 @@ def _until_end_of(tx: DataFrame, last_day) -> DataFrame:
     return tx.where(F.col("event_time").isNull() | (F.col("event_time") < end))
 
 
-def bounded_history(hist: DataFrame, first_day, lookback_days: int, window_rows: int = 30) -> DataFrame:
-    """The rows a trailing window needs for days from ``first_day`` on, without all history.
+def _reported(first_day=None, last_day=None, days: Sequence[dt.date] | None = None) -> Column:
+    """Whether a row's ``date`` is one of the days to report; all dated days without a range."""
+    kept = F.col("date").isNotNull()
+    if first_day is not None:
+        kept = kept & (F.col("date") >= F.lit(as_date(first_day)))
+    if last_day is not None:
+        kept = kept & (F.col("date") <= F.lit(as_date(last_day)))
+    return kept if days is None else kept & F.col("date").isin([as_date(d) for d in days])
+
+
+def latest_rows(tx: DataFrame, rows: int, *, first_day=None, tie_break: Sequence[str] | None = None,
+                keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """The last ``rows`` rows of each client-day in history order, numbered backwards by ``_back`` from 1.
 
-    Every row from ``first_day - lookback_days`` on is kept. A client with at
-    least ``window_rows - 1`` rows in the lookback before ``first_day`` needs
-    nothing older, since its trailing frames never reach past them. Older rows
-    (and rows without a time, which sort first) are added only for the other
-    clients that have rows from ``first_day`` on. The features are the same as
-    over all history; positions in the history are not.
+    Rows before ``first_day``, and those without a time, count as one day with a null ``date``. Spark applies the
+    limit on each side of the shuffle, so a crowded day or a long past is cut where it is read.
     """
-    first = as_date(first_day)
-    t = F.col("event_time")
-    lo, start = day_start(first - dt.timedelta(days=lookback_days)), day_start(first)
-    recent = hist.where(t >= lo)
-    thin = (recent.groupBy("client_id")
-            .agg(F.count_if(t < start).alias("_lead"), F.count_if(t >= start).alias("_active"))
-            .where((F.col("_active") > 0) & (F.col("_lead") < window_rows - 1))
-            .select(F.col("client_id").alias("_thin")))
-    old = hist.where(t.isNull() | (t < lo))
-    return recent.unionByName(old.join(thin, old["client_id"].eqNullSafe(thin["_thin"]), "left_semi"))
+    day = F.col("date") if first_day is None else F.when(F.col("date") >= F.lit(as_date(first_day)), F.col("date"))
+    ties = tie_columns(tx, tie_break)
+    backwards = [F.col(c).desc_nulls_last() for c in ("event_time", *ties)]
+    needed = list(dict.fromkeys([*keys, "date", "event_time", "amount", *ties]))
+    return (tx.select(*needed).withColumn("date", day)
+            .withColumn("_back", F.row_number().over(Window.partitionBy(*keys, "date").orderBy(*backwards)))
+            .where(F.col("_back") <= rows).select(*keys, "date", "amount", "_back"))
 
 
 def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, window_rows: int = 30,
                              tie_break: Sequence[str] | None = None, drop_null_time: bool = False,
-                             lookback_days: int | None = None) -> DataFrame:
-    """Per client and day: the day's mean amount and the trailing mean after its last row.
-
-    Returns ``client_id, date, daily_mean_amount, mean_amount_30d``. Without a
-    range every dated day is reported. Rows with a null event time sort first
-    and feed the trailing window (unless ``drop_null_time``) but make no
-    output row. With ``lookback_days`` and a range, the window runs over
-    ``bounded_history`` instead of all history; the result is the same.
+                             days: Sequence[dt.date] | None = None, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """Per client and day, the trailing mean after the day's last row: ``client_id, date, mean_amount_30d``.
+
+    Without a range every dated day is reported; ``days`` picks single days. Rows with a null event time sort
+    first and feed the trailing window (unless ``drop_null_time``) but make no output row. ``keys`` names the
+    columns that tell histories apart.
     """
-    tie_break = tie_columns(tx, tie_break)
-    hist = _history_input(tx, tie_break)
     if drop_null_time:
-        hist = hist.where(F.col("event_time").isNotNull())
+        tx = tx.where(F.col("event_time").isNotNull())
     if last_day is not None:
-        hist = _until_end_of(hist, last_day)
-    if lookback_days is not None and first_day is not None:
-        hist = bounded_history(hist, first_day, lookback_days, window_rows)
-    rolled = with_trailing_mean(hist, rows=window_rows, tie_break=tie_break)
-    if first_day is not None:
-        rolled = filter_date_range(rolled, first_day, last_day)
-    else:
-        rolled = rolled.where(F.col("date").isNotNull())
-    return (rolled.groupBy("client_id", "date")
-            .agg(F.avg("amount").alias("daily_mean_amount"),
-                 F.max_by("mean_amount_30d", "seq").alias("mean_amount_30d")))
+        tx = _until_end_of(tx, last_day)
+    latest = latest_rows(tx, window_rows, first_day=first_day, tie_break=tie_break, keys=keys)
+    # The numbers fix the order of exact copies for both windows.
+    trailing = (Window.partitionBy(*keys).orderBy(F.col("date").asc_nulls_first(), F.col("_back").desc())
+                .rowsBetween(-(window_rows - 1), 0))
+    return (latest.withColumn("mean_amount_30d", F.avg("amount").over(trailing))
+            .where((F.col("_back") == 1) & _reported(first_day, last_day, days))
+            .select(*keys, "date", "mean_amount_30d"))
 
 
-def event_type_baseline(tx: DataFrame, first_day, last_day) -> DataFrame:
-    """Per client and day in the range, the mean over its rows of their whole-history type mean.
+def _day_means(typed: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """Per client and day, the mean amount and the mean of the type means ``_tm`` over the day's rows.
 
-    One aggregation per client, type and day serves both the type means and the
-    number of rows each type has on a day, so the input is read once.
+    ``typed`` has one row per client, event type and day: sum ``_s`` and number ``_c`` of amounts, and rows ``_n``.
     """
-    daily = (tx.groupBy("client_id", "event_type", "date")
-             .agg(F.sum("amount").alias("_s"), F.count("amount").alias("_c"), F.count(F.lit(1)).alias("_n")))
-    whole = Window.partitionBy("client_id", "event_type")
-    total = F.sum("_c").over(whole)
-    typed = (daily.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
-             .where(F.col("date").between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))))
     weight = F.when(F.col("_tm").isNotNull(), F.col("_n"))
-    return (typed.groupBy("client_id", "date")
-            .agg((F.sum(F.col("_n") * F.col("_tm")) / F.sum(weight)).alias("mean_amount_by_event")))
+    amounts = F.sum("_c")
+    return (typed.groupBy(*keys, "date")
+            .agg(F.when(amounts > 0, F.sum("_s") / amounts).alias("daily_mean_amount"),
+                 (F.sum(F.col("_n") * F.col("_tm")) / F.sum(weight)).alias("mean_amount_by_event")))
 
 
-def _side_by_side(eod: DataFrame, by_event: DataFrame) -> DataFrame:
+def type_day_sums(tx: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """Per client, exact event type and ``date``: sum and number of amounts (``_s``, ``_c``) and rows (``_n``)."""
+    return (tx.groupBy(*keys, "event_type", "date")
+            .agg(F.sum("amount").alias("_s"), F.count("amount").alias("_c"), F.count(F.lit(1)).alias("_n")))
+
+
+def means_by_day_and_type(tx: DataFrame, first_day=None, last_day=None, *, days: Sequence[dt.date] | None = None,
+                          keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """Per client and reported day, the mean amount and the mean of its rows' whole-history type means.
+
+    One aggregation serves both. Rows of all other days count as one day, since only their type matters.
+    """
+    typed = type_day_sums(tx.withColumn("date", F.when(_reported(first_day, last_day, days), F.col("date"))), keys)
+    whole = Window.partitionBy(*keys, "event_type")
+    total = F.sum("_c").over(whole)
+    return _day_means(typed.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
+                      .where(F.col("date").isNotNull()), keys)
+
+
+def _side_by_side(trailing: DataFrame, by_day: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
     """Both halves of the daily features in one row per client and day; either may be null, clients too."""
-    return (eod.unionByName(by_event, allowMissingColumns=True).groupBy("client_id", "date")
+    return (trailing.unionByName(by_day, allowMissingColumns=True).groupBy(*keys, "date")
             .agg(*[F.max(c).alias(c) for c in FEATURE_COLUMNS[2:]]))
 
 
-def client_daily_features(tx: DataFrame, first_day, last_day, *, window_rows: int = 30,
-                          tie_break: Sequence[str] | None = None, lookback_days: int | None = None) -> DataFrame:
+def client_daily_features(tx: DataFrame, first_day=None, last_day=None, *, window_rows: int = 30,
+                          tie_break: Sequence[str] | None = None, days: Sequence[dt.date] | None = None,
+                          keys: Sequence[str] = ("client_id",)) -> DataFrame:
     """Three mean-amount features per client and active day in ``[first_day, last_day]``.
 
     ``tx`` is a prepared transaction table (``prepare_transactions``). Columns:
     ``client_id, date, daily_mean_amount, mean_amount_30d, mean_amount_by_event``.
-    A reversed range gives no rows. Null clients and null or oddly spelled
-    event types are ordinary groups. ``lookback_days`` lets the trailing
-    window read a bounded lookback instead of all history (see
-    ``bounded_history``); the event-type means still aggregate all history.
+    A reversed range gives no rows, and no range means all dated days; ``days`` picks single days of it. Null
+    clients and null or oddly spelled event types are ordinary groups. ``keys`` names the columns that tell
+    histories apart.
     """
-    eod = end_of_day_rolling_means(tx, first_day=first_day, last_day=last_day, window_rows=window_rows,
-                                   tie_break=tie_break, lookback_days=lookback_days)
-    return _side_by_side(eod, event_type_baseline(tx, first_day, last_day))
+    trailing = end_of_day_rolling_means(tx, first_day=first_day, last_day=last_day, window_rows=window_rows,
+                                        tie_break=tie_break, days=days, keys=keys)
+    return _side_by_side(trailing, means_by_day_and_type(tx, first_day, last_day, days=days, keys=keys), keys)
 
 
 def daily_event_type_baseline(tx: DataFrame) -> DataFrame:
@@ -196,18 +202,11 @@ def point_in_time_daily_features(tx: DataFrame, first_day, last_day, *, window_r
     and day. Rows with a null event time take no part.
     """
     dated = _until_end_of(tx.where(F.col("event_time").isNotNull()), last_day)
-    eod = end_of_day_rolling_means(dated, first_day=first_day, last_day=last_day,
-                                   window_rows=window_rows, tie_break=tie_break)
-    per_type_day = (dated.groupBy("client_id", "event_type", "date")
-                    .agg(F.sum("amount").alias("_s"), F.count("amount").alias("_c"),
-                         F.count(F.lit(1)).alias("_n")))
+    trailing = end_of_day_rolling_means(dated, first_day=first_day, last_day=last_day,
+                                        window_rows=window_rows, tie_break=tie_break)
     upto = (Window.partitionBy("client_id", "event_type").orderBy("date")
             .rowsBetween(Window.unboundedPreceding, 0))
-    cum_c = F.sum("_c").over(upto)
-    running = per_type_day.withColumn("_tm", F.when(cum_c > 0, F.sum("_s").over(upto) / cum_c))
-    if first_day is not None:
-        running = running.where(F.col("date") >= F.lit(as_date(first_day)))
-    weight = F.when(F.col("_tm").isNotNull(), F.col("_n"))
-    by_event = (running.groupBy("client_id", "date")
-                .agg((F.sum(F.col("_n") * F.col("_tm")) / F.sum(weight)).alias("mean_amount_by_event")))
-    return _side_by_side(eod, by_event)
+    amounts = F.sum("_c").over(upto)
+    running = (type_day_sums(dated).withColumn("_tm", F.when(amounts > 0, F.sum("_s").over(upto) / amounts))
+               .where(_reported(first_day, last_day)))
+    return _side_by_side(trailing, _day_means(running))

@@ -23,8 +23,8 @@ from txfeatures.operators.checks import require_columns
 from txfeatures.operators.history import tie_columns
 from txfeatures.plans.daily_features import client_daily_features
 from txfeatures.plans.run_log import refresh_plan, success_rows
-from txfeatures.schema import FEATURE_COLUMNS, RUN_LOG, daily_features_schema
-from txfeatures.session import ensure_checkpoint_dir, work_dir
+from txfeatures.schema import RUN_LOG, daily_features_schema
+from txfeatures.session import work_dir
 from txfeatures.sinks.tables import write_daily_partitions
 from txfeatures.sources.parquet import read_feature_days, read_feature_table
 
@@ -32,42 +32,23 @@ from txfeatures.sources.parquet import read_feature_days, read_feature_table
 def store_days(features: DataFrame, table: str) -> DataFrame:
     """Write computed feature rows by day and return the stored rows of exactly those days.
 
-    The rows are checkpointed first, so the write and the list of written days
-    come from one computation. A stopped write leaves the table as it was;
-    days without rows are neither written nor returned.
+    A stopped write leaves the table as it was; days without rows are neither written nor returned.
     """
-    spark = features.sparkSession
-    ensure_checkpoint_dir(spark)
-    computed = features.checkpoint(eager=True)
-    write_daily_partitions(computed, table)
-    days = sorted(r[0] for r in computed.select("date").distinct().collect())
-    return read_feature_days(spark, table, days, computed.schema)
+    return read_feature_days(features.sparkSession, table, write_daily_partitions(features, table), features.schema)
 
 
-# Days of history a run reads in full before its first day; older rows only for thin clients.
-RUN_LOOKBACK_DAYS = 60
-
-
-def backfill_run(tx: DataFrame, table: str, first_day, last_day, *,
-                 lookback_days: int | None = RUN_LOOKBACK_DAYS) -> DataFrame:
-    """Compute ``[first_day, last_day]`` in one run and store it by day; return what was stored.
-
-    The trailing window reads a bounded lookback (``bounded_history``), which
-    gives the same rows as reading all history; ``lookback_days=None`` reads
-    all history.
-    """
+def backfill_run(tx: DataFrame, table: str, first_day, last_day) -> DataFrame:
+    """Compute ``[first_day, last_day]`` in one run and store it by day; return what was stored."""
     require_columns(tx)
-    features = client_daily_features(tx, as_date(first_day), as_date(last_day), lookback_days=lookback_days)
-    return store_days(features, table)
+    return store_days(client_daily_features(tx, as_date(first_day), as_date(last_day)), table)
 
 
-def daily_run(tx: DataFrame, table: str, day, *,
-              lookback_days: int | None = RUN_LOOKBACK_DAYS) -> DataFrame:
+def daily_run(tx: DataFrame, table: str, day) -> DataFrame:
     """Compute one day (windows still see all history) and store it as that day's partition.
 
     A day without rows returns no rows, writes nothing and leaves the stored day as it was.
     """
-    return backfill_run(tx, table, day, day, lookback_days=lookback_days)
+    return backfill_run(tx, table, day, day)
 
 
 def union_buckets(parts: Iterable[DataFrame]) -> DataFrame:
@@ -136,9 +117,7 @@ def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str
     if not days:
         return spark.createDataFrame([], daily_features_schema(tx))
     targets = spark.createDataFrame([(d,) for d in days], "date date")
-    features = client_daily_features(tx, days[0], days[-1], lookback_days=RUN_LOOKBACK_DAYS)
-    features = features.join(targets, "date", "left_semi").select(*FEATURE_COLUMNS)
-    written = store_days(features, table)
+    written = store_days(client_daily_features(tx, days[0], days[-1], days=days), table)
     rid = run_id if run_id is not None else int(listed.timestamp() * 1000)
     log_rows = success_rows(targets, rid, "backfill", listed, listed)
     log_rows.select(*names).write.mode("append").parquet(run_log)

@@ -5,7 +5,8 @@
     python -m txfeatures refresh  --input /data/trx.parquet --table /data/features --runs /data/partition_runs \\
                                   --log /data/run_log --as-of 2024-07-01
 
-Each command prints the number of feature rows it stored.
+Each command prints the number of feature rows it stored. ``refresh`` tells new rows by their ``loaded_at`` or, where
+the input has no such column, by the files that an earlier refresh had not seen.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument("--first", required=True)
             cmd.add_argument("--last", required=True)
         if name == "refresh":
-            cmd.add_argument("--runs", required=True, help="run log table (Parquet)")
+            cmd.add_argument("--runs", help="table of earlier runs kept elsewhere (Parquet)")
             cmd.add_argument("--log", required=True, help="run log folder the new successes are appended to")
             cmd.add_argument("--as-of", required=True, dest="as_of")
     return parser
@@ -45,14 +46,14 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master, shuffle_partitions=None)
     listed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    tx = load_transactions(spark, args.input, folds=args.folds)
+    tx = load_transactions(spark, args.input, folds=args.folds, files=args.command == "refresh")
     if args.command == "daily":
         stored = runs.daily_run(tx, args.table, args.day)
     elif args.command == "backfill":
         stored = runs.backfill_run(tx, args.table, args.first, args.last)
     else:
-        log = spark.read.parquet(args.runs)
-        stored = runs.incremental_refresh(tx, log, args.table, args.log, args.as_of, listed_at=listed_at)
+        known = spark.read.parquet(args.runs) if args.runs else None
+        stored = runs.incremental_refresh(tx, known, args.table, args.log, args.as_of, listed_at=listed_at)
     print(stored.agg(F.count(F.lit(1))).first()[0])
     return 0
 

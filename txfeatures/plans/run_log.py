@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txfeatures.functions.time import as_date, day_start, ntz_literal
 from txfeatures.operators.filters import date_spine
+from txfeatures.plans.arrivals import arrivals_by_row
 
 SUCCESS = "SUCCESS"
 
@@ -80,23 +81,23 @@ def latest_partition_state(runs: DataFrame) -> DataFrame:
                       F.col("_s.finished_at").alias("last_success_at"), "runs")
 
 
-def refresh_plan(tx: DataFrame, runs: DataFrame, as_of) -> DataFrame:
-    """Days before ``as_of`` that a refresh must recompute, with the reason.
+def due_days(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
+    """Days that have rows and no successful run (``missing``), or rows that arrived after the last one (``stale``).
 
-    ``missing``: the day has rows but no successful run. ``stale``: some row of
-    the day was loaded after its last success. ``rows`` counts the day's rows.
+    ``arrivals`` has one row per day: ``date``, its number of ``rows`` and ``last_load``, when the last of them arrived.
     """
-    before = tx.where(F.col("event_time") < day_start(as_date(as_of)))
-    per_day = (before.groupBy("date")
-               .agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("_last_load")))
     stored = last_successes(runs).withColumn("_stored", F.lit(True))
-    joined = per_day.join(stored, "date", "left")
     reason = (F.when(F.col("_stored").isNull(), F.lit("missing"))
-              .when(F.col("_last_load") > F.col("last_success"), F.lit("stale")))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+              .when(F.col("last_load") > F.col("last_success"), F.lit("stale")))
+    return (arrivals.join(stored, "date", "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("date", "reason", "rows"))
 
 
+def refresh_plan(tx: DataFrame, runs: DataFrame, as_of) -> DataFrame:
+    """Days before ``as_of`` that a refresh must recompute, with the reason and the number of rows (see ``due_days``)."""
+    return due_days(arrivals_by_row(tx.where(F.col("event_time") < day_start(as_date(as_of)))), runs)
+
+
 def success_rows(days: DataFrame, run_id: int, run_kind: str, started_at: dt.datetime,
                  finished_at: dt.datetime) -> DataFrame:
     """Run-log rows recording a successful run for each day in ``days``."""

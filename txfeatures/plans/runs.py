@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.functions.keys import client_bucket
-from txfeatures.functions.time import as_date
+from txfeatures.functions.time import as_date, day_start
 from txfeatures.operators.checks import require_columns
 from txfeatures.operators.history import tie_columns
+from txfeatures.plans.arrivals import arrivals_by_file, note_new_files
 from txfeatures.plans.daily_features import client_daily_features
-from txfeatures.plans.run_log import refresh_plan, success_rows
+from txfeatures.plans.run_log import due_days, refresh_plan, success_rows
 from txfeatures.schema import RUN_LOG, daily_features_schema
 from txfeatures.session import work_dir
 from txfeatures.sinks.tables import write_daily_partitions
+from txfeatures.sources.files import SOURCE_FILE
 from txfeatures.sources.parquet import read_feature_days, read_feature_table
 
 
@@ -92,32 +94,44 @@ def bucketed_backfill(tx: DataFrame, table: str, first_day, last_day, n_buckets:
     return store_days(bucketed_features(tx, as_date(first_day), as_date(last_day), n_buckets), table)
 
 
-def incremental_refresh(tx: DataFrame, runs: DataFrame, table: str, run_log: str, as_of, *,
-                        run_id: int | None = None, listed_at: dt.datetime | None = None) -> DataFrame:
+def incremental_refresh(tx: DataFrame, runs: DataFrame | None, table: str, run_log: str, as_of, *,
+                        run_id: int | None = None, listed_at: dt.datetime | None = None,
+                        file_log: str | None = None) -> DataFrame:
     """Bring the feature table up to date and record the written days as successful runs.
 
-    Target days (see ``refresh_plan``) are finished days before ``as_of``
-    that have rows and are missing or stale. Their features are computed
-    with windows over the whole history, written into ``table`` (replacing
-    only those days), and recorded in the run-log table at ``run_log`` as
-    SUCCESS rows. The runs known before are those of ``runs`` and of ``run_log``
-    together, so a second call right after finds no targets and writes nothing.
-    A success covers the rows loaded until ``listed_at``, the time (UTC) when the files of
-    ``tx`` were listed; by default that is the start of the call. Rows that arrive during the
-    run are left to the next one. Returns the feature rows of the target days.
+    Target days are finished days before ``as_of`` that have rows and are missing or stale (see
+    ``run_log.due_days``). Their features are computed with windows over the whole history, written into ``table``
+    (replacing only those days), and recorded in the run-log table at ``run_log`` as SUCCESS rows. The runs known
+    before are those of ``runs``, if given, and of ``run_log`` together, so a second call right after finds no
+    targets and writes nothing. A success covers the rows loaded until ``listed_at``, the time (UTC) when the files of
+    ``tx`` were listed; by default that is the start of the call. Rows that arrive during the run are left to the
+    next one. Returns the feature rows of the target days.
+
+    A source without ``loaded_at`` must carry the files of its rows (``load_transactions(..., files=True)``). The files
+    seen are then noted in ``file_log`` (by default beside the run log), and rows of a file not noted yet are new. They
+    are noted first: a run that stops after that still finds their days stale or missing.
     """
     require_columns(tx)
     spark = tx.sparkSession
     listed = listed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     names = [f.name for f in RUN_LOG.fields]
-    runs = runs.select(*names).unionByName(read_feature_table(spark, run_log, RUN_LOG))
+    known = read_feature_table(spark, run_log, RUN_LOG)
+    if runs is not None:
+        known = known.unionByName(runs.select(*names))
+    if "loaded_at" in tx.columns:
+        due = refresh_plan(tx, known, as_of)
+    else:
+        require_columns(tx, [SOURCE_FILE])
+        file_log = file_log or f"{run_log.rstrip('/')}_files"
+        note_new_files(tx, file_log, listed)
+        due = due_days(arrivals_by_file(tx.where(F.col("event_time") < day_start(as_date(as_of))), file_log), known)
     # At most one row per calendar day, so the target list is small; fixing it
     # now keeps the later steps from re-deriving it from the updated run log.
-    days = sorted(r["date"] for r in refresh_plan(tx, runs, as_of).select("date").collect())
+    days = sorted(r["date"] for r in due.select("date").collect())
     if not days:
         return spark.createDataFrame([], daily_features_schema(tx))
-    targets = spark.createDataFrame([(d,) for d in days], "date date")
     written = store_days(client_daily_features(tx, days[0], days[-1], days=days), table)
+    targets = spark.createDataFrame([(d,) for d in days], "date date")
     rid = run_id if run_id is not None else int(listed.timestamp() * 1000)
     log_rows = success_rows(targets, rid, "backfill", listed, listed)
     log_rows.select(*names).write.mode("append").parquet(run_log)

@@ -58,6 +58,12 @@ RUN_LOG = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
 ])
 
+FILE_LOG = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified", T.TimestampType()),
+    T.StructField("seen_at", T.TimestampNTZType()),
+])
+
 FEATURE_COLUMNS = [f.name for f in DAILY_FEATURES.fields]
 
 

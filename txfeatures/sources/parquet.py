@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.fs as pafs
-import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txfeatures.functions.time import event_date, normalize_event_time
-from txfeatures.operators.checks import REQUIRED_COLUMNS, MissingColumnsError, require_columns, require_non_empty
+from txfeatures.operators.checks import REQUIRED_COLUMNS, require_columns, require_non_empty
 from txfeatures.schema import DAILY_FEATURES
-from txfeatures.sources.archives import arrow_uri
+from txfeatures.sources.files import SOURCE_FILE, with_source_file
+from txfeatures.sources.mixed_folds import scan_mixed_folds
 
 
 def scan_parquet_folds(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
@@ -34,28 +30,6 @@ def scan_parquet_folds(spark: SparkSession, root: str, schema: T.StructType | No
     return reader.parquet(f"{root.rstrip('/')}/fold=*")
 
 
-def require_columns_in_files(spark: SparkSession, root: str, required=REQUIRED_COLUMNS) -> None:
-    """Fail with every required column that any file below ``<root>/fold=*`` lacks.
-
-    Executors read the file footers and return only the missing names.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-             .load(f"{root.rstrip('/')}/fold=*").select("path"))
-
-    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            missing = set()
-            for path in batch.column("path").to_pylist():
-                filesystem, inner = pafs.FileSystem.from_uri(arrow_uri(path))
-                with filesystem.open_input_file(inner) as file:
-                    missing |= set(required) - set(pq.read_schema(file).names)
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(missing), pa.string())], ["name"])
-
-    missing = {row.name for row in files.mapInArrow(lacking, "name string").distinct().collect()}
-    if missing:
-        raise MissingColumnsError([c for c in required if c in missing])
-
-
 def normalize_event_times(df: DataFrame, column: str = "event_time") -> DataFrame:
     """``df`` with ``column`` as a zoneless timestamp, whatever its stored type."""
     return df.withColumn(column, normalize_event_time(F.col(column), df.schema[column].dataType))
@@ -75,17 +49,17 @@ def prepare_transactions(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, path: str, *, folds: bool = False,
-                      non_empty: bool = False) -> DataFrame:
+                      non_empty: bool = False, files: bool = False) -> DataFrame:
     """Read raw transactions and prepare them (see ``prepare_transactions``).
 
     ``folds=True`` reads a ``fold=*`` tree with ``scan_parquet_folds``;
-    otherwise ``path`` is any Parquet file or folder. ``non_empty=True`` also
-    fails on an input without rows.
+    otherwise ``path`` is any Parquet file or folder. Folds whose files differ in
+    column types are brought to common types (see ``sources.mixed_folds``).
+    ``non_empty=True`` also fails on an input without rows. ``files=True`` adds
+    the file of each row as ``source_file``.
     """
-    if folds:
-        require_columns_in_files(spark, path)
-    raw = scan_parquet_folds(spark, path) if folds else spark.read.parquet(path)
-    tx = prepare_transactions(raw)
+    raw = scan_mixed_folds(spark, path) if folds else with_source_file(spark.read.parquet(path))
+    tx = prepare_transactions(raw if files else raw.drop(SOURCE_FILE))
     return require_non_empty(tx) if non_empty else tx
 
 

@@ -154,6 +154,44 @@ def test_main_text_in_many_marked_parts_is_whole():
     assert main_text.main_text('<div class="widget">' * 3000 + STORY[0]) == STORY[0]
 
 
+def test_main_text_of_pages_with_missing_tags_and_unknown_sections():
+    story = "\n\n".join(STORY)
+    assert main_text.main_text(f"<html><head><title>T</title><meta charset=utf-8><body>{paragraphs(STORY)}") == story
+    assert main_text.main_text(f"<head><style>p {{}}</style>{paragraphs(STORY)}") == story
+    for odd in ("<![foo[ x ]]>", "<![if gte x]>", "<![endif]>", "<![CDATA[ y ]]>", "<!x>", "<?php z ?>", "</>"):
+        assert main_text.main_text(f"<article>{odd}{paragraphs(STORY)}</article>{odd}").endswith(story)
+
+
+@pytest.mark.parametrize("element", ["article", "div", "main"])
+@pytest.mark.parametrize("mark", ["id=comments", "class=cookie-consent", 'class="gdpr notice"'])
+def test_main_text_wins_over_longer_comments_and_notices(element, mark):
+    answers = "".join(f"<article><p>{t}</p></article>" for t in STORY * 4)
+    story = f"<{element}><h1>Title</h1><p>{STORY[0]}</p></{element}>"
+    want = f"Title\n\n{STORY[0]}"
+    assert main_text.main_text(f"{story}<div {mark}>{answers}</div>") == want
+    assert main_text.main_text(f"<div {mark}>{paragraphs(STORY)}</div>{story}") == want
+    # The mark on a wrapper of the whole page.
+    imprint = f"<p>{STORY[1]}</p>"
+    assert STORY[0] in main_text.main_text(f"<div {mark}>{story.replace(STORY[0], '</p><p>'.join(STORY))}</div>{imprint}")
+
+
+def test_long_pages_with_open_paragraphs_take_linear_time():
+    import time
+    page = "<p>word" * 300_000 + "<div><span>" * 20_000 + "</b>" * 50_000
+    start = time.process_time()
+    assert main_text.main_text(page).count("word") == 300_000
+    assert time.process_time() - start < 30
+
+
+def test_random_markup_never_fails():
+    import random
+    rng = random.Random(12)
+    bits = ["<", ">", "<!", "<![", "]]>", "]>", "<!--", "-->", "</", "<p", "<p>", "</p>", "<div id=comments>", "</div>", "<a href=", '"', "'",
+            "<article>", "</article>", "&", "&amp;", "&#x;", "&#99999999;", "<script>", "</script>", "<title>", "text ", "\0", "=", "/", "<?", "<table>"]
+    for _ in range(3000):
+        assert isinstance(main_text.main_text("".join(rng.choices(bits, k=rng.randint(1, 40)))), str)
+
+
 @pytest.fixture(scope="module")
 def both():
     from tokenizers import Tokenizer

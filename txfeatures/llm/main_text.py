@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from txfeatures.jobs.common import raw_table
 
-#: Elements that never hold main text.
-SKIPPED_TAGS = frozenset("head title script style noscript template nav header footer aside button select textarea "
+#: Elements that never hold main text. ``head`` is not among them: its end tag may be missing, and all it holds is.
+SKIPPED_TAGS = frozenset("title script style noscript template nav header footer aside button select textarea "
                          "iframe svg canvas object menu dialog".split())
 
 #: Words in a class, id or role that mark a part of the page as something else than main text, unless it holds most of it.
@@ -27,8 +27,8 @@ MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "toolbar widget".split())
 #: Before a mark, these words describe what lies around or beside: ``has-sidebar``, ``page-with-comments``.
 LAYOUT_WORDS = frozenset("has no with without".split())
-#: Comments often outgrow the text they are about.
-COMMENT_MARKS = frozenset("comment comments disqus".split())
+#: These parts often outgrow the text they come with, so their length says nothing.
+CLEAR_MARKS = frozenset("comment comments disqus consent cookie cookies gdpr".split())
 #: Marked elements nested deeper than this are judged together with the one around them.
 MARK_LEVELS = 50
 
@@ -47,12 +47,14 @@ RAISE = 5
 class Line(NamedTuple):
     """The text of one block element.
 
-    ``linked`` counts its characters in links, ``scope`` numbers its article or main element (0: none), and
-    ``marks`` has the marks of each marked element around it; ``outer`` of these are around the scope.
+    ``linked`` counts its characters in links, ``titled`` tells that it is the page's heading or in its main element,
+    ``scope`` numbers its article or main element (0: none), and ``marks`` has the marks of each marked element around
+    it; ``outer`` of these are around the scope.
     """
 
     text: str
     linked: int
+    titled: bool
     scope: int
     outer: int
     marks: tuple[frozenset[str], ...]
@@ -82,20 +84,24 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, bool]] = []
+        self.depth: Counter[str] = Counter()
         self.text: list[str] = []
         self.scopes = [(0, 0)]
         self.marks: list[tuple[frozenset[str], ...]] = [()]
-        self.linked = self.skipping = self.links = self.last_scope = 0
+        self.linked = self.skipping = self.last_scope = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(Line(text, self.linked, *self.scopes[-1], self.marks[-1]))
+            titled = self.depth["h1"] + self.depth["main"] > 0
+            self.lines.append(Line(text, self.linked, titled, *self.scopes[-1], self.marks[-1]))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
+            if self.depth["p"]:  # a paragraph ends where the next block starts
+                self.close_element("p")
         if tag == "br":
             self.text.append("\n")
         if tag in VOID_TAGS:
@@ -110,33 +116,38 @@ class LineReader(HTMLParser):
         if tag in SCOPE_TAGS:
             self.last_scope += 1
             self.scopes.append((self.last_scope, len(self.marks[-1])))
-        self.count(tag, skipped, 1)
+        self.depth[tag] += 1
+        self.skipping += skipped
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS or tag in SKIPPED_TAGS:
             self.end_line()
-        if any(name == tag for name, *_ in self.open):
-            while True:
-                name, skipped, marked = self.open.pop()
-                if skipped or marked:
-                    self.end_line()
-                if marked:
-                    self.marks.pop()
-                self.count(name, skipped, -1)
-                if name in SCOPE_TAGS:
-                    self.scopes.pop()
-                if name == tag:
-                    break
-
-    def count(self, tag: str, skipped: bool, step: int) -> None:
-        self.skipping += step * skipped
-        self.links += step * (tag == "a")
+        if self.depth[tag]:
+            self.close_element(tag)
+
+    def close_element(self, tag: str) -> None:
+        """Close the innermost open ``tag`` and all that was left open in it."""
+        name = None
+        while name != tag:
+            name, skipped, marked = self.open.pop()
+            if skipped or marked:
+                self.end_line()
+            if marked:
+                self.marks.pop()
+            if name in SCOPE_TAGS:
+                self.scopes.pop()
+            self.depth[name] -= 1
+            self.skipping -= skipped
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments in a page, whatever they are called."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data: str) -> None:
         if self.skipping:
             return
         self.text.append(data)
-        if self.links:
+        if self.depth["a"]:
             self.linked += len(data.strip())
 
 
@@ -145,7 +156,8 @@ def unmarked(lines: list[Line], level: int = 0) -> list[Line]:
 
     Parts with the same marks are judged together, by their text outside links. They stay if they outweigh all other
     marked parts and the unmarked rest, or if they hold an article or main element and the rest has none. What stays
-    is a wrapper, and the marked parts in it are judged in the same way. Comments weigh less than other text.
+    is a wrapper, and the marked parts in it are judged in the same way. Comments and cookie notices do not stay beside
+    a text of any length, unless they hold the page's heading or main element and the rest does not.
     """
     def weight(part: list[Line]) -> int:
         return sum(x.own * (RAISE if x.scope else 1) for x in part)
@@ -155,12 +167,19 @@ def unmarked(lines: list[Line], level: int = 0) -> list[Line]:
         (parts[line.marks[level]] if len(line.marks) > level else rest).append(line)
     if not parts:
         return lines
-    weights = {marks: weight(part) / (1 if marks.isdisjoint(COMMENT_MARKS) else RAISE) for marks, part in parts.items()}
-    least = max(weight(rest), *weights.values())
+    clear = {marks for marks in parts if not marks.isdisjoint(CLEAR_MARKS)}
+    others = [*rest, *chain(*(part for marks, part in parts.items() if marks not in clear))]
+    if weight(others) >= SURGE_CHARS:
+        titled = any(x.titled for x in others)
+        parts = {marks: part for marks, part in parts.items()
+                 if marks not in clear or (not titled and any(x.titled for x in part))}
+    weights = {marks: weight(part) for marks, part in parts.items()}
+    least = max([weight(rest), *weights.values()])
     scoped = any(x.scope and x.text for x in rest)
     kept = {id(x) for x in rest}
     for marks, part in parts.items():
-        if weights[marks] >= least > 0 or (not scoped and any(x.outer > level and x.text for x in part)):
+        wrapper = marks in clear and any(x.titled for x in part)
+        if wrapper or weights[marks] >= least > 0 or (not scoped and any(x.outer > level and x.text for x in part)):
             kept.update(id(x) for x in unmarked(part, level + 1))
     return [x for x in lines if id(x) in kept]
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.support import assert_matches_sql
+from txfeatures.jobs import audits as ja
 from txfeatures.jobs import features as jf
 from txfeatures.jobs import profiles as jp
 from txfeatures.jobs import runs as jr
@@ -15,6 +16,8 @@ from txfeatures.jobs import lookups as jl
 from txfeatures.jobs import reports as jq
 
 CASES = [
+    ("features_as_stored", ja.features_as_stored, ja.FEATURES_AS_STORED_SQL),
+    ("changed_client_days", ja.changed_client_days, ja.CHANGED_CLIENT_DAYS_SQL),
     ("features_as_of", jl.features_as_of, jl.FEATURES_AS_OF_SQL),
     ("monthly_feature_drift", jl.monthly_feature_drift, jl.MONTHLY_FEATURE_DRIFT_SQL),
     ("load_transactions", jf.load_transactions, jf.LOAD_TRANSACTIONS_SQL),

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -28,6 +28,8 @@ FREQUENT = 30
 #: One prefix token more for every so many tokens.
 EXTENSION = 16
 TILE = 512
+#: Members of a larger group that all others are compared with first.
+PILOTS = 16
 #: Ids up to this number (16 MB) are sent to all executors instead of moving the texts to them.
 BROADCAST_IDS = 2_000_000
 
@@ -155,19 +157,8 @@ def links_within(ids: np.ndarray, tokens: list[np.ndarray], percent: int) -> lis
     return [(int(ids[i]), int(ids[k])) for i, k in enumerate(label) if i != k]
 
 
-def verified_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: enough links to join all similar classes that are in one group (``hub``, ``cls``).
-
-    A group that exceeds a tile is dealt into blocks of half a tile, and each pair of blocks is one tile.
-    """
-    half = TILE // 2
-    sized = groups.groupBy("hub").agg(F.ceil(F.count("*") / half).cast("int").alias("blocks"))
-    dealt = groups.join(sized, "hub").withColumn("own", F.pmod(F.xxhash64("cls"), F.col("blocks")).cast("int"))
-    small = dealt.where("blocks <= 2").select(F.xxhash64("hub").alias("tile"), "cls")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    large = (dealt.where("blocks > 2").select("hub", "cls", "own", other).where("own <> other")
-             .select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "cls"))
-    tiles = small.unionByName(large)
+def linked_in_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that join the similar classes of each tile (``tile``, ``cls``)."""
     bins = max(1, tiles.count() // (2 * TILE))
     full = tiles.join(sets, "cls").withColumn("bin", F.pmod("tile", F.lit(bins)))
 
@@ -184,6 +175,63 @@ def verified_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return full.select("bin", "tile", "id", "tokens").groupBy("bin").applyInArrow(verify, "a long, b long")
 
 
+def blocks_of(n: Column) -> Column:
+    return F.ceil(n / (TILE // 2)).cast("int")
+
+
+def numbers_below(n: Column) -> Column:
+    """One row for each of 0 to ``n`` - 1."""
+    return F.explode(F.sequence(F.lit(0), n - 1))
+
+
+def pilot_tiles(crowded: DataFrame) -> DataFrame:
+    """``tile, cls``: crowded groups (``hub``, ``cls``, ``members``) in blocks, each together with the group's pilots.
+
+    The pilots are a few members picked by hash. Members that are similar to the same one are joined through it.
+    """
+    dealt = crowded.withColumn("block", F.pmod(F.xxhash64("cls"), blocks_of(F.col("members"))))
+    by_hash = W.partitionBy("hub").orderBy(F.xxhash64("cls", F.lit(1)), "cls")
+    pilots = (crowded.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= PILOTS)
+              .select("hub", "cls", numbers_below(blocks_of(F.col("members"))).alias("block")))
+    return dealt.select("hub", "cls", "block").unionByName(pilots).select(F.xxhash64("hub", "block").alias("tile"), "cls")
+
+
+def remaining_tiles(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """``tile, cls``: what is left to compare in crowded groups (``hub``, ``cls``, ``id``, ``members``).
+
+    Members of the group's largest component so far need no comparison with each other. Blocks of all others meet
+    blocks of the whole group.
+    """
+    known = (crowded.join(components, F.col("id") == F.col("node"), "left")
+             .select("hub", "cls", "members", F.coalesce("component", "id").alias("component")))
+    largest = (known.groupBy("hub", "component").agg(F.count("*").alias("n"))
+               .groupBy("hub").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
+               .where("others > 0"))
+    open_ = stored(known.join(F.broadcast(stored(largest, "largest-components")), "hub"), "open-groups")
+    place = lambda n: F.pmod(F.xxhash64("cls"), blocks_of(F.col(n))).cast("int")
+    whole = open_.select("hub", "cls", place("members").alias("block"), numbers_below(blocks_of(F.col("others"))).alias("other"))
+    others = (open_.where("component <> largest")
+              .select("hub", "cls", numbers_below(blocks_of(F.col("members"))).alias("block"), place("others").alias("other")))
+    return whole.unionByName(others).select(F.xxhash64("hub", "block", "other").alias("tile"), "cls")
+
+
+def verified_links(groups: DataFrame, partners: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: enough links to join all similar classes that are in one group (``hub``, ``cls``).
+
+    A group that fits a tile is compared as a whole. A larger one mostly holds one family of near copies, so its members
+    first meet a few pilots, and only those that this leaves apart are compared with the whole group.
+    """
+    # One row per crowded group; stored, so that Spark knows how few they are and leaves the groups where they lie.
+    sizes = stored(groups.groupBy("hub").agg(F.count("*").alias("members")).where(F.col("members") > TILE), "crowded-groups")
+    small = groups.join(sizes, "hub", "left_anti").select(F.xxhash64("hub").alias("tile"), "cls")
+    if sizes.isEmpty():
+        return linked_in_tiles(small, sets, percent)
+    crowded = stored(groups.join(sizes, "hub").join(partners.select("cls", "id"), "cls"), "crowded-members")
+    known = stored(smallest_reachable(linked_in_tiles(small.unionByName(pilot_tiles(crowded)), sets, percent)), "known-links")
+    rest = linked_in_tiles(remaining_tiles(crowded, known), sets, percent)
+    return known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest)
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                           percent: int = 75) -> DataFrame:
     """``id_col, n_shingles, component_id`` of every row.
@@ -219,7 +267,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     sets = read_sets(texts_of(texts, partners.select("id")), "id long, cls long, tokens binary",
                      lambda i, t: (i, set_class(t), t.tobytes()), size)
-    components = smallest_reachable(verified_links(groups, sets, percent))
+    components = smallest_reachable(verified_links(groups, partners, sets, percent))
     named = classes.join(components, F.col("id") == F.col("node"), "left").select("cls", F.coalesce("component", "id").alias("component"))
     return (members.join(named, "cls", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):

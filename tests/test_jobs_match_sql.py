@@ -51,6 +51,7 @@ CASES = [
     ("rolling_mean_list", jp.rolling_mean_list, jp.ROLLING_MEAN_LIST_SQL),
     ("event_type_mean_list", jp.event_type_mean_list, jp.EVENT_TYPE_MEAN_LIST_SQL),
     ("union_buckets", jp.union_buckets, jf.CLIENT_DAILY_FEATURES_SQL),
+    ("daily_run_from_snapshot", jr.daily_run_from_snapshot, jr.DAILY_RUN_FROM_SNAPSHOT_SQL),
     ("daily_run", jr.daily_run, jr.DAILY_RUN_SQL),
     ("backfill_run", jr.backfill_run, jr.BACKFILL_RUN_SQL),
     ("bucketed_backfill", jr.bucketed_backfill, jr.BUCKETED_BACKFILL_SQL),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txfeatures.jobs.common import raw_table, transactions
 from txfeatures.jobs.features import client_daily_features_sql
-from txfeatures.plans import run_log, runs
+from txfeatures.plans import run_log, runs, snapshots
 from txfeatures.session import work_dir
 
-DAILY_RUN_DAY = "2024-05-15"
+DAILY_RUN_DAY, PREVIOUS_MONTH = "2024-05-15", "2024-04-01"
 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = "2024-01-01", "2024-06-30"
 SCHEDULE_FIRST_DAY, SCHEDULE_LAST_DAY = "2023-01-01", "2024-06-30"
 AS_OF = "2024-07-01"
@@ -25,6 +25,16 @@ def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
 DAILY_RUN_SQL = client_daily_features_sql("trx", DAILY_RUN_DAY, DAILY_RUN_DAY)
 
 
+def daily_run_from_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same day from a monthly snapshot, itself built from the one of the month before."""
+    tx, path = transactions(spark, base_dir), work_dir(spark, "snapshots")
+    snapshots.roll_snapshot(tx, path, PREVIOUS_MONTH)
+    return snapshots.daily_run_from_snapshot(tx, work_dir(spark, "daily_features"), path, DAILY_RUN_DAY)
+
+
+DAILY_RUN_FROM_SNAPSHOT_SQL = DAILY_RUN_SQL
+
+
 def backfill_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compute and store the first half of 2024 in one run."""
     table = work_dir(spark, "daily_features")

@@ -54,11 +54,12 @@ def _reported(first_day=None, last_day=None, days: Sequence[dt.date] | None = No
 
 
 def latest_rows(tx: DataFrame, rows: int, *, first_day=None, tie_break: Sequence[str] | None = None,
-                keys: Sequence[str] = ("client_id",)) -> DataFrame:
+                keys: Sequence[str] = ("client_id",), carry: Sequence[str] = ()) -> DataFrame:
     """The last ``rows`` rows of each client-day in history order, numbered backwards by ``_back`` from 1.
 
     Rows before ``first_day``, and those without a time, count as one day with a null ``date``. Spark applies the
-    limit on each side of the shuffle, so a crowded day or a long past is cut where it is read.
+    limit on each side of the shuffle, so a crowded day or a long past is cut where it is read. ``carry`` names
+    ordering columns to keep.
     """
     day = F.col("date") if first_day is None else F.when(F.col("date") >= F.lit(as_date(first_day)), F.col("date"))
     ties = tie_columns(tx, tie_break)
@@ -66,7 +67,7 @@ def latest_rows(tx: DataFrame, rows: int, *, first_day=None, tie_break: Sequence
     needed = list(dict.fromkeys([*keys, "date", "event_time", "amount", *ties]))
     return (tx.select(*needed).withColumn("date", day)
             .withColumn("_back", F.row_number().over(Window.partitionBy(*keys, "date").orderBy(*backwards)))
-            .where(F.col("_back") <= rows).select(*keys, "date", "amount", "_back"))
+            .where(F.col("_back") <= rows).select(*dict.fromkeys([*keys, "date", "amount", "_back", *carry])))
 
 
 def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, window_rows: int = 30,
@@ -91,7 +92,7 @@ def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, wi
             .select(*keys, "date", "mean_amount_30d"))
 
 
-def _day_means(typed: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+def day_means(typed: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
     """Per client and day, the mean amount and the mean of the type means ``_tm`` over the day's rows.
 
     ``typed`` has one row per client, event type and day: sum ``_s`` and number ``_c`` of amounts, and rows ``_n``.
@@ -118,11 +119,11 @@ def means_by_day_and_type(tx: DataFrame, first_day=None, last_day=None, *, days:
     typed = type_day_sums(tx.withColumn("date", F.when(_reported(first_day, last_day, days), F.col("date"))), keys)
     whole = Window.partitionBy(*keys, "event_type")
     total = F.sum("_c").over(whole)
-    return _day_means(typed.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
+    return day_means(typed.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
                       .where(F.col("date").isNotNull()), keys)
 
 
-def _side_by_side(trailing: DataFrame, by_day: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+def side_by_side(trailing: DataFrame, by_day: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
     """Both halves of the daily features in one row per client and day; either may be null, clients too."""
     return (trailing.unionByName(by_day, allowMissingColumns=True).groupBy(*keys, "date")
             .agg(*[F.max(c).alias(c) for c in FEATURE_COLUMNS[2:]]))
@@ -141,7 +142,7 @@ def client_daily_features(tx: DataFrame, first_day=None, last_day=None, *, windo
     """
     trailing = end_of_day_rolling_means(tx, first_day=first_day, last_day=last_day, window_rows=window_rows,
                                         tie_break=tie_break, days=days, keys=keys)
-    return _side_by_side(trailing, means_by_day_and_type(tx, first_day, last_day, days=days, keys=keys), keys)
+    return side_by_side(trailing, means_by_day_and_type(tx, first_day, last_day, days=days, keys=keys), keys)
 
 
 def daily_event_type_baseline(tx: DataFrame) -> DataFrame:
@@ -209,4 +210,4 @@ def point_in_time_daily_features(tx: DataFrame, first_day, last_day, *, window_r
     amounts = F.sum("_c").over(upto)
     running = (type_day_sums(dated).withColumn("_tm", F.when(amounts > 0, F.sum("_s").over(upto) / amounts))
                .where(_reported(first_day, last_day)))
-    return _side_by_side(trailing, _day_means(running))
+    return side_by_side(trailing, day_means(running))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from txfeatures.functions.keys import client_bucket
 from txfeatures.functions.time import as_date, day_start
 from txfeatures.operators.checks import require_columns
+from txfeatures.operators.filters import filter_date_range
 from txfeatures.operators.history import tie_columns
 from txfeatures.plans.arrivals import arrivals_by_file, note_new_files
 from txfeatures.plans.daily_features import client_daily_features
@@ -31,18 +32,26 @@ from txfeatures.sources.files import SOURCE_FILE
 from txfeatures.sources.parquet import read_feature_days, read_feature_table
 
 
-def store_days(features: DataFrame, table: str) -> DataFrame:
+def days_with_rows(tx: DataFrame, first_day, last_day) -> list[dt.date]:
+    """The days of a range that have rows, and so features; reads event times of the range only."""
+    return sorted(d for (d,) in filter_date_range(tx, first_day, last_day).select("date").distinct().collect())
+
+
+def store_days(features: DataFrame, table: str, days: Sequence[dt.date]) -> DataFrame:
     """Write computed feature rows by day and return the stored rows of exactly those days.
 
-    A stopped write leaves the table as it was; days without rows are neither written nor returned.
+    ``days`` are the days that ``features`` has rows for. A stopped write leaves the table as it was; days without rows
+    are neither written nor returned.
     """
-    return read_feature_days(features.sparkSession, table, write_daily_partitions(features, table), features.schema)
+    write_daily_partitions(features, table)
+    return read_feature_days(features.sparkSession, table, days, features.schema)
 
 
 def backfill_run(tx: DataFrame, table: str, first_day, last_day) -> DataFrame:
     """Compute ``[first_day, last_day]`` in one run and store it by day; return what was stored."""
     require_columns(tx)
-    return store_days(client_daily_features(tx, as_date(first_day), as_date(last_day)), table)
+    first, last = as_date(first_day), as_date(last_day)
+    return store_days(client_daily_features(tx, first, last), table, days_with_rows(tx, first, last))
 
 
 def daily_run(tx: DataFrame, table: str, day) -> DataFrame:
@@ -91,7 +100,8 @@ def bucketed_backfill(tx: DataFrame, table: str, first_day, last_day, n_buckets:
     bucket's days, so the buckets are unioned first.
     """
     require_columns(tx)
-    return store_days(bucketed_features(tx, as_date(first_day), as_date(last_day), n_buckets), table)
+    first, last = as_date(first_day), as_date(last_day)
+    return store_days(bucketed_features(tx, first, last, n_buckets), table, days_with_rows(tx, first, last))
 
 
 def incremental_refresh(tx: DataFrame, runs: DataFrame | None, table: str, run_log: str, as_of, *,
@@ -130,7 +140,7 @@ def incremental_refresh(tx: DataFrame, runs: DataFrame | None, table: str, run_l
     days = sorted(r["date"] for r in due.select("date").collect())
     if not days:
         return spark.createDataFrame([], daily_features_schema(tx))
-    written = store_days(client_daily_features(tx, days[0], days[-1], days=days), table)
+    written = store_days(client_daily_features(tx, days[0], days[-1], days=days), table, days)
     targets = spark.createDataFrame([(d,) for d in days], "date date")
     rid = run_id if run_id is not None else int(listed.timestamp() * 1000)
     log_rows = success_rows(targets, rid, "backfill", listed, listed)

@@ -7,10 +7,7 @@ a rerun simply writes again.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from txfeatures.schema import DAILY_FEATURES, HISTORY_PROFILE
@@ -37,25 +34,21 @@ def store_and_read(df: DataFrame, base: str, name: str,
 
 
 def write_daily_partitions(df: DataFrame, path: str, compression: str = "snappy",
-                           date_col: str = "date") -> list[dt.date]:
-    """Write one ``date=`` folder per day present in ``df``, replacing only those days; return the days.
+                           date_col: str = "date") -> None:
+    """Write one ``date=`` folder per day present in ``df``, replacing only those days.
 
     Dynamic partition overwrite leaves every day that ``df`` does not carry
     untouched, and an empty ``df`` changes nothing. Rows are range-partitioned
     by (date, client) before the write: a large day is spread over several
-    tasks, and each task writes a few sorted files instead of one per day. The
-    days are noted while the rows are written, so ``df`` is computed once.
+    tasks, and each task writes a few sorted files instead of one per day.
     """
     key_cols = [date_col] + (["client_id"] if "client_id" in df.columns else [])
     laid_out = df.repartitionByRange(*key_cols).sortWithinPartitions(*key_cols)
-    written = Observation()
-    # Noted after the shuffle: Spark drops what stands before it when there are no rows.
-    (laid_out.observe(written, F.collect_set(date_col).alias("days")).write.mode("overwrite")
+    (laid_out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy(date_col)
      .parquet(path))
-    return sorted(written.get["days"])
 
 
 def write_history_snapshot(df: DataFrame, path: str, compression: str = "snappy") -> str:

@@ -107,15 +107,18 @@ def as_matrix(values: list[bytes]) -> np.ndarray:
     return np.array([np.frombuffer(v, np.float32) for v in values])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> QualityModel | None:
-    """Learn from at most ``sample`` labelled and ``sample`` other documents, those with the least id hashes.
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, pool: int = 3000) -> QualityModel | None:
+    """Learn from at most ``sample`` labelled documents and a ``pool`` of others, those with the least id hashes.
+
+    The pool is what the two classifiers label for each other.
 
     Ids are chosen before any text is read; a document with several labels takes the lowest.
     """
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    least = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    least = lambda ids, n: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     ids = docs.select("doc_id").distinct()
-    chosen = least(ids.join(marks, "doc_id")).unionByName(least(ids.join(marks, "doc_id", "left_anti").withColumn("quality", F.lit(-1))))
+    chosen = least(ids.join(marks, "doc_id"), sample).unionByName(
+        least(ids.join(marks, "doc_id", "left_anti").withColumn("quality", F.lit(-1)), pool))
     rows = featured(docs.join(F.broadcast(chosen), "doc_id"), ["doc_id", "quality"]).collect()
     rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.text_view))
     if not rows:

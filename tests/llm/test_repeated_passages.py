@@ -39,9 +39,9 @@ def corpus(size):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("size, crowded, shard_words", [(50, 2000, 10 ** 6), (50, 5, 2000), (12, 40, 3000)])
-def test_removed_passages_equal_brute_force(spark, monkeypatch, size, crowded, shard_words):
-    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
+@pytest.mark.parametrize("size, segments, shard_words", [(50, 2000, 10 ** 6), (50, 5, 2000), (50, 1, 2000), (12, 40, 3000)])
+def test_removed_passages_equal_brute_force(spark, monkeypatch, size, segments, shard_words):
+    monkeypatch.setattr(repeated_passages, "ANCHOR_SEGMENTS", segments)
     monkeypatch.setattr(repeated_passages, "SHARD_WORDS", shard_words)
     rows = corpus(size)
     rows += rows[:4]
@@ -52,6 +52,21 @@ def test_removed_passages_equal_brute_force(spark, monkeypatch, size, crowded, s
     assert sum(r.n_removed for r in got) > 1000
 
 
+@pytest.mark.parametrize("size", [5, 8, 9, 12, 50])
+def test_longer_anchors_tell_windows_apart_alike_in_every_text(size):
+    rng = np.random.default_rng(size)
+    shared = rng.integers(1, 1 << 60, 2 * size).astype(np.uint64)
+    texts = [np.concatenate([rng.integers(1, 1 << 60, n).astype(np.uint64), shared, shared[:n]]) for n in (0, 3, size)]
+    for level in range(1, 8):
+        seen = {}
+        for words in texts:
+            for k, anchor in enumerate(repeated_passages.passage_hashes(words, size, level)):
+                seen.setdefault(words[k:k + size].tobytes(), set()).add(int(anchor))
+        assert all(len(anchors) == 1 for anchors in seen.values())
+        if level >= 6:
+            assert len({min(anchors) for anchors in seen.values()}) == len(seen)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.remove_repeated_passages(df).count() == 0

@@ -6,6 +6,9 @@
 2. Equal segments collapse to the first text that has them. Later texts lose those segments as a whole.
 3. Different segments with the same anchor may overlap in part. They are gathered into shards by anchor. Each shard
    builds an FM-index and streams its segments through it, which gives the first text of every window.
+4. An anchor with too many different segments for one index is divided: its windows are told apart by a longer passage
+   around the anchor, which equal windows share as well. The finer segments take steps 2 and 3 again. Each division
+   halves what is left of a window, so after six of them a passage is a whole window and nothing is left to compare.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from txfeatures.llm.word_hashes import mixed, powers, window_hashes, word_hashes
 RUN = 8
 #: Words of a shard's segments. More shards are used for more text.
 SHARD_WORDS = 1_000_000
-#: Anchors with more different segments than this would fill a shard; their windows are compared one by one.
-CROWDED = 2_000
+#: Different segments of one anchor that an index takes. The segments of a fuller anchor are divided over several indexes.
+ANCHOR_SEGMENTS = 2_000
 
 
 def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -37,17 +40,46 @@ def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - size + width], values[size - width:]) if size > width else values
 
 
-def segments_of(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``anchor, content hash, first word, number of words`` of each segment of one text."""
+def passage_hashes(words: np.ndarray, size: int, level: int) -> np.ndarray:
+    """For every window, the hash of a passage in it that grows with ``level`` from the least word run to the whole window.
+
+    Each level adds half of the words that are left, before the passage if the window has as many there, else after
+    it. That depends on the window's own words only, so equal windows have equal passages at every level.
+    """
+    run = min(RUN, size)
+    first = np.arange(len(words) - size + 1)
+    low = first + np.lib.stride_tricks.sliding_window_view(window_hashes(words, run), size - run + 1).argmin(axis=1)
+    high = low + run
+    for _ in range(level):
+        left = size - (high - low)
+        half = (left + 1) // 2
+        before = low - first >= half
+        low, high = np.where(before, low - half, low), np.where(before, high, high + left - half + 1)
+    return span_hashes(words, low, high)
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each span of words."""
+    up, down = powers(1 << max(16, len(words).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def segments_of(words: np.ndarray, size: int, level: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``anchor, content hash, first word, number of words`` of each segment of one text.
+
+    From ``level`` 1 on, the anchor is a longer passage (``passage_hashes``). Once that is the whole window, every
+    window is a segment.
+    """
     if len(words) < size:
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    anchors = sliding_least(window_hashes(words, min(RUN, size)), size - min(RUN, size) + 1)
-    heads = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    run = min(RUN, size)
+    anchors = passage_hashes(words, size, level) if level else sliding_least(window_hashes(words, run), size - run + 1)
+    single = level > 0 and level >= (size - run).bit_length()
+    heads = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | single]))
     ends = np.append(heads[1:], len(anchors)) + size - 1
-    up, down = powers(1 << max(16, len(words).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)])
-    content = mixed((sums[ends] - sums[heads]) * down[heads] + (ends - heads).astype(np.uint64))
+    content = span_hashes(words, heads, ends)
     return anchors[heads].view(np.int64), content.view(np.int64), heads, ends - heads
 
 
@@ -68,8 +100,8 @@ def find_segments(texts: DataFrame, size: int) -> DataFrame:
 
 
 def with_words(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """``segments`` (anchor, content, id, start, length) with the word hashes of each, from the text of ``id``."""
-    wanted = segments.groupBy("id").agg(F.collect_list(F.struct("anchor", "content", "start", "length")).alias("parts"))
+    """``segments`` (anchor, content, kinds, id, start, length) with the word hashes of each, from the text of ``id``."""
+    wanted = segments.groupBy("id").agg(F.collect_list(F.struct("anchor", "content", "kinds", "start", "length")).alias("parts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,12 +110,12 @@ def with_words(segments: DataFrame, texts: DataFrame) -> DataFrame:
                 parts = batch.column("parts")[row].as_py()
                 cut = [words[p["start"]:p["start"] + p["length"]].tobytes() for p in parts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["anchor"] for p in parts], pa.int64()), pa.array([p["content"] for p in parts], pa.int64()),
+                    [*[pa.array([p[c] for p in parts], pa.int64()) for c in ("anchor", "content", "kinds")],
                      pa.array([batch.column("id")[row].as_py()] * len(parts), pa.int64()), pa.array(cut, pa.binary())],
-                    ["anchor", "content", "id", "words"])
+                    ["anchor", "content", "kinds", "id", "words"])
 
     # A repeated row supplies its segments again.
-    return (texts.join(wanted, "id").mapInArrow(run, "anchor long, content long, id long, words binary"))
+    return texts.join(wanted, "id").mapInArrow(run, "anchor long, content long, kinds long, id long, words binary")
 
 
 def earlier_stretches(ids: np.ndarray, least: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,20 +140,58 @@ def search_shards(segments: DataFrame, size: int, shards: int) -> DataFrame:
     return keyed.groupBy("shard").applyInArrow(search, "anchor long, content long, low long, high long")
 
 
-def compare_windows(segments: DataFrame, size: int) -> DataFrame:
-    """The same for anchors that too many segments share: every window is compared by its hash."""
+def divide_segments(segments: DataFrame, size: int, level: int) -> DataFrame:
+    """The finer segments of each segment at ``level``, with their words; ``of`` names the segment they are cut from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows = [window_hashes(np.frombuffer(w.as_py(), np.uint64), size) for w in batch.column("words")]
-            counts = [len(w) for w in windows]
-            columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("anchor", "content", "id")]
-            low = np.concatenate([np.arange(n) for n in counts]) if counts else np.zeros(0, np.int64)
-            values = np.concatenate(windows).view(np.int64) if counts else low
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, low, values)], ["anchor", "content", "id", "low", "window"])
+            for row in range(batch.num_rows):
+                words = np.frombuffer(batch.column("words")[row].as_py(), np.uint64)
+                found = segments_of(words, size, level)
+                n = len(found[0])
+                cut = [words[a:a + k].tobytes() for a, k in zip(found[2], found[3])]
+                same = [np.full(n, batch.column(c)[row].as_py(), np.int64) for c in ("anchor", "content", "id")]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*same, *found)] + [pa.array(cut, pa.binary())],
+                                                 ["of_anchor", "of_content", "id", "anchor", "content", "start", "length", "words"])
+
+    return segments.mapInArrow(run, "of_anchor long, of_content long, id long, anchor long, content long, start long, length long, words binary")
+
 
-    windows = segments.mapInArrow(run, "anchor long, content long, id long, low long, window long")
-    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return windows.join(first, "window").where("first < id").select("anchor", "content", "low", (F.col("low") + 1).alias("high"))
+def compared_anchors(distinct: DataFrame) -> DataFrame:
+    """``anchor, kinds``: anchors whose different segments (anchor, content, id) first occur in different texts."""
+    return (distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("id").alias("first"), F.max("id").alias("last"))
+            .where("first < last").select("anchor", "kinds"))
+
+
+def search_segments(segments: DataFrame, size: int, level: int = 0) -> DataFrame:
+    """``anchor, content, low, high``: the windows of each different segment that an earlier text has.
+
+    ``segments`` has ``anchor, content, kinds, id, words``. Anchors with too many kinds for one index are divided.
+    """
+    indexed = segments.where(F.col("kinds") <= ANCHOR_SEGMENTS)
+    volume = indexed.agg(F.sum(F.length("words") / 8)).first()[0] or 0
+    found = search_shards(indexed.drop("kinds"), size, int(volume // SHARD_WORDS) + 1)
+    full = segments.where(F.col("kinds") > ANCHOR_SEGMENTS)
+    if full.isEmpty():
+        return found
+    finer = stored(divide_segments(full, size, level + 1), "finer-segments")
+    distinct = stored(finer.groupBy("anchor", "content").agg(F.min("id").alias("id")), "distinct-segments")
+    # Equal content means equal words, whichever row they come from.
+    several = stored(finer.join(compared_anchors(distinct), "anchor").groupBy("anchor", "content", "kinds")
+                     .agg(F.min("id").alias("id"), F.first("words").alias("words")), "segment-words")
+    spans = repeated_windows(finer.drop("words"), distinct, search_segments(several, size, level + 1), size)
+    return found.unionByName(spans.select(F.col("of_anchor").alias("anchor"), F.col("of_content").alias("content"), "low", "high"))
+
+
+def repeated_windows(segments: DataFrame, distinct: DataFrame, partly: DataFrame, size: int) -> DataFrame:
+    """``segments`` with ``low, high``: their windows that an earlier text has, counted like ``start``.
+
+    Segments equal to one of an earlier text are repeated as a whole, the first ones where ``partly`` says so.
+    """
+    owned = segments.join(distinct.select("anchor", "content", F.col("id").alias("first")), ["anchor", "content"])
+    whole = owned.where("id > first").withColumn("low", F.col("start")).withColumn("high", F.col("start") + F.col("length") - size + 1)
+    part = (owned.where("id = first").join(partly, ["anchor", "content"])
+            .withColumn("low", F.col("start") + F.col("low")).withColumn("high", F.col("start") + F.col("high")))
+    return whole.unionByName(part)
 
 
 def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
@@ -131,19 +201,9 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     segments = stored(segments.join(shared, "anchor"), "shared-segments")
     distinct = stored(segments.groupBy("anchor", "content").agg(F.min("id").alias("id"), F.min_by("start", F.struct("id", "start")).alias("start"),
                                                               F.first("length").alias("length")), "distinct-segments")
-    counted = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    several = stored(with_words(distinct.join(counted, "anchor").drop("kinds"), texts)
-                     .join(counted, "anchor"), "segment-words")
-    shared_out = several.where(F.col("kinds") <= CROWDED)
-    volume = shared_out.agg(F.sum(F.length("words") / 8)).first()[0] or 0
-    partly = (search_shards(shared_out.drop("kinds"), size, int(volume // SHARD_WORDS) + 1)
-              .unionByName(compare_windows(several.where(F.col("kinds") > CROWDED).drop("kinds"), size)))
-
-    owned = segments.join(distinct.select("anchor", "content", F.col("id").alias("first")), ["anchor", "content"])
-    whole = owned.where("id > first").select("id", "start", (F.col("start") + F.col("length")).alias("end"))
-    part = (owned.where("id = first").join(partly, ["anchor", "content"])
-            .select("id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + size - 1).alias("end")))
-    return whole.unionByName(part)
+    several = stored(with_words(distinct.join(compared_anchors(distinct), "anchor"), texts), "segment-words")
+    return (repeated_windows(segments, distinct, search_segments(several, size), size)
+            .select("id", F.col("low").alias("start"), (F.col("high") + size - 1).alias("end")))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 50) -> DataFrame:

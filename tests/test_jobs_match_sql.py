@@ -19,6 +19,7 @@ CASES = [
     ("features_as_stored", ja.features_as_stored, ja.FEATURES_AS_STORED_SQL),
     ("changed_client_days", ja.changed_client_days, ja.CHANGED_CLIENT_DAYS_SQL),
     ("features_as_of", jl.features_as_of, jl.FEATURES_AS_OF_SQL),
+    ("feature_target_strength", jl.feature_target_strength, jl.FEATURE_TARGET_STRENGTH_SQL),
     ("monthly_feature_drift", jl.monthly_feature_drift, jl.MONTHLY_FEATURE_DRIFT_SQL),
     ("load_transactions", jf.load_transactions, jf.LOAD_TRANSACTIONS_SQL),
     ("derive_event_date", jf.derive_event_date, jf.DERIVE_EVENT_DATE_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txfeatures.jobs.common import raw_table, transactions
 from txfeatures.jobs.features import client_daily_features_sql
-from txfeatures.plans import drift, lookup
+from txfeatures.plans import drift, feature_strength, lookup
 from txfeatures.plans.daily_features import client_daily_features
 
 
@@ -34,6 +34,27 @@ FROM ask a LEFT JOIN found f USING (client_id, month)
 """
 
 
+def feature_target_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per labelled month, how well each daily feature tells clients with the outcome from those without."""
+    return feature_strength.feature_target_strength(transactions(spark, base_dir), raw_table(spark, base_dir, "client_targets"))
+
+
+FEATURE_TARGET_STRENGTH_SQL = f"""
+WITH f AS ({FEATURES_AS_OF_SQL}),
+long AS (SELECT l.month, l.target, u.feature, round(u.v, 6) AS v
+         FROM (SELECT DISTINCT client_id, month, target FROM client_targets) l
+         JOIN f ON f.client_id IS NOT DISTINCT FROM l.client_id AND f.month = l.month,
+         LATERAL (VALUES ('daily_mean_amount', daily_mean_amount), ('mean_amount_30d', mean_amount_30d),
+                         ('mean_amount_by_event', mean_amount_by_event)) u(feature, v)),
+pair AS (SELECT p.month, p.feature, avg(CASE WHEN p.v > n.v THEN 1 WHEN p.v = n.v THEN 0.5 ELSE 0 END) AS separation
+         FROM long p JOIN long n ON n.month = p.month AND n.feature = p.feature
+         WHERE p.target = 1 AND n.target = 0 AND p.v IS NOT NULL AND n.v IS NOT NULL GROUP BY ALL)
+SELECT month, feature, count(v) FILTER (WHERE target = 1) AS positives, count(v) FILTER (WHERE target = 0) AS negatives,
+       count(*) - count(v) AS missing, any_value(separation) AS separation
+FROM long LEFT JOIN pair USING (month, feature) GROUP BY month, feature
+"""
+
+
 def monthly_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance of each daily feature's distribution to the month before, over all days of the data."""
     tx = transactions(spark, base_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from txfeatures.jobs.common import transactions
+from txfeatures.operators.topk import last_rows_per_key
 from txfeatures.plans.daily_features import client_daily_features, end_of_day_rolling_means
 
 
@@ -28,3 +29,15 @@ def test_crowded_days_are_cut_before_the_shuffle(spark, small_dir, capsys):
     assert len(limits) == 2 and len(exchanges) == 2
     assert limits[0] < exchanges[1] < limits[1]
     assert "Join" not in text
+
+
+def operators(text: str) -> list[str]:
+    """The lines of the operator tree."""
+    return text.split("\n\n")[0].splitlines()
+
+
+
+def test_last_rows_of_a_key_are_cut_before_their_only_shuffle(spark, small_dir, capsys):
+    tree = operators(plan_text(last_rows_per_key(transactions(spark, small_dir), 30), capsys))
+    assert sum("Exchange" in line for line in tree) == 1
+    assert sum("WindowGroupLimit" in line for line in tree) == 2

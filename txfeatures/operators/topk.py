@@ -1,35 +1,23 @@
 """Last ``k`` rows per key in history order, without gathering a hot key in one task.
 
-A plain ``row_number() over (partition by key)`` sorts all of a key's rows in
-one task. Here rows first get a salt from a hash of their tie-break columns.
-The top ``k`` are taken per (key, salt), which spreads a hot key over
-``salts`` tasks, and then per key over at most ``k * salts`` survivors.
+Spark applies the limit of a ranked window on both sides of the shuffle. Each task that reads rows passes on at
+most ``k`` of a key, so a hot key is small before its rows meet.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _descending(time: str, tie_break: Sequence[str]) -> list[Column]:
-    return [F.col(time).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tie_break]
-
-
 def last_rows_per_key(df: DataFrame, k: int, *, key: str = "client_id", time: str = "event_time",
-                      tie_break: Sequence[str] = ("tx_id",), salts: int = 16,
-                      rank: str = "rank_from_last") -> DataFrame:
+                      tie_break: Sequence[str] = ("tx_id",), rank: str = "rank_from_last") -> DataFrame:
     """The last ``k`` rows of each key in history order (time ascending, nulls first).
 
     Adds ``rank_from_last`` (1 = the key's last row). Exact copies may take
     either of their ranks, and their columns are identical.
     """
-    order = _descending(time, tie_break)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in tie_break], F.col(time)), F.lit(salts))
-    first = (df.withColumn("_salt", salt)
-             .withColumn("_r", F.row_number().over(Window.partitionBy(key, "_salt").orderBy(*order)))
-             .where(F.col("_r") <= k).drop("_salt", "_r"))
-    return (first.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-            .where(F.col(rank) <= k))
+    order = [F.col(c).desc_nulls_last() for c in (time, *tie_break)]
+    return df.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col(rank) <= k)

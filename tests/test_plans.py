@@ -36,6 +36,10 @@ def operators(text: str) -> list[str]:
     return text.split("\n\n")[0].splitlines()
 
 
+def test_both_halves_of_the_daily_features_meet_without_another_shuffle(spark, small_dir, capsys):
+    tree = operators(plan_text(client_daily_features(transactions(spark, small_dir)), capsys))
+    assert sum("Exchange" in line for line in tree) == 4
+
 
 def test_last_rows_of_a_key_are_cut_before_their_only_shuffle(spark, small_dir, capsys):
     tree = operators(plan_text(last_rows_per_key(transactions(spark, small_dir), 30), capsys))

@@ -18,8 +18,8 @@ Plan shape: no window runs over a whole history. A day's trailing mean needs no
 more than the last 30 rows of each day before it, so each client-day is cut to
 those first (``latest_rows``), already before the shuffle. The event-type part is
 one aggregation per client, type and day. What is left of a client is bounded by
-the calendar, however many rows it has, and both halves meet in a last
-aggregation per client and day.
+the calendar, however many rows it has. Both halves are then dealt out by client,
+so they meet in a last aggregation per client and day without another shuffle.
 """
 
 from __future__ import annotations
@@ -114,9 +114,11 @@ def means_by_day_and_type(tx: DataFrame, first_day=None, last_day=None, *, days:
                           keys: Sequence[str] = ("client_id",)) -> DataFrame:
     """Per client and reported day, the mean amount and the mean of its rows' whole-history type means.
 
-    One aggregation serves both. Rows of all other days count as one day, since only their type matters.
+    One aggregation serves both. Rows of all other days count as one day, since only their type matters. The sums
+    are then dealt out by client, once for all later steps; the calendar bounds what one client has of them.
     """
-    typed = type_day_sums(tx.withColumn("date", F.when(_reported(first_day, last_day, days), F.col("date"))), keys)
+    dated = tx.withColumn("date", F.when(_reported(first_day, last_day, days), F.col("date")))
+    typed = type_day_sums(dated, keys).repartition(*keys)
     whole = Window.partitionBy(*keys, "event_type")
     total = F.sum("_c").over(whole)
     return day_means(typed.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
@@ -208,6 +210,6 @@ def point_in_time_daily_features(tx: DataFrame, first_day, last_day, *, window_r
     upto = (Window.partitionBy("client_id", "event_type").orderBy("date")
             .rowsBetween(Window.unboundedPreceding, 0))
     amounts = F.sum("_c").over(upto)
-    running = (type_day_sums(dated).withColumn("_tm", F.when(amounts > 0, F.sum("_s").over(upto) / amounts))
+    running = (type_day_sums(dated).repartition("client_id").withColumn("_tm", F.when(amounts > 0, F.sum("_s").over(upto) / amounts))
                .where(_reported(first_day, last_day)))
     return side_by_side(trailing, day_means(running))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from txfeatures.jobs.common import transactions
 from txfeatures.operators.topk import last_rows_per_key
 from txfeatures.plans.daily_features import client_daily_features, end_of_day_rolling_means
+from txfeatures.plans.profiles import day_lists
 
 
 def plan_text(df, capsys) -> str:
@@ -45,3 +46,9 @@ def test_last_rows_of_a_key_are_cut_before_their_only_shuffle(spark, small_dir,
     tree = operators(plan_text(last_rows_per_key(transactions(spark, small_dir), 30), capsys))
     assert sum("Exchange" in line for line in tree) == 1
     assert sum("WindowGroupLimit" in line for line in tree) == 2
+
+
+def test_rows_of_a_day_are_brought_together_once_for_its_lists(spark, small_dir, capsys):
+    rows = transactions(spark, small_dir).selectExpr("client_id", "date", "amount", "event_type", "tx_id seq", "amount mean_amount_30d")
+    tree = operators(plan_text(day_lists(rows), capsys))
+    assert sum("Exchange" in line for line in tree) == 1

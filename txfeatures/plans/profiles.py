@@ -14,7 +14,7 @@ import logging
 from functools import reduce
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txfeatures.functions.time import as_date
@@ -136,6 +136,19 @@ def order_by_date(profiles: DataFrame) -> DataFrame:
             .select("date", "client_id", "mean_amount", "mean_amount_by_event"))
 
 
+def day_lists(rolled: DataFrame) -> DataFrame:
+    """Per client and dated day: the mean amount, and the lists of same-day type means and of trailing means.
+
+    A client's day ends up in one row anyway, so its rows are brought together once and serve every step.
+    """
+    keys = ["client_id", "date"]
+    dated = rolled.where(F.col("date").isNotNull()).repartition(*keys)
+    typed = dated.withColumn("_m", F.avg("amount").over(Window.partitionBy(*keys, "event_type")))
+    return (typed.groupBy(*keys)
+            .agg(F.avg("amount").alias("mean_amount"), ordered_list("_m", F.col("seq")).alias("mean_amount_by_event"),
+                 ordered_list("mean_amount_30d", F.col("seq")).alias("mean_amount_30d")))
+
+
 def dated_client_profiles(tx: DataFrame, *, window_rows: int = 30) -> DataFrame:
     """Both profiles for a source that has only ``client_id, amount, event_type, date``, split by day.
 
@@ -146,14 +159,8 @@ def dated_client_profiles(tx: DataFrame, *, window_rows: int = 30) -> DataFrame:
     """
     rows = tx.select("client_id", "date", "amount", "event_type")
     rolled = with_trailing_mean(rows, time="date", rows=window_rows, tie_break=("amount", "event_type"))
-    dated = rolled.where(F.col("date").isNotNull())
-    keys = ["client_id", "date"]
-    means = dated.groupBy(*keys, "event_type").agg(F.avg("amount").alias("_m"))
-    days = (join_null_safe(dated, means, [*keys, "event_type"], "left").groupBy(*keys)
-            .agg(F.avg("amount").alias("mean_amount"), ordered_list("_m", F.col("seq")).alias("mean_amount_by_event"),
-                 ordered_list("mean_amount_30d", F.col("seq")).alias("mean_amount_30d")))
-    return (join_null_safe(days, client_lifetime_mean(rows), ["client_id"], "left")
-            .select(*keys, "mean_amount_daily", "mean_amount", "mean_amount_by_event", "mean_amount_30d"))
+    return (join_null_safe(day_lists(rolled), client_lifetime_mean(rows), ["client_id"], "left")
+            .select("client_id", "date", "mean_amount_daily", "mean_amount", "mean_amount_by_event", "mean_amount_30d"))
 
 
 def store_dated_profiles(tx: DataFrame, table: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from txfeatures.jobs.common import transactions
 from txfeatures.operators.topk import last_rows_per_key
 from txfeatures.plans.daily_features import client_daily_features, end_of_day_rolling_means
+from txfeatures.plans.models import client_segment_features
 from txfeatures.plans.profiles import day_lists
 
 
@@ -52,3 +53,10 @@ def test_rows_of_a_day_are_brought_together_once_for_its_lists(spark, small_dir,
     rows = transactions(spark, small_dir).selectExpr("client_id", "date", "amount", "event_type", "tx_id seq", "amount mean_amount_30d")
     tree = operators(plan_text(day_lists(rows), capsys))
     assert sum("Exchange" in line for line in tree) == 1
+
+
+
+def test_active_days_of_segments_are_counted_on_narrow_rows(spark, small_dir, capsys):
+    text = plan_text(client_segment_features(transactions(spark, small_dir)), capsys)
+    by_day = [part for part in text.split("\n\n") if "HashAggregate" in part and "Keys [2]" in part]
+    assert by_day and all("Functions: []" in part for part in by_day)

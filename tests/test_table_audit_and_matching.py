@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_rows_equal
 from txfeatures.plans.feed_matching import match_partner_rows
 from txfeatures.plans.table_audit import differing_buckets, verify_stored_days
 from txfeatures.schema import DAILY_FEATURES
+from txfeatures.session import ensure_checkpoint_dir
 
 DAY = dt.date(2024, 5, 1)
 
@@ -48,6 +50,21 @@ def test_each_fault_is_traced_to_its_day_and_client(spark, expected):
     assert verify_stored_days(table(spark, []), table(spark, expected)).where("problem = 'lost'").count() == len(expected)
 
 
+def test_an_audit_stores_nothing_and_shuffles_no_row_of_a_sound_bucket(spark, expected, capsys):
+    stored_before = set(os.listdir(ensure_checkpoint_dir(spark).removeprefix("file:")))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent around
+    try:
+        audit = verify_stored_days(table(spark, expected[1:]), table(spark, expected))
+        capsys.readouterr()
+        audit.explain()
+        assert capsys.readouterr().out.count("BroadcastHashJoin") == 2
+        assert [tuple(r) for r in audit.collect()] == [(*expected[0][:2], "lost", 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert set(os.listdir(ensure_checkpoint_dir(spark).removeprefix("file:"))) == stored_before
+
+
 def closest_pairs(partner, core, seconds):
     """All possible pairs in order of distance, each taken if both its rows are free."""
     pairs = sorted((abs((p[3] - c[2]).total_seconds()), c[0], p[0], p[1], (p[3] - c[2]).total_seconds())

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from txfeatures.functions.keys import client_bucket
 from txfeatures.plans.feature_changes import FEATURES, TOLERANCE, features_differ
-from txfeatures.session import work_dir
 
 BUCKETS = 256
 
@@ -44,27 +43,30 @@ def verify_stored_days(stored: DataFrame, expected: DataFrame, buckets: int = BU
     """Every client-day on which ``stored`` departs from ``expected``: ``client_id, date, problem, stored_rows``.
 
     ``lost`` is expected and not stored, ``extra`` the reverse; ``doubled`` is stored more than once, and ``altered`` has a
-    feature that differs (see ``features_differ``). ``expected`` has one row per client and day. It is usually a costly
-    computation, so it is stored once below the checkpoint folder for both steps.
+    feature that differs (see ``features_differ``). ``expected`` has one row per client and day. Both tables are read
+    twice, so store an expectation that is costly to compute first.
+
+    The differing buckets go to every task, so that no row of a sound bucket is shuffled. There are at most ``buckets``
+    of them for each day of the calendar, however many clients there are.
     """
-    spark, columns = stored.sparkSession, ["client_id", "date", *FEATURES]
-    path = work_dir(spark, "expected_features")
-    expected.select(*columns).write.parquet(path)
-    expected = spark.read.schema(expected.select(*columns).schema).parquet(path)
-    suspects = differing_buckets(stored, expected, buckets).select(F.col("date").alias("_date"), F.col("bucket").alias("_bucket"))
-
-    def suspect(rows: DataFrame, side: str) -> DataFrame:
-        found = rows.select(*columns).join(suspects, rows["date"].eqNullSafe(F.col("_date"))
-                                           & (client_bucket(rows["client_id"], buckets) == F.col("_bucket")), "left_semi")
-        return found.select("client_id", "date", F.struct(*FEATURES).alias(side))
-
-    by_key = (suspect(stored, "stored").unionByName(suspect(expected, "expected"), allowMissingColumns=True)
+    suspects = F.broadcast(differing_buckets(stored, expected, buckets)
+                           .select(F.col("date").alias("_date"), F.col("bucket").alias("_bucket")))
+
+    def suspect(rows: DataFrame, is_stored: bool) -> DataFrame:
+        found = rows.join(suspects, rows["date"].eqNullSafe(F.col("_date"))
+                          & (client_bucket(rows["client_id"], buckets) == F.col("_bucket")), "left_semi")
+        return found.select("client_id", "date", F.lit(is_stored).alias("is_stored"), *FEATURES)
+
+    # The two sides of a day come from different tasks, so aggregating before the shuffle would only take memory.
+    of = lambda is_stored, value: F.when(F.col("is_stored") == is_stored, value)
+    by_key = (suspect(stored, True).unionByName(suspect(expected, False)).repartition("client_id")
               .groupBy("client_id", "date")
-              .agg(F.count("stored").alias("stored_rows"), F.count("expected").alias("due"),
-                   F.max("stored").alias("is"), F.max("expected").alias("should")))
+              .agg(F.count(of(True, F.lit(1))).alias("stored_rows"), F.count(of(False, F.lit(1))).alias("due"),
+                   *[F.max(of(True, F.col(f))).alias(f"is_{f}") for f in FEATURES],
+                   *[F.max(of(False, F.col(f))).alias(f"should_{f}") for f in FEATURES]))
     differs = F.lit(False)
     for name in FEATURES:
-        differs = differs | features_differ(F.col(f"is.{name}"), F.col(f"should.{name}"))
+        differs = differs | features_differ(F.col(f"is_{name}"), F.col(f"should_{name}"))
     problem = (F.when(F.col("due") == 0, "extra").when(F.col("stored_rows") == 0, "lost")
                .when(F.col("stored_rows") > 1, "doubled").when(differs, "altered"))
     return (by_key.withColumn("problem", problem).where(F.col("problem").isNotNull())

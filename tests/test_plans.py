@@ -5,6 +5,7 @@ from __future__ import annotations
 from txfeatures.jobs.common import transactions
 from txfeatures.operators.topk import last_rows_per_key
 from txfeatures.plans.daily_features import client_daily_features, end_of_day_rolling_means
+from txfeatures.plans.feature_changes import changed_client_days
 from txfeatures.plans.models import client_segment_features
 from txfeatures.plans.profiles import day_lists
 
@@ -43,6 +44,16 @@ def test_both_halves_of_the_daily_features_meet_without_another_shuffle(spark, s
     assert sum("Exchange" in line for line in tree) == 4
 
 
+def test_halves_of_the_daily_features_are_aggregated_together(spark, small_dir, capsys):
+    tree = operators(plan_text(client_daily_features(transactions(spark, small_dir)), capsys))
+    assert sum("HashAggregate" in line for line in tree) == 4  # type sums and features, each in two steps
+
+
+def test_old_and_new_features_are_compared_without_sorting(spark, small_dir, capsys):
+    tree = operators(plan_text(changed_client_days(transactions(spark, small_dir), "2024-05-16"), capsys))
+    assert not any("SortAggregate" in line for line in tree)
+
+
 def test_last_rows_of_a_key_are_cut_before_their_only_shuffle(spark, small_dir, capsys):
     tree = operators(plan_text(last_rows_per_key(transactions(spark, small_dir), 30), capsys))
     assert sum("Exchange" in line for line in tree) == 1

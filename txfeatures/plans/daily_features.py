@@ -92,43 +92,40 @@ def end_of_day_rolling_means(tx: DataFrame, *, first_day=None, last_day=None, wi
             .select(*keys, "date", "mean_amount_30d"))
 
 
-def day_means(typed: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
-    """Per client and day, the mean amount and the mean of the type means ``_tm`` over the day's rows.
-
-    ``typed`` has one row per client, event type and day: sum ``_s`` and number ``_c`` of amounts, and rows ``_n``.
-    """
-    weight = F.when(F.col("_tm").isNotNull(), F.col("_n"))
-    amounts = F.sum("_c")
-    return (typed.groupBy(*keys, "date")
-            .agg(F.when(amounts > 0, F.sum("_s") / amounts).alias("daily_mean_amount"),
-                 (F.sum(F.col("_n") * F.col("_tm")) / F.sum(weight)).alias("mean_amount_by_event")))
-
-
 def type_day_sums(tx: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
     """Per client, exact event type and ``date``: sum and number of amounts (``_s``, ``_c``) and rows (``_n``)."""
     return (tx.groupBy(*keys, "event_type", "date")
             .agg(F.sum("amount").alias("_s"), F.count("amount").alias("_c"), F.count(F.lit(1)).alias("_n")))
 
 
-def means_by_day_and_type(tx: DataFrame, first_day=None, last_day=None, *, days: Sequence[dt.date] | None = None,
-                          keys: Sequence[str] = ("client_id",)) -> DataFrame:
-    """Per client and reported day, the mean amount and the mean of its rows' whole-history type means.
+def typed_days(tx: DataFrame, first_day=None, last_day=None, *, days: Sequence[dt.date] | None = None,
+               keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """``type_day_sums`` of the reported days, with the whole-history mean of the client and type as ``_tm``.
 
-    One aggregation serves both. Rows of all other days count as one day, since only their type matters. The sums
-    are then dealt out by client, once for all later steps; the calendar bounds what one client has of them.
+    Rows of all other days count as one day, since only their type matters. The sums are then dealt out by client,
+    once for all later steps; the calendar bounds what one client has of them.
     """
     dated = tx.withColumn("date", F.when(_reported(first_day, last_day, days), F.col("date")))
     typed = type_day_sums(dated, keys).repartition(*keys)
     whole = Window.partitionBy(*keys, "event_type")
     total = F.sum("_c").over(whole)
-    return day_means(typed.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
-                      .where(F.col("date").isNotNull()), keys)
+    return (typed.withColumn("_tm", F.when(total > 0, F.sum("_s").over(whole) / total))
+            .where(F.col("date").isNotNull()))
+
 
+def side_by_side(trailing: DataFrame, typed: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """The daily features from their two halves; either may lack a day, and clients may be null.
 
-def side_by_side(trailing: DataFrame, by_day: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
-    """Both halves of the daily features in one row per client and day; either may be null, clients too."""
-    return (trailing.unionByName(by_day, allowMissingColumns=True).groupBy(*keys, "date")
-            .agg(*[F.max(c).alias(c) for c in FEATURE_COLUMNS[2:]]))
+    ``trailing`` has ``mean_amount_30d`` per client and day. ``typed`` has one row per client, event type and day:
+    sum ``_s`` and number ``_c`` of amounts, rows ``_n`` and the type's mean ``_tm``. One aggregation takes both, since
+    each one holds a table of a task's client-days in memory.
+    """
+    amounts, weight = F.sum("_c"), F.when(F.col("_tm").isNotNull(), F.col("_n"))
+    return (trailing.unionByName(typed.select(*keys, "date", "_s", "_c", "_n", "_tm"), allowMissingColumns=True)
+            .groupBy(*keys, "date")
+            .agg(F.when(amounts > 0, F.sum("_s") / amounts).alias("daily_mean_amount"),
+                 F.max("mean_amount_30d").alias("mean_amount_30d"),
+                 (F.sum(F.col("_n") * F.col("_tm")) / F.sum(weight)).alias("mean_amount_by_event")))
 
 
 def client_daily_features(tx: DataFrame, first_day=None, last_day=None, *, window_rows: int = 30,
@@ -144,7 +141,7 @@ def client_daily_features(tx: DataFrame, first_day=None, last_day=None, *, windo
     """
     trailing = end_of_day_rolling_means(tx, first_day=first_day, last_day=last_day, window_rows=window_rows,
                                         tie_break=tie_break, days=days, keys=keys)
-    return side_by_side(trailing, means_by_day_and_type(tx, first_day, last_day, days=days, keys=keys), keys)
+    return side_by_side(trailing, typed_days(tx, first_day, last_day, days=days, keys=keys), keys)
 
 
 def daily_event_type_baseline(tx: DataFrame) -> DataFrame:
@@ -212,4 +209,4 @@ def point_in_time_daily_features(tx: DataFrame, first_day, last_day, *, window_r
     amounts = F.sum("_c").over(upto)
     running = (type_day_sums(dated).repartition("client_id").withColumn("_tm", F.when(amounts > 0, F.sum("_s").over(upto) / amounts))
                .where(_reported(first_day, last_day)))
-    return side_by_side(trailing, day_means(running))
+    return side_by_side(trailing, running)

@@ -36,12 +36,14 @@ def changed_client_days(tx: DataFrame, load_day) -> DataFrame:
     known = join_null_safe(tx.where(F.col("loaded_at") < end), loaded, ["client_id"])
     states = F.when(F.col("loaded_at") < start, F.array(F.lit("old"), F.lit("new"))).otherwise(F.array(F.lit("new")))
     features = client_daily_features(known.withColumn("state", F.explode(states)), keys=("client_id", "state"))
-    of = lambda state: F.max(F.when(F.col("state") == state, F.struct(*FEATURES))).alias(f"_{state}")
-    both = features.groupBy("client_id", "date").agg(of("old"), of("new"))
+    # The two states of a day come from different tasks, so aggregating before the shuffle would only take memory.
+    of = lambda state, value: F.max(F.when(F.col("state") == state, value))
+    both = (features.repartition("client_id").groupBy("client_id", "date")
+            .agg(of("old", F.lit(True)).alias("known"),
+                 *[of(state, F.col(name)).alias(f"{state}_{name}") for state in ("old", "new") for name in FEATURES]))
     changed = F.lit(False)
     for name in FEATURES:
-        changed = changed | features_differ(F.col(f"_old.{name}"), F.col(f"_new.{name}"))
-    change = F.when(F.col("_old").isNull(), "new").when(changed, "changed")
+        changed = changed | features_differ(F.col(f"old_{name}"), F.col(f"new_{name}"))
+    change = F.when(F.col("known").isNull(), "new").when(changed, "changed")
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
-            .select("client_id", "date", "change", *[F.col(f"_{state}.{name}").alias(f"{state}_{name}")
-                                                     for state in ("old", "new") for name in FEATURES]))
+            .select("client_id", "date", "change", *[f"{state}_{name}" for state in ("old", "new") for name in FEATURES]))

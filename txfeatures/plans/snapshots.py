@@ -24,7 +24,7 @@ from txfeatures.operators.aggregates import join_null_safe
 from txfeatures.operators.checks import require_columns
 from txfeatures.operators.filters import filter_date_range
 from txfeatures.operators.history import tie_columns
-from txfeatures.plans.daily_features import day_means, end_of_day_rolling_means, latest_rows, side_by_side, type_day_sums
+from txfeatures.plans.daily_features import end_of_day_rolling_means, latest_rows, side_by_side, type_day_sums
 from txfeatures.plans.runs import days_with_rows, store_days
 
 TAILS, TYPE_SUMS = "tails", "type_sums"
@@ -95,7 +95,7 @@ def features_since_snapshot(tx: DataFrame, path: str, month: dt.date, first_day,
                                         last_day=last_day, tie_break=tie_columns(tx))
     totals = type_totals(tx, path, month).select("client_id", "event_type", F.try_divide("total", "amounts").alias("_tm"))
     typed = join_null_safe(type_day_sums(filter_date_range(tx, first_day, last_day)), totals, ["client_id", "event_type"])
-    return side_by_side(trailing, day_means(typed))
+    return side_by_side(trailing, typed)
 
 
 def daily_run_from_snapshot(tx: DataFrame, table: str, snapshots: str, day) -> DataFrame:
